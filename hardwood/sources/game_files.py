@@ -1,0 +1,41 @@
+"""Game documents that have landed as single files: ``YYYY/MM/DD/<game_id>_raw.json``."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hardwood.operators.ranking import first_per_group
+from hardwood.operators.reshape import conform_schema
+from hardwood.operators.skew import lookup_join
+from hardwood.schemas import GAME_DOCUMENTS
+from hardwood.sources.storage import Folder
+
+_FILE_PATH = r"/(\d{4}/\d\d/\d\d)/([^/]+)_raw\.json\z"
+
+
+def scan_game_documents(worklist: DataFrame, folder: str) -> DataFrame:
+    """The latest file of each game on a worklist (``game_id``, ``season``), as a document.
+
+    The id and the download day come from the path; ``ingested_at`` is that day's start in UTC.
+    Each file is read whole, byte for byte, whether or not it is usable. Games without a file,
+    files of other games and files that vanish or cannot be read are skipped.
+    """
+    spark = worklist.sparkSession
+    if not Folder(spark, folder).has("*"):
+        return conform_schema(worklist.limit(0), GAME_DOCUMENTS)
+    files = spark.read.load(
+        folder,
+        format="binaryFile",
+        recursiveFileLookup=True,
+        pathGlobFilter="*_raw.json",
+        ignoreMissingFiles=True,
+        ignoreCorruptFiles=True,
+    )
+    day = F.translate(F.regexp_extract("path", _FILE_PATH, 1), "/", "-")
+    documents = files.select(
+        F.regexp_extract("path", _FILE_PATH, 2).alias("game_id"),
+        F.col("content").cast("string").alias("raw_content"),
+        F.concat(day, F.lit("T00:00:00Z")).try_cast("timestamp").alias("ingested_at"),
+    ).where("ingested_at IS NOT NULL")
+    wanted = lookup_join(documents, worklist.select("game_id", "season"), ["game_id"])
+    latest = first_per_group(wanted, ["game_id"], [F.desc("ingested_at")])
+    return latest.select(GAME_DOCUMENTS.names)
