@@ -126,22 +126,23 @@ def lineup_spells(games: Sequences, actions: DataFrame) -> DataFrame:
     changes = teams.scan(changes, spells=running_count(begins_spell))
     spells_before = F.col("spells") - begins_spell.cast("int")
 
-    # A stint also visits the last spell before it, which its own start may have cut short.
+    # A stint also bounds the spells next to its own: the one before must have ended by the time
+    # it began, and the one after cannot have begun before it ended.
     visits = (
         changes.groupBy(*stints.columns)
-        .agg(F.min(spells_before).alias("missed"), F.max(spells_before).alias("last"))
-        .selectExpr("*", "explode(sequence(missed, last)) AS spell_no")
-        .withColumn("member", F.expr("spell_no > missed"))
+        .agg(F.min(spells_before).alias("before"), (F.max(spells_before) + 1).alias("after"))
+        .selectExpr("*", "explode(sequence(before, after)) AS spell_no")
     )
     return (
         visits.groupBy("game_id", "teamid", "spell_no")
         .agg(
-            F.expr("array_sort(collect_list(personid) FILTER (WHERE member)) AS lineup"),
-            F.expr("max(since) FILTER (WHERE member) AS since"),
-            F.expr("min(if(member, until, since)) AS until"),
+            F.expr("collect_list(personid) FILTER (WHERE spell_no NOT IN (before, after))"),
+            F.expr("max(CASE spell_no WHEN before THEN NULL WHEN after THEN until ELSE since END)"),
+            F.expr("min(CASE spell_no WHEN before THEN since WHEN after THEN NULL ELSE until END)"),
         )
+        .toDF("game_id", "teamid", "spell_no", "five", "since", "until")
         .where("since < until")
-        .drop("spell_no")
+        .selectExpr("game_id", "teamid", "sort_array(five) AS lineup", "since", "until")
     )
 
 
