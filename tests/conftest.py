@@ -42,6 +42,11 @@ def awkward_dir(request, spark, tmp_path_factory) -> str:
     return land(tmp_path_factory.mktemp("awkward"), **tables)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Plan small inputs like huge ones: split every group, broadcast nothing, merge no tasks."""
