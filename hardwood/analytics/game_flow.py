@@ -22,13 +22,12 @@ _SCORE = r"\A[0-9]{1,3}\z"
 
 def in_play_order(actions: DataFrame) -> Sequences:
     """The games of ``actions`` as sequences of plays."""
-    return Sequences.measure(actions, ["game_id"], play_order())
+    return Sequences.measure(actions, ["game_id"], play_order(), row_id="actionnumber")
 
 
 def each_play(games: Sequences, actions: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each action, once, ready for scans along ``games``."""
-    rows = actions.select("game_id", "ordernumber", "actionnumber", *columns)
-    return games.cluster(rows).distinct()
+    return games.distinct(actions.select("game_id", "ordernumber", "actionnumber", *columns))
 
 
 def scoring_plays(actions: DataFrame) -> DataFrame:

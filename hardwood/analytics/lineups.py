@@ -155,7 +155,8 @@ def with_lineups(games: Sequences, events: DataFrame, actions: DataFrame) -> Dat
     sides = (
         lookup_join(events, two_team_games(actions), ["game_id"])
         .selectExpr("*", "explode(array(team_a, team_b)) AS side")
-        .selectExpr("* EXCEPT (teamid, team_a, team_b, side)", "side AS teamid", "side = teamid AS acting")
+        .withColumns({"acting": F.expr("side = teamid"), "teamid": F.col("side")})
+        .drop("team_a", "team_b", "side")
     )
     spells = lineup_spells(games, actions).selectExpr(
         "game_id", "teamid", "since AS moment", "struct(lineup, until) AS spell"
@@ -175,7 +176,8 @@ def lineup_scoring(actions: DataFrame) -> DataFrame:
     scores = scores.select("game_id", "teamid", "points", moment().alias("moment"))
     return (
         with_lineups(games, scores, actions)
-        .groupBy("teamid", F.expr("array_join(CAST(lineup AS array<string>), ',') AS lineup"), "game_id")
+        .withColumn("lineup", F.array_join(F.col("lineup").cast("array<string>"), ","))
+        .groupBy("teamid", "lineup", "game_id")
         .agg(
             F.expr("sum(if(acting, points, 0)) AS points_for"),
             F.expr("sum(if(acting, 0, points)) AS points_against"),

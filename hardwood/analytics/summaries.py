@@ -68,7 +68,8 @@ def shot_chart(actions: DataFrame) -> DataFrame:
 
     def cell(axis: str, length: int) -> str:
         mirrored = f"if(x > {half}, {COURT_SIZE} - {axis}, {axis})"
-        return f"int(least(floor({mirrored} / {CELL_SIZE}), {length // CELL_SIZE - 1})) AS cell_{axis}"
+        last = length // CELL_SIZE - 1
+        return f"int(least(floor({mirrored} / {CELL_SIZE}), {last})) AS cell_{axis}"
 
     on_court = f"x BETWEEN 0 AND {COURT_SIZE} AND y BETWEEN 0 AND {COURT_SIZE}"
     shots = distinct_actions(

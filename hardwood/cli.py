@@ -44,7 +44,7 @@ _OPTIONS = {
     "narrator": {"type": pkgutil.resolve_name, "help": "the narrator, as module:function"},
     "output": {"help": "the folder for the job's tables"},
     "checkpoints": {"help": "the shared folder in which the job keeps its progress"},
-    "interval": {"help": "keep running at this pace, such as '5 seconds'; else stop when caught up"},
+    "interval": {"help": "keep running at this pace, such as '5 seconds', rather than catch up"},
 }
 
 
@@ -113,9 +113,12 @@ def query(spark, name, landing, save_to=None):
 
 def live_enrich(spark, landing, source, events, output, checkpoints, interval=None):
     """Archive the raw live messages, and publish them as enriched events."""
+
+    def load_names() -> DataFrame:
+        return extract_team_names(Landing(spark, landing).read("matchup_documents"))
+
     run = StreamRun(spark, output, checkpoints, interval)
-    names = extract_team_names(Landing(spark, landing).read("matchup_documents"))
-    wait_for(*enrichment.start_live_job(run, source, names, events))
+    enrichment.run_live_job(run, source, load_names, events)
 
 
 def live_broadcast(spark, events, narrator, output, checkpoints, interval=None):

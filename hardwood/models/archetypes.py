@@ -17,7 +17,12 @@ ARCHETYPES = 4
 MIN_ACTIONS = 20
 
 _ASSIST = "assist"
-_SHARES = {"share_2pt": TWO_POINTER, "share_3pt": THREE_POINTER, "share_reb": REBOUND, "share_ast": _ASSIST}
+_SHARES = {
+    "share_2pt": TWO_POINTER,
+    "share_3pt": THREE_POINTER,
+    "share_reb": REBOUND,
+    "share_ast": _ASSIST,
+}
 
 # Four shares that add up to 1 reach fewer than 100,000 cells of this grid.
 _GRID_STEPS = 50
@@ -37,9 +42,10 @@ def style_shares(actions: DataFrame, min_actions: int = MIN_ACTIONS) -> DataFram
         F.expr("lower(actiontype) AS own_kind"),
         "assistpersonid",
     )
-    shares = (F.expr(f"count_if(kind = '{kind}') / count(*) AS {name}") for name, kind in _SHARES.items())
+    credits = f"stack(2, personid, own_kind, assistpersonid, '{_ASSIST}') AS (player_id, kind)"
+    shares = (F.expr(f"avg(int(kind = '{kind}')) AS {name}") for name, kind in _SHARES.items())
     return (
-        plays.selectExpr(f"stack(2, personid, own_kind, assistpersonid, '{_ASSIST}') AS (player_id, kind)")
+        plays.selectExpr(credits)
         .where(is_player("player_id"))
         .groupBy("player_id")
         .agg(F.count("*").alias("actions"), *shares)
@@ -53,7 +59,8 @@ def cluster_styles(players: DataFrame, count: int = ARCHETYPES) -> DataFrame:
     players = materialize(players)
     means = [F.avg(name) for name in _SHARES]
     cell = F.array(*(F.floor(F.col(name) * _GRID_STEPS) for name in _SHARES))
-    grid = np.array([row[1:] for row in sorted(players.groupBy(cell).agg(F.count("*"), *means).collect())])
+    cells = players.groupBy(cell).agg(F.count("*"), *means).collect()
+    grid = np.array([size_and_mean for _, *size_and_mean in sorted(cells)])
     if not len(grid):
         return players.withColumn("archetype", F.lit(0))
 

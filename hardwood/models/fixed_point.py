@@ -6,13 +6,13 @@ to the combination of those steps that leaves the least residual (restarted GMRE
 Schultz, 1986). Only their inner products, a small square matrix, leave the cluster.
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hardwood.operators.skew import lookup_join
+from hardwood.operators.skew import lookup_join, measure_groups
 from hardwood.session import materialize
 
 _STEPS_PER_CYCLE = 8
@@ -21,6 +21,13 @@ _MAX_CYCLES = 200
 # A cycle that leaves more than this share of the squared residual has stalled.
 _STALLED = 0.99
 
+# The residual enters at the end. Each step shifts the columns down and appends M times the last,
+# so all steps have the same plan and share their generated code.
+_STEPS = [f"step{number}" for number in range(_STEPS_PER_CYCLE + 1)]
+
+# By how much the residual falls when one unit of each step is added to the solution.
+_GAINS = [f"({step} - {following})" for step, following in pairwise(_STEPS)]
+
 
 def solve_fixed_point(unknowns: DataFrame, links: DataFrame) -> DataFrame:
     """Find each ``id``'s ``value``: its ``base`` plus the weighted values that link to it.
@@ -28,44 +35,60 @@ def solve_fixed_point(unknowns: DataFrame, links: DataFrame) -> DataFrame:
     ``unknowns`` has ``id``, ``base`` and ``tolerance``, the error allowed in that id's equation.
     ``links`` has ``source``, ``target`` and ``weight``. Plain iteration must be convergent.
     """
-    state = materialize(unknowns.selectExpr("id", "tolerance", "0D AS value", "base AS step0"))
+    state = _restart(materialize(unknowns), value="0D", residual="base")
     # A link of weight 0 from each id to itself carries its other columns through the steps.
     links = materialize(
         links.selectExpr("source AS id", "target", "weight", "false AS carrier").union(
             state.selectExpr("id", "id", "0D", "true")
         )
     )
-    accelerate = True
+    has_hub = measure_groups(links, ["id"]).outsized
+    carried = {"tolerance": "tolerance", "value": "value", **dict(pairwise(_STEPS))}
+    gathered = [F.expr(f"max(if(carrier, {old}, NULL)) AS {new}") for new, old in carried.items()]
+    gathered.append(F.expr(f"sum(weight * {_STEPS[-1]}) AS {_STEPS[-1]}"))
+
+    stalled = False
     for _ in range(_MAX_CYCLES):
-        if state.where("abs(step0) > tolerance").isEmpty():
+        if state.where(f"abs({_STEPS[-1]}) > tolerance").isEmpty():
             return state.select("id", "value")
-        for step in range(_STEPS_PER_CYCLE):
-            state = _apply_links(state, links, step)
+        for _ in range(_STEPS_PER_CYCLE):
+            state = _send(state, links, has_hub).groupBy(F.expr("target AS id")).agg(*gathered)
         state = materialize(state)
-        weights = _best_weights(state) if accelerate else None
-        accelerate = weights is not None
-        state = _move(state, weights if accelerate else [1.0] * _STEPS_PER_CYCLE)
+        weights = None if stalled else _best_weights(state)
+        if weights is None:
+            stalled, weights = True, [1.0] * _STEPS_PER_CYCLE
+        state = _restart(
+            state,
+            value=f"value + {_weighted_sum(weights, _STEPS)}",
+            residual=f"{_STEPS[0]} - {_weighted_sum(weights, _GAINS)}",
+        )
     raise ArithmeticError(f"No solution within {_MAX_CYCLES * _STEPS_PER_CYCLE} steps")
 
 
-def _apply_links(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the next step's column: ``M`` times the column of this one."""
-    carried = (f"max(if(carrier, {name}, NULL)) AS {name}" for name in state.columns[1:])
-    return (
-        lookup_join(links, state, ["id"])
-        .groupBy(F.col("target").alias("id"))
-        .agg(*map(F.expr, carried), F.expr(f"sum(weight * step{step}) AS step{step + 1}"))
-    )
+def _restart(state: DataFrame, value: str, residual: str) -> DataFrame:
+    steps = [*(f"0D AS {step}" for step in _STEPS[:-1]), f"{residual} AS {_STEPS[-1]}"]
+    return state.selectExpr("id", "tolerance", f"{value} AS value", *steps)
+
+
+def _send(state: DataFrame, links: DataFrame, has_hub: bool) -> DataFrame:
+    if has_hub:
+        return lookup_join(links, state, ["id"])
+    # With no common key to split, the join can keep the state's layout: one shuffle per step.
+    return links.join(state.hint("shuffle_hash"), "id")
+
+
+def _weighted_sum(weights: list[float], terms: list[str]) -> str:
+    return "(" + " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)) + ")"
 
 
 def _best_weights(state: DataFrame) -> list[float] | None:
     """How much of each step to take for the least residual, or None if that gains nothing."""
-    # Taking one unit of a step lowers the residual by that step minus the next one.
-    vectors = ["step0", *(f"(step{n} - step{n + 1})" for n in range(_STEPS_PER_CYCLE))]
+    vectors = [_STEPS[0], *_GAINS]
     pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    sums = (f"sum({vectors[i]} * {vectors[j]} / (tolerance * tolerance))" for i, j in pairs)
+    scaled = state.selectExpr(*(f"{sql} / tolerance AS v{n}" for n, sql in enumerate(vectors)))
+    sums = scaled.selectExpr(*(f"sum(v{i} * v{j})" for i, j in pairs)).first()
     products = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(pairs, state.selectExpr(*sums).first()):
+    for (i, j), product in zip(pairs, sums):
         products[i, j] = products[j, i] = product
 
     lengths = np.sqrt(np.diag(products)[1:])
@@ -74,9 +97,3 @@ def _best_weights(state: DataFrame) -> list[float] | None:
     weights = np.linalg.lstsq(normalized, products[1:, 0] / lengths, rcond=1e-14)[0] / lengths
     left = products[0, 0] - weights @ products[1:, 0]
     return weights.tolist() if left < _STALLED * products[0, 0] else None
-
-
-def _move(state: DataFrame, weights: list[float]) -> DataFrame:
-    moved = " + ".join(f"{weight!r}D * step{n}" for n, weight in enumerate(weights))
-    gained = " + ".join(f"{weight!r}D * (step{n} - step{n + 1})" for n, weight in enumerate(weights))
-    return state.selectExpr("id", "tolerance", f"value + {moved} AS value", f"step0 - ({gained}) AS step0")

@@ -29,7 +29,8 @@ _BLOCK_DISTANCES = 2**20
 _ROUNDING_SLACK = 1e-12
 
 _SEASON = ["season", "player_id"]
-_MATCH = "season string, player_id bigint, other_season string, other_player_id bigint, distance double"
+_MATCH = """season string, player_id bigint, other_season string, other_player_id bigint,
+    distance double"""
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,16 @@ class Cells:
         row, node = np.arange(len(rows)), np.ones(len(rows), dtype=np.int64)
         for _ in range(len(self.offsets).bit_length() - 1):
             along = (points[row] * self.normals[node]).sum(axis=1)
-            near, far = along - reach[row] <= self.offsets[node], along + reach[row] > self.offsets[node]
+            near = along - reach[row] <= self.offsets[node]
+            far = along + reach[row] > self.offsets[node]
             row = np.concatenate([row[near], row[far]])
             node = np.concatenate([2 * node[near], 2 * node[far] + 1])
         return rows.iloc[row].assign(reach=reach[row], cell=node)
 
 
-def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    seekers: pd.DataFrame, residents: pd.DataFrame, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each seeker, the places of its closest residents and their distances.
 
     A resident of the seeker's own player is infinitely far away.
@@ -75,8 +79,9 @@ def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> tupl
     places, distances = [], []
     for start in range(0, len(seekers), block):
         some = seekers.iloc[start : start + block]
-        squares = sum(np.subtract.outer(some[axis].to_numpy(), residents[axis].to_numpy()) ** 2 for axis in RADAR_AXES)
-        squares[np.equal.outer(some["player_id"].to_numpy(), residents["player_id"].to_numpy())] = np.inf
+        gaps = (some[[axis]].to_numpy() - residents[axis].to_numpy() for axis in RADAR_AXES)
+        squares = sum(gap * gap for gap in gaps)
+        squares[some[["player_id"]].to_numpy() == residents["player_id"].to_numpy()] = np.inf
         places.append(np.argpartition(squares, count - 1, axis=1)[:, :count])
         distances.append(np.sqrt(np.take_along_axis(squares, places[-1], axis=1)))
     return np.concatenate(places), np.concatenate(distances)
@@ -127,9 +132,8 @@ def nearest_seasons(
     """
     points = materialize(points.select(*_SEASON, *RADAR_AXES))
     player_no = F.dense_rank().over(Window.partitionBy(*RADAR_AXES).orderBy("player_id"))
-    stand_ins = materialize(
-        points.withColumn("player_no", player_no).where(f"player_no <= {count + 1}").drop("player_no")
-    )
+    first_players = points.withColumn("player_no", player_no).where(f"player_no <= {count + 1}")
+    stand_ins = materialize(first_players.drop("player_no"))
     twins = top_per_group(stand_ins, RADAR_AXES, _SEASON, count, "twin_no").selectExpr(
         *RADAR_AXES, "season AS other_season", "player_id AS other_player_id", "0D AS distance"
     )

@@ -7,7 +7,8 @@ from hardwood.functions.plays import is_assist, is_player
 from hardwood.models.fixed_point import solve_fixed_point
 from hardwood.operators.actions import distinct_actions
 from hardwood.operators.skew import lookup_join
-from hardwood.session import materialize, materialize_as_table
+from hardwood.session import materialize
+from hardwood.sources.storage import scratch_tables
 
 DAMPING = 0.85
 
@@ -47,31 +48,40 @@ def playmaker_rank(actions: DataFrame, damping: float = DAMPING) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``.
 
-    Each pass merges every node into the neighbour with the least hash, under a fresh hash. The
-    graph shrinks by a constant share each time, even if it is one long chain (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    Each pass merges every node into its smallest neighbour, which collapses a dense league at
+    once. Every third pass compares fresh hashes instead, so that even a long chain shrinks by a
+    constant share (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    merges = []
-    edges = materialize_as_table(edges.distinct())
-    while not merges or not edges.isEmpty():
-        merge = materialize_as_table(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS component"))
-        )
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), [end])
-        edges = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize_as_table(edges.where("a != b").distinct())
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = lookup_join(merge, later, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return labels
+    with scratch_tables(edges.sparkSession) as store:
+        merges, edges = [], store(edges.distinct())
+        while not merges or not edges.isEmpty():
+            merges.append(store(_merge_into_neighbours(edges, len(merges))))
+            edges = store(_contract(edges, merges[-1]))
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            later = labels.toDF("component", "final")
+            labels = lookup_join(merge, later, ["component"], "left").selectExpr(
+                "node", "coalesce(final, component) AS component"
+            )
+        return materialize(labels)
+
+
+def _merge_into_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    priority = f"xxhash64({pass_no}, neighbour)" if pass_no % 3 == 2 else "neighbour"
+    return (
+        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, {priority}) AS component"))
+    )
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges between the nodes that the old ones were merged into."""
+    for end in ("a", "b"):
+        edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), [end])
+    edges = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return edges.where("a != b").distinct()
 
 
 def teammate_circles(actions: DataFrame) -> DataFrame:
@@ -81,7 +91,7 @@ def teammate_circles(actions: DataFrame) -> DataFrame:
     rosters = rosters.select(*side, F.col("personid").alias("a")).distinct()
     # Linking a roster to one of its members connects it as well as linking all its pairs would.
     anchors = rosters.groupBy(side).agg(F.min("a").alias("b"))
-    members = materialize(connected_components(lookup_join(rosters, anchors, side).select("a", "b")))
+    members = connected_components(lookup_join(rosters, anchors, side).select("a", "b"))
     circles = members.groupBy("component").agg(
         F.min("node").alias("circle_id"), F.count("*").alias("circle_size")
     )

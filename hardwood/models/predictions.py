@@ -49,7 +49,7 @@ def _fit_log_odds(counts: DataFrame, features: Sequence[str], **options) -> Colu
     examples = materialize(counts.select("label", "count", _vector(features).alias("features")))
     if examples.select("label").distinct().count() < 2:
         return F.lit(0.0)
-    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5, **options)
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, **options)
     return _linear(regression.fit(examples), features)
 
 
@@ -78,8 +78,10 @@ def shot_make_chances(actions: DataFrame, past_seasons: Sequence[str], season: s
     # One Newton step on each shooter's own term. A shot's variance is about a quarter.
     chance = _probability(by_distance)
     evidence = F.sum(chance * (1 - chance)) + SHOOTER_PRIOR_SHOTS / 4
-    shooters = past.groupBy("personid").agg((F.sum(F.col("made") - chance) / evidence).alias("touch"))
-    return lookup_join(shots.where(F.col("season") == season), shooters, ["personid"], "left").select(
+    touch = F.sum(F.col("made") - chance) / evidence
+    shooters = past.groupBy("personid").agg(touch.alias("touch"))
+    current = shots.where(F.col("season") == season)
+    return lookup_join(current, shooters, ["personid"], "left").select(
         "game_id",
         "actionnumber",
         "made",

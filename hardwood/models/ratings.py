@@ -9,7 +9,8 @@ from hardwood.models.fixed_point import solve_fixed_point
 from hardwood.operators.games import team_games
 from hardwood.operators.reshape import union_batches
 from hardwood.operators.skew import lookup_join
-from hardwood.session import materialize, materialize_as_table
+from hardwood.session import materialize
+from hardwood.sources.storage import scratch_tables
 
 ELO_START = 1500
 ELO_SCALE = 400
@@ -29,34 +30,35 @@ def elo_ratings(results: DataFrame) -> DataFrame:
     All games of a month use the ratings from its start, so a month is one parallel step, and
     there are only as many steps as the calendar has months.
     """
-    meetings = materialize_as_table(
-        team_games(results)
-        .groupBy(F.trunc("game_date", "month").alias("month_start"), "team_id", "opponent_id")
-        .agg(F.expr("count(*) AS games"), F.expr("count_if(pts > pts_allowed) AS wins"))
-        .sortWithinPartitions("month_start")
-    )
-    months = sorted(row[0] for row in meetings.select("month_start").distinct().collect())
-    teams = meetings.select("team_id").distinct()
-    ratings = teams.selectExpr("team_id", "0L AS games", f"{ELO_START}D AS rating")
-    history = [ratings.limit(0).withColumn("month_start", F.lit(None).cast("date"))]
-    for month in months:
-        played = meetings.where(F.col("month_start") == month)
-        ratings = materialize_as_table(_elo_month(ratings.drop("games"), played))
-        history.append(ratings.where("games > 0").withColumn("month_start", F.lit(month)))
-    return union_batches(*history).select("team_id", "month_start", "games", "rating")
+    with scratch_tables(results.sparkSession) as store:
+        meetings = store(
+            team_games(results)
+            .groupBy(F.trunc("game_date", "month").alias("month_start"), "team_id", "opponent_id")
+            .agg(F.expr("count(*) AS games"), F.expr("count_if(pts > pts_allowed) AS wins"))
+            .sortWithinPartitions("month_start")
+        )
+        months = sorted(month for (month,) in meetings.select("month_start").distinct().collect())
+        unrated = ("date(NULL) AS month_start", "0L AS games", f"{ELO_START}D AS rating")
+        history = [store(meetings.select("team_id").distinct().selectExpr("*", *unrated))]
+        for month in months:
+            played = meetings.where(f"month_start = DATE '{month}'")
+            history.append(store(_elo_month(history[-1].select("team_id", "rating"), played)))
+        return materialize(union_batches(*history).where("games > 0"))
 
 
 def _elo_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Every team's rating after one month's meetings, those of idle teams too."""
     opponents = ratings.toDF("opponent_id", "opponent_rating")
-    expected = f"1 / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}))"
     played = lookup_join(lookup_join(meetings, opponents, ["opponent_id"]), ratings, ["team_id"])
+    surprise = f"wins - games / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}))"
+    move = f"coalesce({ELO_MONTHLY_STEP} * sum({surprise}) / sum(games), 0)"
     return (
-        played.selectExpr("team_id", "rating", "games", f"wins - games * {expected} AS surprise")
-        .union(ratings.selectExpr("*", "0L", "0D"))
+        union_batches(played, ratings)
         .groupBy("team_id")
         .agg(
+            F.expr("max(month_start) AS month_start"),
             F.expr("sum(games) AS games"),
-            F.expr(f"max(rating) + {ELO_MONTHLY_STEP} * sum(surprise) / greatest(sum(games), 1) AS rating"),
+            F.expr(f"max(rating) + {move} AS rating"),
         )
     )
 

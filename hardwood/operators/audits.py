@@ -55,7 +55,7 @@ def failed_downloads(sources: Mapping[str, tuple[DataFrame, DocumentKind]]) -> D
     return (
         newest_first.scan(downloads, recovered_at=previous(succeeded_at))
         .where("failure IS NOT NULL")
-        .selectExpr("* EXCEPT (failure, recovered_at)", "failure.reason", "recovered_at", "failure.raw_content")
+        .select("source", "subject", "ingested_at", "recovered_at", "failure.*")
     )
 
 

@@ -66,7 +66,7 @@ def game_team_sets(actions: DataFrame) -> DataFrame:
     """The two smallest team codes of each game that has any, which decide every opponent."""
     codes = actions.where("teamtricode != ''").select("game_id", "teamtricode").distinct()
     smallest = top_per_group(codes, ["game_id"], ["teamtricode"], 2, "code_no")
-    return smallest.groupBy("game_id").agg(F.array_sort(F.collect_list("teamtricode")).alias("teams"))
+    return smallest.groupBy("game_id").agg(F.expr("sort_array(collect_list(teamtricode)) AS teams"))
 
 
 def game_metadata(actions: DataFrame, order: Order | None = None, *carried: str) -> DataFrame:

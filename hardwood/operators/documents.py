@@ -96,12 +96,11 @@ def unpack_result_set(documents: DataFrame, columns: list[str]) -> DataFrame:
     """
     envelope = [name for name in documents.columns if name != "records"]
     wanted = ", ".join(f"'{name}'" for name in columns)
+    places = f"transform(array({wanted}), name -> int(array_position(headers, name)) - 1)"
     cells = [f"get(cells, places[{index}]) AS `{name}`" for index, name in enumerate(columns)]
     return (
         documents.selectExpr("*", "transform(records.headers, name -> lower(name)) AS headers")
-        .selectExpr(
-            "*", f"transform(array({wanted}), name -> int(array_position(headers, name)) - 1) AS places"
-        )
+        .withColumn("places", F.expr(places))
         .selectExpr(*envelope, "headers", "places", "explode(records.rowSet) AS cells")
         .selectExpr(*envelope, "headers", *cells)
     )

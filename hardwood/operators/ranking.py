@@ -44,8 +44,9 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
     for number, first_id, size in sorted(extents):
         shifts[number] = next_position - first_id
         next_position += size
-    by_range = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return ranges.selectExpr(f"_id + array({by_range})[_range] AS {name}", "*").drop("_range", "_id")
+    by_range = (f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    position = f"_id + array({', '.join(by_range)})[_range] AS {name}"
+    return ranges.selectExpr(position, "* EXCEPT (_range, _id)")
 
 
 def place_by(rows: DataFrame, keys: Sequence[str], score: str, name: str = "place") -> DataFrame:

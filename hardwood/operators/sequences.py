@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 
 from hardwood.operators.ranking import Order
 from hardwood.operators.reshape import union_batches
-from hardwood.operators.skew import lookup_join
+from hardwood.operators.skew import lookup_join, measure_groups
 from hardwood.session import materialize
 
-# A session setting: groups with more rows than this are split. When it is unset, the limit is
-# two even shares of the rows, but never less than a task gets through in a moment.
-MAX_GROUP_ROWS = "spark.hardwood.maxGroupRows"
-_ALWAYS_SMALL_ROWS = 100_000
+_MIN_TASK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -95,21 +92,29 @@ def trailing(value: Column, count: int, with_current: bool = True) -> Running:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Groups of rows by ``keys``, each in ``order``. ``split`` says that some group is huge."""
+    """Groups of rows by ``keys``, each in ``order``.
+
+    ``split`` says that some group is too large for one task. ``tasks`` is the number over which
+    the measured rows can be dealt group by group, or None if that would overload one.
+    """
 
     keys: Sequence[str]
     order: Order
     split: bool
+    tasks: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "Sequences":
-        """Count the groups of ``rows``, reading the key columns only."""
-        sizes = rows.groupBy(*keys).count()
-        largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
-        settings = rows.sparkSession.conf
-        even_share = (total or 0) // int(settings.get("spark.sql.shuffle.partitions"))
-        limit = settings.get(MAX_GROUP_ROWS, None) or max(_ALWAYS_SMALL_ROWS, 2 * even_share)
-        return cls(keys, order, split=(largest or 0) > int(limit))
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, row_id: str | None = None
+    ) -> "Sequences":
+        """Count the groups of ``rows``. In a group, rows with the same ``row_id`` are copies."""
+        sizes = measure_groups(rows, keys)
+        if not sizes.outsized:
+            most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return cls(keys, order, split=False, tasks=min(most, sizes.total // _MIN_TASK_ROWS + 1))
+        if row_id:
+            sizes = measure_groups(rows.select(*keys, row_id).distinct(), keys)
+        return cls(keys, order, split=sizes.outsized)
 
     def within(self, *keys: str) -> "Sequences":
         """The same sequences, divided further by more keys."""
@@ -119,9 +124,9 @@ class Sequences:
         """The same groups in another order."""
         return replace(self, order=order)
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each group together if that is safe, so that later steps need no shuffle."""
-        return rows if self.split else rows.repartition(*self.keys)
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Remove repeated rows, if possible within the one shuffle that the scans need anyway."""
+        return (rows.repartition(self.tasks, *self.keys) if self.tasks else rows).distinct()
 
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column for each running value."""
@@ -169,30 +174,28 @@ class Sequences:
         return known.where(is_row).drop("_new")
 
     def _scan_ranges(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
-        # Range bounds are drawn from a sample, so the ranges are stored before being used twice.
-        ranges = materialize(
-            rows.orderBy(*self.keys, *self.order).withColumns(
-                {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-            )
-        )
         piece = ["_range", *self.keys]
-        inside = Window.partitionBy(*piece).orderBy("_id")
+        inside = Window.partitionBy(*piece).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy("_range")
-
-        so_far, at_end, carried, merged = [], [], [], {}
+        local = {"_ends_piece": F.lead(F.lit(False), default=True).over(inside)}
+        carried, merged = {}, {}
         for name, value in running.items():
-            carry = f"_carry_{name}"
-            so_far.append(replace(value, with_current=True).over(inside).alias(carry))
-            at_end.append(F.max_by(carry, "_id").alias(carry))
-            carried.append(replace(value, value=F.col(carry), with_current=False).over(across).alias(carry))
-            merged[name] = value.merge(F.col(carry), value.over(inside))
-
+            own, summary, carry = f"_own_{name}", f"_summary_{name}", f"_carry_{name}"
+            local[own] = value.over(inside)
+            so_far = replace(value, with_current=True).over(inside)
+            local[summary] = F.when(local["_ends_piece"], so_far)
+            carried[carry] = replace(value, value=F.col(summary), with_current=False).over(across)
+            merged[name] = value.merge(F.col(carry), F.col(own))
+
+        # Range bounds are drawn from a sample, so the pieces are stored before being used twice.
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        pieces = materialize(ranges.withColumn("_range", F.spark_partition_id()).withColumns(local))
         carries = (
-            ranges.select(*piece, "_id", *so_far)
-            .groupBy(piece)
-            .agg(*at_end)
-            .select(*piece, F.row_number().over(across).alias("_piece_no"), *carried)
+            pieces.where("_ends_piece")
+            .withColumns({"_piece_no": F.row_number().over(across), **carried})
             .where("_piece_no > 1")
+            .select(*piece, *carried)
         )
-        scanned = lookup_join(ranges, carries, piece, "left").withColumns(merged)
+        # Only the first group of a range can continue an earlier one: one carry per task at most.
+        scanned = lookup_join(pieces, F.broadcast(carries), piece, "left").withColumns(merged)
         return scanned.select(*dict.fromkeys([*rows.columns, *running]))

@@ -83,9 +83,10 @@ def leaderboard(
 
 def season_overview(gold: DataFrame) -> DataFrame:
     """The season picker: each season, newest first, with its counts and latest game day."""
+    by_game_and_by_day = [["season", "game_id"], ["season", "game_date"]]
     counts = (
         display_ids(gold)
-        .groupingSets([["season", "game_id"], ["season", "game_date"]], "season", "game_id", "game_date")
+        .groupingSets(by_game_and_by_day, "season", "game_id", "game_date")
         .agg(F.count("*").alias("records"), F.expr("grouping(game_id) = 0 AS of_game"))
     )
     seasons = counts.groupBy("season").agg(
@@ -112,15 +113,14 @@ def game_list(gold: DataFrame) -> DataFrame:
 
 def latest_day_leaderboards(gold: DataFrame) -> DataFrame:
     """The single-game view of every game played on its season's latest day."""
-    dated = materialize(gold.dropna(subset=["season", "game_date"]).select(
-        "game_id", "season", "player_id", "player_name", "team", *_SHOWN_FIGURES
-    ))
+    shown = ["season", "player_name", "team", *_SHOWN_FIGURES]
+    dated = gold.dropna(subset=["season", "game_date"])
+    dated = materialize(dated.select("game_id", "player_id", *shown))
     latest_days = dated.groupBy("season").agg(F.max("game_date").alias("game_date"))
     rows = dated.join(latest_days, ["season", "game_date"]).withColumn("shown_id", strip("game_id"))
     games = Sequences.measure(rows, ["shown_id"], _best_first())
-    return display_ids(games.scan(rows, position=running_count())).select(
-        "game_id", "position", "season", "player_name", "team", *_SHOWN_FIGURES
-    )
+    ranked = games.scan(rows, position=running_count())
+    return display_ids(ranked).select("game_id", "position", *shown)
 
 
 def radar_scores(games: Column | int = 1) -> dict[str, Column]:

@@ -1,16 +1,39 @@
 """Keeping work even across tasks when keys or files are not."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.session import materialize
 
+# A session setting: groups with more rows than this are split. When it is unset, the limit is
+# two even shares of the rows, but never less than a task gets through in a moment.
+MAX_GROUP_ROWS = "spark.hardwood.maxGroupRows"
+_ALWAYS_SMALL_ROWS = 100_000
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
 
+class GroupSizes(NamedTuple):
+    """The rows of all groups, and whether one group would hold up a stage in a single task."""
+
+    total: int
+    outsized: bool
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Count the groups of ``rows``, reading only the key columns."""
+    sizes = rows.groupBy(*keys).count()
+    largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+    settings = rows.sparkSession.conf
+    even_share = total // int(settings.get("spark.sql.shuffle.partitions"))
+    limit = settings.get(MAX_GROUP_ROWS, None) or max(_ALWAYS_SMALL_ROWS, 2 * even_share)
+    return GroupSizes(total, outsized=largest > int(limit))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -18,13 +41,13 @@ def lookup_join(
 
     Null keys match each other. Nothing is broadcast by hint: Spark broadcasts the lookup if it
     turns out small, and otherwise splits the common keys over several tasks. It can only split
-    a join whose sides both come straight from a shuffle, which a lookup just aggregated by the
-    same keys does not; hence the rebalance.
+    a join whose sides both come straight from a shuffle. A plain join would reuse the layout of
+    a lookup that was just aggregated by the same keys, and so miss that; a null-safe one cannot.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    lookup = lookup.withColumnsRenamed(aliases).hint("rebalance")
-    return rows.join(lookup, F.expr(same_key), how).drop(*aliases.values())
+    joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(same_key), how)
+    return joined.drop(*aliases.values())
 
 
 def stream_lookup_join(

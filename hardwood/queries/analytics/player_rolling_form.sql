@@ -9,5 +9,6 @@ WITH games AS (
     WINDOW career AS (PARTITION BY player_id ORDER BY game_date, game_id)
 )
 SELECT * EXCLUDE (quiet_games),
-       count(*) FILTER (pts >= 10) OVER (PARTITION BY player_id, quiet_games ORDER BY game_no) AS streak
+       count(*) FILTER (pts >= 10) OVER (PARTITION BY player_id, quiet_games ORDER BY game_no)
+           AS streak
 FROM games

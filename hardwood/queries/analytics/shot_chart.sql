@@ -4,7 +4,8 @@ WITH cells AS (
            least(floor(if(x > 50, 100 - y, y) / 5), 19)::INT AS cell_y,
            count(*) AS attempts, count(*) FILTER (shotresult ILIKE 'made') AS makes
     FROM {{plays}}
-    WHERE actiontype ILIKE '%pt%' AND x BETWEEN 0 AND 100 AND y BETWEEN 0 AND 100 AND isfinite(x + y)
+    WHERE actiontype ILIKE '%pt%' AND isfinite(x + y)
+      AND x BETWEEN 0 AND 100 AND y BETWEEN 0 AND 100
     GROUP BY ALL
 )
 SELECT *, makes / attempts AS pct, sum(makes) OVER cell / sum(attempts) OVER cell AS season_pct

@@ -2,7 +2,8 @@
 WITH once AS (SELECT *, count(*) OVER (PARTITION BY game_id) + 1 AS game_end FROM {{plays}}),
 own AS (SELECT * FROM once WHERE teamid IS NOT NULL AND personid <> 0),
 substitutions AS (
-    SELECT game_id, teamid, personid, game_end, play_no, actionnumber, subtype ILIKE 'in' AS on_court
+    SELECT game_id, teamid, personid, game_end, play_no, actionnumber,
+           subtype ILIKE 'in' AS on_court
     FROM own WHERE actiontype ILIKE 'substitution' AND lower(subtype) IN ('in', 'out')
 ),
 states AS (

@@ -23,4 +23,5 @@ nulls AS (
 SELECT dataset, name AS column_name, 'null_values' AS problem, value::BIGINT AS null_count
 FROM nulls WHERE value > 0
 UNION ALL
-SELECT 'stored_actions', unnest(['action_timestamp', 'year', 'month', 'day']), 'missing_column', NULL
+SELECT 'stored_actions', unnest(['action_timestamp', 'year', 'month', 'day']),
+       'missing_column', NULL

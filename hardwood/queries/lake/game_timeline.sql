@@ -1,7 +1,8 @@
 WITH timed AS (
     SELECT game_id, actionnumber, period, clock,
            regexp_extract(clock, 'PT(\d+)M(\d+\.?\d*)S', ['m', 's']) AS parts,
-           coalesce(60 * TRY_CAST(parts['m'] AS DOUBLE) + TRY_CAST(parts['s'] AS DOUBLE), 0) AS seconds_left
+           coalesce(60 * TRY_CAST(parts['m'] AS DOUBLE) + TRY_CAST(parts['s'] AS DOUBLE), 0)
+               AS seconds_left
     FROM game_actions
 )
 SELECT game_id,

@@ -30,7 +30,7 @@ SELECT game_id, season, ingested_at AS loaded_at, action_pos,
        day({{new_york_date timeactual}})::TINYINT AS day,
        clock, timeactual, periodtype, actiontype, subtype, description, descriptor, edited, area,
        areadetail, side, shotresult, teamtricode, scorehome, scoreaway, COLUMNS('name'),
-       {{as_integer COLUMNS('(number|legacy|total|personid|teamid|officialid|^period|possession)$')}},
+       {{as_integer COLUMNS('(number|legacy|total|[^_]id|^period|possession)$')}},
        {{as_integer replace(replace(COLUMNS('^is'), 'true', '1'), 'false', '0')}},
        {{as_double COLUMNS('^(x|y|shotdistance)$')}},
        {{as_json qualifiers}} ->> '$[*]' AS qualifiers,

@@ -1,5 +1,7 @@
 """The live feed's jobs, each run over the whole topic until it has caught up, and its logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ def live_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the live job publishes while it archives the raw messages."""
     run = scratch_run(spark)
     published = FolderTopic(f"{run.output}/events")
-    names = game_team_names(spark, data_dir)
-    wait_for(*enrichment.start_live_job(run, _topic(spark, data_dir), names, published))
+    load_names = partial(game_team_names, spark, data_dir)
+    enrichment.run_live_job(run, _topic(spark, data_dir), load_names, published)
     return enrichment.from_messages(published.stored(spark)).drop("arrived_at")
 
 

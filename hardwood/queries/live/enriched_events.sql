@@ -3,7 +3,8 @@ WITH named AS (
     SELECT *, coalesce(home_full, 'Equipo Local') AS home,
            coalesce(away_full, 'Equipo Visitante') AS away,
            if(json_exists(action, '$.clock'), action ->> 'clock', '00:00') AS written,
-           string_split(replace(replace(replace(written, 'PT', ''), 'M', ':'), 'S', ''), ':') AS parts
+           replace(replace(replace(written, 'PT', ''), 'M', ':'), 'S', '') AS plain,
+           string_split(plain, ':') AS parts
     FROM {{fact_sheets}} LEFT JOIN {{game_team_names}} USING (game_id)
 )
 SELECT seq, arrived_at, game_id, ai_input,

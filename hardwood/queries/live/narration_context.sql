@@ -13,6 +13,7 @@ messages AS (
     FROM calls
 )
 SELECT narration_id, position, game_id,
-       CASE position WHEN 1 THEN 'system' WHEN len(contents) THEN 'user' ELSE 'assistant' END AS role,
+       CASE position WHEN 1 THEN 'system' WHEN len(contents) THEN 'user' ELSE 'assistant' END
+           AS role,
        content
 FROM messages

@@ -1,7 +1,9 @@
 """The Spark session that the jobs are tuned for, and the shared folder they work in."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,20 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 import hardwood
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# How the library's own jobs run in any session, unless the user has set otherwise.
+JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON to parse and files to open are far more work than their shuffled bytes suggest.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A game document can reach 400 KB, so the default of 4,096 rows would need gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM does not compile longer methods, so wide projections are better off split.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets the steps of a loop, and the batches of a stream, share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running blocks rely on each (session, setting) that default_settings has applied.
+_borrowers: Counter = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "hardwood",
@@ -32,21 +47,32 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session with the recommended settings. Results never depend on them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SESSION_SETTINGS, **(settings or {})})
+    builder = builder.appName(app_name)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the user has left unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
+    """Apply, for the length of a block, those of the settings that the user has left unset.
+
+    Blocks may overlap in several threads. The last one to end restores the session.
+    """
+    with _borrowers_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, str(settings[name]))
+        borrowed = [name for name in settings if name in unset or _borrowers[spark, name]]
+        _borrowers.update((spark, name) for name in borrowed)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowers_lock:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,16 +100,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+    with default_settings(rows.sparkSession, JOB_SETTINGS):
+        return rows.checkpoint()
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, whose true size Spark knows when it plans joins.
 
-    A checkpoint inherits the estimated size of its plan, and in a loop those estimates compound.
-    """
-    path = new_workspace(rows.sparkSession, "table")
-    rows.write.parquet(path)
+def materialize_as_table(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet folder, and read them from there."""
+    with default_settings(rows.sparkSession, JOB_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,12 +1,13 @@
 """The few file operations that tables need, on any file system that Hadoop can reach."""
 
+import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hardwood.session import shared_folder
+from hardwood.session import materialize_as_table, shared_folder
 
 
 class Folder:
@@ -68,15 +69,14 @@ class ScratchFolder(Folder):
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` as Parquet in the shared folder for the length of a block.
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that holds rows as Parquet in the shared folder, until the block ends.
 
-    Unlike a checkpoint, this lets each later step read only the columns that it needs.
+    Unlike a checkpoint, such a table can be read column by column, and Spark knows its true size.
+    A checkpoint inherits the estimate of its plan, and in a loop those estimates compound.
     """
-    spark = rows.sparkSession
-    folder = ScratchFolder(spark, shared_folder(spark))
+    folder, numbers = ScratchFolder(spark, shared_folder(spark)), itertools.count()
     try:
-        rows.write.parquet(f"{folder.path}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        yield lambda rows: materialize_as_table(rows, f"{folder.path}/{next(numbers)}")
     finally:
         folder.remove()

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.operators.key_set import KeySet
 from hardwood.operators.reshape import conform_schema, union_batches
-from hardwood.operators.skew import lookup_join
 from hardwood.schemas import Schema
-from hardwood.session import default_settings
+from hardwood.session import JOB_SETTINGS, default_settings, materialize_as_table
 from hardwood.sources.storage import Folder, ScratchFolder
 
 # Spark files empty text and null under the same folder name, so empty text gets its own.
@@ -73,10 +73,16 @@ class Table:
     def matching(self, keys: DataFrame) -> DataFrame:
         """For the table's writer: the stored rows that agree with some row of ``keys``."""
         self.recover()
-        return lookup_join(self.read(), keys.distinct(), keys.columns, "left_semi")
+        rows = self.read()
+        if not self.exists():
+            return rows
+        if set(self.partition_by) <= set(keys.columns):
+            rows = self._in_folders(rows, self._folders_of(keys))
+        return KeySet(keys).select(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
+        self.recover()
         self._write(conform_schema(rows, self.schema()), "append")
 
     def replace(self, rows: DataFrame, also_delete: DataFrame | None = None) -> None:
@@ -114,37 +120,25 @@ class Table:
 
     def _stage(self, stage: Folder, rows: DataFrame, also_delete: DataFrame | None) -> bool:
         """Write the new content of the touched partitions, and tell whether there are any."""
-        rows.write.parquet(f"{stage.path}/incoming")
-        incoming = self.spark.read.schema(rows.schema).parquet(f"{stage.path}/incoming")
-        keys = incoming.select(self.key)
-        if also_delete is not None:
-            keys = keys.unionByName(also_delete.select(self.key))
-        replaced = keys.distinct().withColumn("_replaced", F.lit(True))
-
         schema, old_types = Schema(dict(rows.dtypes)), self.schema().types
-        stored = lookup_join(conform_schema(self.read(), schema), replaced, self.key, "left")
+        stored = conform_schema(self.read(), schema)
+        incoming = materialize_as_table(rows, f"{stage.path}/incoming")
+        keyed = [incoming] if also_delete is None else [incoming, also_delete]
+        replaced = KeySet(union_batches(*(part.select(self.key) for part in keyed)))
+
+        receiving, vacated = self._folders_of(incoming), set()
+        if also_delete is not None or not set(self.partition_by) <= set(self.key):
+            vacated = self._folders_of(replaced.select(stored)) - receiving
+        if not receiving and not vacated:
+            return False
+
         # Files with the old type of a column could not be read any more, so all are rewritten.
         retyped = any(old_types.get(name, kind) != kind for name, kind in schema.types.items())
-        keys_stay_put = set(self.partition_by) <= set(self.key) and also_delete is None
-
-        changes = incoming.selectExpr(*self.partition_by, "true AS changed", "true AS filled")
-        if retyped or not keys_stay_put:
-            fates = ("_replaced IS NOT NULL AS changed", "_replaced IS NULL AS filled")
-            changes = changes.union(stored.selectExpr(*self.partition_by, *fates))
-        # One row per folder, so as many as the calendar has days, however large the table is.
-        folders = (
-            changes.groupBy(self.partition_by)
-            .agg(F.bool_or("changed").alias("changed"), F.bool_or("filled").alias("filled"))
-            .select(self._folder_label().alias("label"), "changed", "filled")
-            .collect()
-        )
-        if not any(folder.changed for folder in folders):
-            return False
-        touched = [folder.label for folder in folders if folder.changed or retyped]
-        emptied = [folder.label for folder in folders if not folder.filled]
-        kept = stored.where(self._folder_label().isin(touched) & F.isnull("_replaced"))
-        content = union_batches(kept.drop("_replaced"), self._placeholders(emptied, schema))
-        content.write.parquet(f"{stage.path}/kept")
+        rewritten = stored if retyped else self._in_folders(stored, receiving | vacated)
+        kept = replaced.exclude(rewritten)
+        if vacated and (emptied := vacated - self._folders_of(kept)):
+            kept = union_batches(kept, self._placeholders(emptied, schema))
+        materialize_as_table(kept, f"{stage.path}/kept")
         return True
 
     def _publish(self, stage: Folder) -> None:
@@ -156,14 +150,12 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        # Opening files costs more than their bytes suggest, so small writes keep all cores.
         laid_out = (
             self._rename_folders(rows, "", _EMPTY_TEXT_FOLDER)
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.key)
         )
-        task_size = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-        with default_settings(rows.sparkSession, task_size):
+        with default_settings(rows.sparkSession, JOB_SETTINGS):
             writer = laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(self.path)
 
@@ -175,7 +167,16 @@ class Table:
     def _folder_label(self) -> Column:
         return F.to_json(F.struct(*self.partition_by))
 
-    def _placeholders(self, labels: list[str], schema: Schema) -> DataFrame:
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        """The folders that rows belong in. The calendar bounds their number; the data does not."""
+        folders = rows.select(self.partition_by).distinct().select(self._folder_label())
+        return {label for (label,) in folders.collect()}
+
+    def _in_folders(self, rows: DataFrame, labels: set[str]) -> DataFrame:
+        listed = F.split(F.lit("\n".join(labels)), "\n")
+        return rows.where(F.array_contains(listed, self._folder_label()))
+
+    def _placeholders(self, labels: set[str], schema: Schema) -> DataFrame:
         kind = f"array<struct<{schema.only(*self.partition_by).ddl}>>"
         folders = F.from_json(F.lit(f"[{','.join(labels)}]"), kind)
         marked = F.lit(True).alias(_PLACEHOLDER)

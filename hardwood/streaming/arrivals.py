@@ -68,7 +68,9 @@ def delay_quantiles(plays: DataFrame) -> DataFrame:
         plays.where("action_timestamp IS NOT NULL")
         .groupBy(F.window("arrived_at", "1 hour"))
         .agg(F.count("*").alias("messages"), quantiles.alias("delays"))
-        .selectExpr("window.start AS hour_start", "messages", "delays[0] AS p50", "delays[1] AS p95")
+        .selectExpr(
+            "window.start AS hour_start", "messages", "delays[0] AS p50", "delays[1] AS p95"
+        )
         .withColumn("day", utc_date("hour_start"))
     )
 

@@ -112,7 +112,7 @@ def keep_scoreboard(run: StreamRun, events: DataFrame) -> StreamingQuery:
     return run.upsert(SCOREBOARD, scoreboard(events))
 
 
-def keep_digests(run: StreamRun, events: DataFrame, max_lag: str = "1 day") -> StreamingQuery:
+def keep_digests(run: StreamRun, events: DataFrame, max_lag: str = "6 hours") -> StreamingQuery:
     """Keep :data:`DIGESTS` current, the windows that are still open included.
 
     The watermark is on the time of arrival, so a late play is never dropped. It only frees the

@@ -1,5 +1,8 @@
 """The live job: archive every raw message, and publish each play ready for display."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +17,14 @@ from hardwood.schemas import MESSAGES, Schema
 from hardwood.sources.topics import Topic
 from hardwood.streaming.fact_sheets import SHEET_KEYS, play_fact_sheet
 from hardwood.streaming.payloads import printed_sql, value_sql, with_action
-from hardwood.streaming.runs import StreamRun
+from hardwood.streaming.runs import StreamRun, wait_for
 
 # What viewers see for a game without known teams, and for a play without a description.
 UNKNOWN_HOME, UNKNOWN_AWAY = "Equipo Local", "Equipo Visitante"
 NO_DESCRIPTION = "Acción de juego"
 
+NAMES_RELOAD_SECONDS = 600
+
 # ``seq`` and ``arrived_at`` are the raw message's, so consumers can order and group events.
 EVENTS = Schema.of(
     """seq bigint, game_id string, game_name string, score_display string, clock string,
@@ -70,7 +75,7 @@ def enrich_live_events(
 
 
 def to_messages(events: DataFrame) -> DataFrame:
-    """Each event as a JSON message, null fields included. The game is the key, to keep its order."""
+    """Each event as a JSON message, null fields included, keyed by game to keep its order."""
     payload = F.to_json(F.struct(*EVENTS.names), LOSSLESS).alias("payload")
     return events.select("seq", F.col("game_id").alias("message_key"), payload, "arrived_at")
 
@@ -98,10 +103,21 @@ def publish_events(run: StreamRun, events: DataFrame, topic: Topic) -> Streaming
     return run.start("published_events", topic.writer(to_messages(events)))
 
 
-def start_live_job(
-    run: StreamRun, source: Topic, team_names: DataFrame, published: Topic
-) -> list[StreamingQuery]:
-    """Archive and publish a topic. Each output has its own checkpoint and resumes on its own."""
-    messages = source.read(run.spark)
-    events = enrich_live_events(messages, team_names)
-    return [archive_messages(run, messages), publish_events(run, events, published)]
+def run_live_job(
+    run: StreamRun,
+    source: Topic,
+    load_team_names: Callable[[], DataFrame],
+    published: Topic,
+    reload_seconds: float = NAMES_RELOAD_SECONDS,
+) -> None:
+    """Archive and publish a topic. Each output has its own checkpoint and resumes on its own.
+
+    A stream sees its lookup as it was at the start. A run that keeps going therefore restarts
+    from its checkpoints every ``reload_seconds``, to learn the teams of new games.
+    """
+    caught_up = False
+    while not caught_up:
+        messages = source.read(run.spark)
+        events = enrich_live_events(messages, load_team_names())
+        outputs = [archive_messages(run, messages), publish_events(run, events, published)]
+        caught_up = wait_for(*outputs, seconds=reload_seconds if run.interval else math.inf)

@@ -108,5 +108,6 @@ def play_fact_sheet(plays: DataFrame) -> DataFrame:
             f"upper({printed_sql('shotResult', '')}) AS result",
         )
         .selectExpr("*", f"{_lines_sql(_HEADER)} AS header")
-        .selectExpr("* EXCEPT (result)", rf"concat_ws('\n', header, CASE {details} END) AS ai_input")
+        .selectExpr("*", rf"concat_ws('\n', header, CASE {details} END) AS ai_input")
+        .drop("result")
     )

@@ -59,11 +59,12 @@ def fingerprint_narrator(history: Sequence[str], digest: str) -> str:
 def chat_narrator(
     complete: Callable[[list[dict[str, str]]], str], system_prompt: str = SYSTEM_PROMPT
 ) -> Narrator:
-    """A narrator backed by a chat model. ``complete`` sends a message list and returns the reply."""
+    """A narrator backed by a chat model. ``complete`` sends messages and returns the reply."""
 
     def narrator(history: Sequence[str], digest: str) -> str:
-        turns = [("system", system_prompt), *(("assistant", said) for said in history)]
-        return complete([{"role": role, "content": text} for role, text in [*turns, ("user", digest)]])
+        earlier = (("assistant", said) for said in history)
+        turns = [("system", system_prompt), *earlier, ("user", digest)]
+        return complete([{"role": role, "content": text} for role, text in turns])
 
     return narrator
 
@@ -116,7 +117,8 @@ def narrate(
     layout = to_arrow_schema(rows.schema.toNullable())
 
     def narrate_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        games = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("game_id"))
+        in_order = (row for batch in batches for row in batch.to_pylist())
+        games = groupby(in_order, itemgetter("game_id"))
         entries = (entry for _, game in games for entry in _narrate_game(game, narrator))
         while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
@@ -160,4 +162,5 @@ def keep_narration_feed(run: StreamRun, events: DataFrame, narrator: Narrator) -
 def read_feed(run: StreamRun) -> DataFrame:
     """The feed so far. An entry that was narrated more than once shows its last version."""
     newest_first = [F.desc("batch_id"), F.desc("narrated_at")]
-    return first_per_group(run.read(FEED), ["game_id", "entry_no"], newest_first).select(_SHOWN.names)
+    entries = first_per_group(run.read(FEED), ["game_id", "entry_no"], newest_first)
+    return entries.select(_SHOWN.names)

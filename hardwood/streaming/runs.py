@@ -1,5 +1,7 @@
 """Where a streaming job keeps its tables and its progress, and how often it runs."""
 
+import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hardwood.schemas import Schema
-from hardwood.session import default_settings, new_workspace
+from hardwood.session import JOB_SETTINGS, default_settings, new_workspace
 from hardwood.sources.table import Table
 
 
@@ -50,6 +52,7 @@ class StreamRun:
         """Start a sink under its own checkpoint."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = {
+            **JOB_SETTINGS,
             # State is not coalesced at run time, so it is sized to the cluster at the start.
             "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
             # No output waits for a watermark; expired state can go with the next real batch.
@@ -76,12 +79,18 @@ def scratch_run(spark: SparkSession) -> StreamRun:
     return StreamRun(spark, f"{root}/tables", f"{root}/checkpoints")
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def wait_for(*queries: StreamingQuery, seconds: float = math.inf) -> bool:
+    """Block until all queries have ended, and tell whether they did so by themselves.
+
+    After ``seconds`` they are stopped, though not before each has got a batch done. If one fails,
+    the others are stopped and its error is raised.
+    """
+    running, deadline = list(queries), time.monotonic() + seconds
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if time.monotonic() > deadline and all(query.lastProgress for query in running):
+                return False
+        return True
     finally:
         for query in running:
             query.stop()

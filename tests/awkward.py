@@ -14,8 +14,11 @@ SEASONS = ["2023-24", "2024-25", "2025-26"]
 GAMES = [f"00{number}" for number in range(10, 22)]
 NAMES = ["Kelby", "ØRNvex", "Ørn ", "kelvex\n", "Ávila", "Zed", "", None]
 TYPES = ["2pt", "2PT", "3pt", "freethrow", "rebound", "Rebound", "turnover", "substitution"]
-RARE_TYPES = ["foul", "steal", "block", "jumpball", "timeout", "shot", "rebound ", "attempt", "", None]
-CLOCKS = ["PT04M30.50S", "PT5M00S", "PT05M00.1S", "PT11M5.0S", "PT45S", "3:10", "xPT0M1Sx", "", None]
+RARE_TYPES = ["foul", "steal", "block", "jumpball", "timeout", "shot"]
+RARE_TYPES += ["rebound ", "attempt", "", None]
+CLOCKS = ["PT04M30.50S", "PT5M00S", "PT05M00.1S", "PT11M5.0S"]
+CLOCKS += ["PT45S", "3:10", "xPT0M1Sx", "", None]
+SUBTYPES = ["in", "in", "IN", "out", "in ", "offensive", "Defensive", None]
 FAILURES = [None, "", " ", "{}", "[]", "null", "<html>", '{"game": {"actions": []}}', '{"game": 7}']
 
 
@@ -28,7 +31,8 @@ class Dice(random.Random):
 
     def time(self, day: str):
         minute = f"{day}T{self.randrange(3, 6):02d}:{self.randrange(60):02d}"
-        return self.mostly(f"{minute}:07.4Z", f"{minute}:07", f"{minute}:07-04:00", day, "soon", None)
+        unusual = [f"{minute}:07", f"{minute}:07-04:00", day, "soon", None]
+        return self.mostly(f"{minute}:07.4Z", *unusual)
 
     def download(self, content: dict) -> str | None:
         text = json.dumps(content)
@@ -64,10 +68,12 @@ def _flat_actions(dice: Dice) -> list[dict]:
                 "clock": dice.choice(CLOCKS),
                 "timeactual": dice.time(day),
                 "actiontype": kind,
-                "subtype": dice.choice(["in", "in", "IN", "out", "in ", "offensive", "Defensive", None]),
+                "subtype": dice.choice(SUBTYPES),
                 "shotresult": dice.mostly("Made", "MADE", "Missed", "made ", None, odds=0.6),
                 "teamid": dice.mostly(team, None, odds=0.95),
-                "teamtricode": dice.mostly(f"T{team}", None, "", "t1", odds=0.97) if index != 3 else None,
+                "teamtricode": (
+                    None if index == 3 else dice.mostly(f"T{team}", None, "", "t1", odds=0.97)
+                ),
                 "possession": dice.mostly(teams[number // 9 % len(teams)], 0, None, 9),
                 "personid": player(),
                 "playername": dice.mostly(NAMES[team], *NAMES),
@@ -113,7 +119,8 @@ def _raw_action(dice: Dice) -> dict:
         "description": dice.mostly('He says "go": 3, null}\n', "", None, "back\\slash\\"),
     }
     action = {key: value for key, value in action.items() if dice.random() < 0.93}
-    extras = [{"PersonId": 77}, {"PERIOD": None}, {"season": "own"}, {"x,period": 9}, {"review": {"period": 9}}]
+    extras = [{"PersonId": 77}, {"PERIOD": None}, {"season": "own"}]
+    extras += [{"x,period": 9}, {"review": {"period": 9}}]
     return {**action, **dice.mostly({}, *extras)}
 
 
@@ -126,13 +133,21 @@ def _game_documents(dice: Dice) -> list[dict]:
             listed = dice.mostly(actions, [{"period": 1}], [7, *actions, None], actions[:1])
             content = dice.download({"game": {"actions": listed}})
             season = dice.mostly(SEASONS[-1], "N/A", "")
-            rows.append({"game_id": game, "season": season, "raw_content": content, "ingested_at": at})
+            download = {"raw_content": content, "ingested_at": at}
+            rows.append({"game_id": game, "season": season, **download})
     return dice.with_repeats(rows)
 
 
-def _league_documents(dice: Dice, content, first: str = "2025-06-01T00:00", hours: int = 7000) -> list[dict]:
+def _league_documents(
+    dice: Dice, content, first: str = "2025-06-01", hours: int = 7000
+) -> list[dict]:
     rows = [
-        {"league_id": league, "season": season, "raw_content": dice.download(content()), "ingested_at": at}
+        {
+            "league_id": league,
+            "season": season,
+            "raw_content": dice.download(content(dice)),
+            "ingested_at": at,
+        }
         for season in SEASONS
         for at in dice.instants(4, first, hours)
         for league in ("001", "002")
@@ -143,8 +158,10 @@ def _league_documents(dice: Dice, content, first: str = "2025-06-01T00:00", hour
 def _result_set(dice: Dice, rows: list[dict]) -> dict:
     headers = dice.sample(list(rows[0]), len(rows[0]) - dice.mostly(0, 1))
     cells = [[row[name] for name in headers][: dice.mostly(None, 2, odds=0.95)] for row in rows]
-    first = {"headers": [dice.mostly(name, name.lower()) for name in headers], "rowSet": cells + cells[:1]}
-    return {"resultSets": dice.mostly([first], [first, {"headers": {"a": 1}}], [{"headers": headers}, first])}
+    written = [dice.mostly(name, name.lower()) for name in headers]
+    first = {"headers": written, "rowSet": cells + cells[:1]}
+    with_others = [[first, {"headers": {"a": 1}}], [{"headers": headers}, first]]
+    return {"resultSets": dice.mostly([first], *with_others)}
 
 
 def _game_log(dice: Dice) -> dict:
@@ -201,8 +218,11 @@ def _schedule(dice: Dice) -> dict:
             "homeTeam": dice.mostly({"teamId": 1}, None, {}),
         }
 
-    dates = [*(f"03/{day:02d}/2026 00:00:00" for day in range(5, 11)), "02/30/2026 00:00:00", "TBD", None]
-    listed = [{"gameDate": date, "games": [game() for _ in range(dice.randrange(2))]} for date in dates]
+    dates = [f"03/{day:02d}/2026 00:00:00" for day in range(5, 11)]
+    listed = [
+        {"gameDate": date, "games": [game() for _ in range(dice.randrange(2))]}
+        for date in [*dates, "02/30/2026 00:00:00", "TBD", None]
+    ]
     return {"leagueSchedule": {"gameDates": listed}}
 
 
@@ -212,7 +232,11 @@ def _matchups(dice: Dice) -> list[dict]:
         return dice.mostly({**names, "teamTricode": dice.choice(["ALA", "", None])}, None, {})
 
     rows = [
-        {"game_id": game, "raw_content": dice.download({"game": {"homeTeam": team(), "awayTeam": team()}}), "ingested_at": at}
+        {
+            "game_id": game,
+            "raw_content": dice.download({"game": {"homeTeam": team(), "awayTeam": team()}}),
+            "ingested_at": at,
+        }
         for game in GAMES[1:]
         for at in dice.instants(2, "2026-03-01T00:00", 50)
     ]
@@ -223,8 +247,10 @@ def live_messages(dice: Dice, count: int = 900) -> list[dict]:
     """Messages in order of arrival, with gaps that fall exactly on the jobs' time limits."""
     rows, at = [], utc("2026-03-08T03:00")
     for index in range(count):
-        at += dt.timedelta(seconds=dice.mostly(dice.choice([0, 0, 1, 5]), 30, 60, 600, 600.000001, 9000, odds=0.93))
-        own_id = dice.mostly({}, {"gameId": GAMES[0]}, {"gameId": "", "game_id": GAMES[-1]}, {"gameId": None})
+        gap = dice.mostly(dice.choice([0, 0, 1, 5]), 30, 60, 600, 600.000001, 9000, odds=0.93)
+        at += dt.timedelta(seconds=gap)
+        own_ids = [{"gameId": GAMES[0]}, {"gameId": "", "game_id": GAMES[-1]}, {"gameId": None}]
+        own_id = dice.mostly({}, *own_ids)
         action = {**_raw_action(dice), **own_id}
         row = {
             "seq": 3 * index,
@@ -256,10 +282,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "game_actions": _flat_actions(dice),
         "game_documents": _game_documents(dice),
-        "schedule_documents": _league_documents(dice, lambda: _schedule(dice), "2026-03-08T00:00", 90),
-        "game_log_documents": _league_documents(dice, lambda: _game_log(dice)),
-        "player_documents": _league_documents(dice, lambda: _players(dice)),
-        "team_documents": _league_documents(dice, lambda: _teams(dice)),
+        "schedule_documents": _league_documents(dice, _schedule, "2026-03-08", hours=90),
+        "game_log_documents": _league_documents(dice, _game_log),
+        "player_documents": _league_documents(dice, _players),
+        "team_documents": _league_documents(dice, _teams),
         "matchup_documents": _matchups(dice),
         "live_messages": dice.sample(messages, len(messages)),
         "narrations": _narrations(dice),

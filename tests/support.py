@@ -59,7 +59,8 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of all rows as tuples, in a fixed order."""
-    return sorted((tuple(row.values()) for row in records(rows.select(*columns or "*"))), key=_order)
+    found = records(rows.select(*columns) if columns else rows)
+    return sorted((tuple(row.values()) for row in found), key=_order)
 
 
 def duck(data_dir: str, sql: str) -> list[dict]:
@@ -78,8 +79,9 @@ def _plain(value):
     return tuple(map(_plain, value)) if isinstance(value, list) else value
 
 
-def _order(row: tuple) -> list:
-    return [(value is None, _order(value) if isinstance(value, (tuple, list)) else value) for value in row]
+def _order(value) -> tuple:
+    """A sort key under which null, at any depth, comes last."""
+    return value is None, list(map(_order, value)) if isinstance(value, (tuple, list)) else value
 
 
 def _close(left, right) -> bool:

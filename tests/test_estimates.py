@@ -32,7 +32,10 @@ def test_active_players_are_within_a_few_percent(spark, either_dir):
 
 def test_active_players_stay_accurate_in_the_hundreds_of_thousands(spark):
     actions = spark.range(1, 300_001).selectExpr(
-        "id AS personid", "string(id div 3) AS game_id", "'s' AS season", "string(id % 2) AS actiontype"
+        "id AS personid",
+        "string(id div 3) AS game_id",
+        "'2025-26' AS season",
+        "string(id % 2) AS actiontype",
     )
     total = active_players(actions).where("level = 0").first()
     assert abs(total.players / 300_000 - 1) < 0.03 and abs(total.games / 100_000 - 1) < 0.03
@@ -42,7 +45,8 @@ def test_shot_distance_quantiles_have_the_right_rank(spark, either_dir):
     exact = duck(
         either_dir,
         """SELECT season, teamid, list(shotdistance ORDER BY shotdistance) AS distances
-        FROM {{plays}} WHERE actiontype ILIKE '%pt%' AND shotdistance BETWEEN 0 AND 94 GROUP BY ALL""",
+        FROM {{plays}} WHERE actiontype ILIKE '%pt%' AND shotdistance BETWEEN 0 AND 94
+        GROUP BY ALL""",
     )
     distances = {(row["season"], row["teamid"]): row["distances"] for row in exact}
     for row in records(analytics.approx_shot_distance_quantiles(spark, either_dir)):

@@ -24,7 +24,8 @@ from tests.support import assert_same_rows, frame, game_document, land, records,
 def play(number: int, minute: str, kind: str, player: int, team: str | None = None, **more) -> dict:
     when = f"2024-01-02T{minute}:00.0Z"
     who = {"personId": player, "playerName": f"Player {player}", "teamTricode": team}
-    return {"actionNumber": number, "period": 1, "timeActual": when, "actionType": kind} | who | more
+    what = {"actionNumber": number, "period": 1, "timeActual": when, "actionType": kind}
+    return what | who | more
 
 
 # The game passes midnight in New York before its last play.
@@ -203,8 +204,8 @@ def test_landed_files_are_read_whole_and_broken_ones_stop_nothing(spark, tmp_pat
         (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "landed" / name).write_bytes(content)
     found = document_inventory(scan_game_documents(worklist, str(tmp_path / "landed")))
-    day = dt.date(2026, 3, 9)
-    assert values(found, "game_id", "ingested_date", "actions") == [("001", day, 2), ("002", day, 0)]
+    assert values(found, "game_id", "actions") == [("001", 2), ("002", 0)]
+    assert set(values(found, "ingested_date")) == {(dt.date(2026, 3, 9),)}
 
 
 def test_the_leaderboard_narrows_by_day_game_and_name(spark):

@@ -107,16 +107,16 @@ def test_playmaker_rank_is_page_rank(spark, either_dir):
 def test_playmaker_rank_with_a_hub_a_long_chain_and_a_closed_loop(spark):
     links = [(player, 1) for player in range(100, 400)]
     links += [(player, player + 1) for player in range(1, 25)] + [(50, 51), (51, 50), (100, 50)]
-    rows = [
-        {"game_id": "1", "actionnumber": n, "shotresult": "Made", "personid": a, "assistpersonid": b}
-        for n, (a, b) in enumerate(links)
-    ]
-    found = values(networks.playmaker_rank(frame(spark, FLAT_ACTIONS, rows)), "player_id", "score")
+    assists = spark.createDataFrame(links, ["personid", "assistpersonid"]).selectExpr(
+        "*", "string(personid) AS game_id", "assistpersonid AS actionnumber", "'Made' AS shotresult"
+    )
+    found = values(networks.playmaker_rank(assists), "player_id", "score")
     assert dict(found) == pytest.approx(exact_page_rank(links), rel=5e-4)
 
 
-def test_an_unknown_without_links_keeps_its_base(spark):
-    unknowns = spark.createDataFrame([("a", 2.0, 1e-9), ("b", 1.0, 1e-9)], ["id", "base", "tolerance"])
+def test_an_unknown_without_links_keeps_its_base(spark, as_if_huge):
+    equations = [("a", 2.0, 1e-9), ("b", 1.0, 1e-9)]
+    unknowns = spark.createDataFrame(equations, ["id", "base", "tolerance"])
     links = spark.createDataFrame([("b", "b", 0.5)], ["source", "target", "weight"])
     assert dict(values(solve_fixed_point(unknowns, links))) == pytest.approx({"a": 2.0, "b": 2.0})
 
@@ -312,7 +312,8 @@ def test_models_score_every_row_with_nothing_to_learn_from(spark):
     actions = frame(spark, FLAT_ACTIONS, simulated_games({"new": 2026}, games=3))
     shots = predictions.shot_make_chances(actions, ["old"], "new")
     assert values(shots, "p_made") == [(0.5,)] * 240
-    assert set(values(predictions.win_probabilities(actions, ["old"], "new"), "p_a_wins")) == {(0.5,)}
+    scores = predictions.win_probabilities(actions, ["old"], "new")
+    assert set(values(scores, "p_a_wins")) == {(0.5,)}
 
 
 @pytest.mark.parametrize("games_before", [0, 2, 3])
@@ -322,7 +323,8 @@ def test_forecast_copes_with_few_and_constant_examples(spark, games_before):
         {"player_id": 1, "game_id": str(day), "game_date": dt.date(2025, 1, day), "pts": 7}
         for day in range(1, 6)
     ]
-    found = predictions.points_forecast(frame(spark, schema, games), dt.date(2025, 1, 1 + games_before))
+    cutoff = dt.date(2025, 1, 1 + games_before)
+    found = predictions.points_forecast(frame(spark, schema, games), cutoff)
     assert np.array(values(found, "predicted_pts")) == pytest.approx(7)
 
 

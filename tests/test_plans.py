@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from hardwood.operators.key_set import KeySet
 from hardwood.operators.serving import filter_box_scores
 from hardwood.queries import analytics, lake, live
 from hardwood.schemas import BOX_SCORES
@@ -58,6 +59,13 @@ def test_season_and_run_date_reach_the_scan_of_downloads(spark, data_dir, plan):
     assert re.search(r"PushedFilters:.*EqualTo\(season.*LessThan\(ingested_at", plan(documents))
 
 
+def test_a_few_keys_reach_the_scan_and_many_are_joined(spark, data_dir, plan):
+    documents = Landing(spark, data_dir).read("game_documents")
+    few, many = (spark.range(size).selectExpr("string(id) AS game_id") for size in (20, 5000))
+    assert re.search(r"PushedFilters:.*In\(game_id", plan(KeySet(few).select(documents)))
+    assert "LeftSemi" in plan(KeySet(many).select(documents))
+
+
 def test_serving_skips_other_seasons_and_days(spark, tmp_path, plan):
     gold = Lake(spark, str(tmp_path)).box_scores
     gold.replace(frame(spark, BOX_SCORES, [{"season": "2025-26", "game_date": DAY}]))

@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and resumed between batches, against results over the whole topic."""
 
+import dataclasses
 import hashlib
 import itertools
 import json
@@ -18,7 +19,16 @@ from hardwood.streaming import arrivals, broadcast, enrichment, game_views, ledg
 from hardwood.streaming.lake_refresh import apply_documents, keep_lake_current
 from hardwood.streaming.plays import only_plays, parse_messages
 from hardwood.streaming.runs import StreamRun, wait_for
-from tests.support import assert_same_rows, duck, frame, game_document, records, utc, values, write_rows
+from tests.support import (
+    assert_same_rows,
+    duck,
+    frame,
+    game_document,
+    records,
+    utc,
+    values,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -30,7 +40,7 @@ def run(spark, tmp_path) -> StreamRun:
 def waves(spark, awkward_dir) -> list[list[dict]]:
     """The topic in three parts, each cut between two messages of one game and one instant."""
     messages = records(Landing(spark, awkward_dir).read("live_messages").orderBy("seq"))
-    windows = duck(awkward_dir, "SELECT last_seq FROM {{live_game_digests}} WHERE events > 1 ORDER BY 1")
+    windows = duck(awkward_dir, "FROM {{live_game_digests}} WHERE events > 1 ORDER BY last_seq")
     cuts = [windows[len(windows) * third // 3]["last_seq"] for third in (1, 2)]
     parts = itertools.groupby(messages, lambda message: sum(message["seq"] >= cut for cut in cuts))
     return [list(part) for _, part in parts]
@@ -57,8 +67,10 @@ def expected_feed(data_dir: str) -> list[dict]:
     digests = duck(
         data_dir,
         """SELECT d.game_id, window_start, digest, score_display,
-            'Q' || coalesce(period::VARCHAR, 'None') || ' - ' || coalesce(clock, 'None') AS game_clock
-        FROM {{live_game_digests}} d JOIN {{enriched_events}} ON seq = last_seq ORDER BY window_start""",
+            'Q' || coalesce(period::VARCHAR, 'None') || ' - ' || coalesce(clock, 'None')
+                AS game_clock
+        FROM {{live_game_digests}} d JOIN {{enriched_events}} ON seq = last_seq
+        ORDER BY window_start""",
     )
     said = defaultdict(list)
     for entry in digests:
@@ -83,7 +95,7 @@ def test_live_job_and_broadcast_resume(spark, run, in_waves, team_names, awkward
     published = FolderTopic(f"{run.output}/events")
 
     def start(topic):
-        wait_for(*enrichment.start_live_job(run, topic, team_names, published))
+        enrichment.run_live_job(run, topic, lambda: team_names, published)
         events = enrichment.from_messages(published.read(spark))
         return [
             broadcast.keep_registry(run, events),
@@ -101,7 +113,7 @@ def test_live_job_and_broadcast_resume(spark, run, in_waves, team_names, awkward
     ]:
         assert_same_rows(found, duck(awkward_dir, statement(name)))
     assert_same_rows(narration.read_feed(run), expected_feed(awkward_dir))
-    assert max(len(history) for (history,) in values(run.read(narration.LAST_ENTRIES), "history")) == 6
+    assert run.read(narration.LAST_ENTRIES).selectExpr("max(size(history))").first()[0] == 6
     for message in records(published.stored(spark)):
         event = json.loads(message["payload"])
         assert list(event) == enrichment.EVENTS.names and event["game_id"] == message["message_key"]
@@ -160,6 +172,26 @@ def shots(spark, *deliveries: tuple[int, int, int]):
     return frame(spark, MESSAGES, rows)
 
 
+def test_a_running_job_learns_the_teams_of_new_games(spark, run, tmp_path):
+    source, published = FolderTopic(str(tmp_path / "topic")), FolderTopic(str(tmp_path / "events"))
+    shots(spark).write.parquet(source.path)
+    lookups = iter([(1, "another game"), (2, "001")])
+
+    def send_a_play_and_load_names():
+        seq, known_game = next(lookups)
+        shots(spark, (seq, seq, 7)).write.mode("append").parquet(source.path)
+        names = (f"'{known_game}' AS game_id", "'Ants' AS home_full", "'Bees' AS away_full")
+        return spark.range(1).selectExpr(*names)
+
+    endless = dataclasses.replace(run, interval="1 second")
+    with pytest.raises(StopIteration):
+        enrichment.run_live_job(endless, source, send_a_play_and_load_names, published, 0)
+    found = values(enrichment.from_messages(published.stored(spark)), "seq", "game_name")
+    assert found == [(1, "Equipo Local vs Equipo Visitante"), (2, "Ants vs Bees")]
+    assert values(enrichment.read_archive(run), "seq") == [(1,), (2,)]
+    assert not spark.streams.active
+
+
 def test_a_correction_empties_the_box_score_but_withdraws_no_alert(spark, run):
     views = [game_views.BOX_SCORES, game_views.HOT_HANDS]
     streak = parse_messages(shots(spark, (1, 1, 7), (2, 2, 7), (3, 3, 7)))
@@ -167,7 +199,8 @@ def test_a_correction_empties_the_box_score_but_withdraws_no_alert(spark, run):
         ledger.record_batch(run, streak, 0, views)
     assert values(run.read(game_views.BOX_SCORES.table), "player_id", "pts") == [(7, 6)]
 
-    ledger.record_batch(run, parse_messages(shots(spark, (4, 1, 0), (5, 2, 0), (6, 3, 0))), 1, views)
+    corrections = parse_messages(shots(spark, (4, 1, 0), (5, 2, 0), (6, 3, 0)))
+    ledger.record_batch(run, corrections, 1, views)
     assert values(run.read(game_views.BOX_SCORES.table)) == []
     assert values(run.read(game_views.HOT_HANDS.table), "seq", "personid", "streak") == [(3, 7, 3)]
 
@@ -179,7 +212,8 @@ def test_a_retried_batch_is_not_narrated_twice(spark, run, team_names):
     for batch_id, seq in [(0, 1), (0, 1), (1, 2), (1, 2)]:
         events = enrichment.enrich_live_events(shots(spark, (seq, seq, 7)), team_names)
         narration.narrate_batch(run, events, batch_id, count_history)
-    assert values(run.read(narration.FEED), "entry_no", "narration") == [(1, "after 0"), (2, "after 1")]
+    appended = values(run.read(narration.FEED), "entry_no", "narration")
+    assert appended == [(1, "after 0"), (2, "after 1")]
 
 
 def test_a_chat_model_gets_the_prompt_the_history_and_the_plays():
@@ -196,15 +230,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, run, team_names, awkwa
     messages = FolderTopic(Landing(spark, awkward_dir).path("live_messages")).read(spark)
     events = enrichment.enrich_live_events(messages, team_names, max_broadcast_bytes=0)
     wait_for(broadcast.keep_scoreboard(run, events))
-    assert_same_rows(run.read(broadcast.SCOREBOARD), duck(awkward_dir, statement("live_scoreboard")))
+    expected = duck(awkward_dir, statement("live_scoreboard"))
+    assert_same_rows(run.read(broadcast.SCOREBOARD), expected)
 
 
 def test_the_lake_follows_documents_in_any_order(spark, run, awkward_dir, tmp_path):
     documents = records(Landing(spark, awkward_dir).read("game_documents"))
+    inbox = tmp_path / "inbox"
     for number in range(3):
-        write_rows(tmp_path / "inbox" / f"{number}.parquet", GAME_DOCUMENTS, documents[number::3])
+        write_rows(inbox / f"{number}.parquet", GAME_DOCUMENTS, documents[number::3])
         if number:
-            landing = stream_parquet(spark, str(tmp_path / "inbox"), GAME_DOCUMENTS, files_per_batch=1)
+            landing = stream_parquet(spark, str(inbox), GAME_DOCUMENTS, files_per_batch=1)
             wait_for(keep_lake_current(run, landing))
     lake = Lake(spark, run.output)
     assert_same_rows(lake.box_scores.read(), duck(awkward_dir, statement("loaded_box_scores")))

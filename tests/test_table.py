@@ -46,10 +46,10 @@ def test_empty_input_changes_nothing(table, rows):
     assert files(table) == before
 
 
-def test_partition_values_come_back_exactly(table, rows):
-    days = [None, "", "007", "N/A", "a b ", "x=%2F:é"]
+def test_keys_and_partition_values_may_hold_any_text(table, rows):
+    days = [None, "", "007", "N/A", "a b ", "x=%2F:é", "it's\\\n"]
     for points in (1, 2):
-        expected = [(str(game), day, points) for game, day in enumerate(days)]
+        expected = [(f"{game}{day}", day, points) for game, day in enumerate(days)]
         table.replace(rows(*expected))
         assert values(table.read()) == expected
 
