@@ -4,6 +4,8 @@ No play is ever paired with all of a game's stints. Figures over a stint are dif
 running totals, and a play finds its lineup by an as-of lookup, so the work stays linear.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hardwood.operators.skew import lookup_join
 LINEUP_SIZE = 5
 
 _PLAYER = ["game_id", "teamid", "personid"]
+_PLACE = ["ordernumber", "actionnumber"]
 
 # The phases of a moment, in order: actions without an order number come after all others.
 _GAME_START, _ORDERED, _UNORDERED, _GAME_END = range(4)
@@ -29,36 +32,49 @@ def moment(order: str = "ordernumber", action: str = "actionnumber") -> Column:
     return F.expr(_moment_sql(f"if({order} IS NULL, {_UNORDERED}, {_ORDERED})", order, action))
 
 
-def _court_plays(games: Sequences, actions: DataFrame, *columns: Column) -> DataFrame:
-    """Each play once. ``enters`` is true or false for a substitution, and otherwise null."""
+def _court_plays(games: Sequences, actions: DataFrame, counted: str, *columns: str) -> DataFrame:
+    """The substitutions, with ``enters`` true or false, and the plays that meet SQL ``counted``.
+
+    All other plays only show who took part, so they collapse to one row per player.
+    """
     direction = F.expr("CASE lower(subtype) WHEN 'in' THEN true WHEN 'out' THEN false END")
-    enters = F.when(says("actiontype", "substitution"), direction).alias("enters")
-    return each_play(games, actions, "teamid", "personid", enters, *columns)
+    plays = actions.withColumn("enters", F.when(says("actiontype", "substitution"), direction))
+    plays = _blank_unless(plays, f"enters IS NOT NULL OR {counted}", *_PLACE)
+    return each_play(games, plays, "teamid", "personid", "enters", *columns)
 
 
-def _stints(games: Sequences, plays: DataFrame, *readings: str) -> DataFrame:
+def _blank_unless(plays: DataFrame, condition: str, *columns: str) -> DataFrame:
+    return plays.withColumns({name: F.expr(f"if({condition}, {name}, NULL)") for name in columns})
+
+
+def _stints(
+    games: Sequences, plays: DataFrame, readings: list[str], totals: Sequence[str] = ()
+) -> DataFrame:
     """One row per stint, with each of ``readings`` as ``<name>_in`` and ``<name>_out``.
 
     These are its values at the substitutions that open and close the stint, and null where the
-    stint runs from the start of the game or to its end.
+    stint runs from the start of the game or to its end. ``totals`` are kept as they are.
     """
-    # Substitutions come first. A player's other plays then join the last stint, or make up the
-    # only one, from start to end, if there were no substitutions.
+    own = plays.where(F.isnotnull("teamid") & is_player("personid"))
+    details = list(dict.fromkeys([*_PLACE, *readings]))
+    own = _blank_unless(own, "enters IS NOT NULL", *details)
+    own = own.select(*_PLAYER, "enters", *details, *totals).distinct()
+
+    # Substitutions come first. The row for a player's other plays then joins the last stint, or
+    # makes up the only one, from start to end, if there were no substitutions.
     players = games.within("teamid", "personid").ordered_by(F.isnull("enters"), *games.order)
-    plays = plays.where(F.isnotnull("teamid") & is_player("personid"))
-    plays = players.scan(plays, was_on=previous(F.col("enters"))).selectExpr(
+    own = players.scan(own, was_on=previous(F.col("enters"))).selectExpr(
         "*",
         "enters AND NOT was_on <=> true AS opens",
         "NOT enters AND NOT was_on <=> false AS closes",
     )
     reveals_stint = F.expr("opens OR (closes AND was_on IS NULL)")
     return (
-        players.scan(plays, stint_no=running_count(reveals_stint))
-        .groupBy(*_PLAYER, F.expr("greatest(stint_no, 1) AS stint_no"))
+        players.scan(own, stint_no=running_count(reveals_stint))
+        .groupBy(*_PLAYER, *totals, F.expr("greatest(stint_no, 1) AS stint_no"))
         .agg(
             *(F.expr(f"max({name}) FILTER (WHERE opens) AS {name}_in") for name in readings),
             *(F.expr(f"max({name}) FILTER (WHERE closes) AS {name}_out") for name in readings),
-            *(F.max(name).alias(name) for name in plays.columns if name.endswith("_at_end")),
         )
     )
 
@@ -76,10 +92,10 @@ def player_stints(actions: DataFrame) -> DataFrame:
     but not including, the one that closes it.
     """
     games = in_play_order(actions)
-    plays = games.scan(_court_plays(games, actions), play_no=running_count())
+    plays = games.scan(_court_plays(games, actions, counted="true"), play_no=running_count())
     plays = games.totals(plays, played_at_end=F.count("*"))
     plays = plays.withColumn("played", F.expr("play_no - 1"))
-    return _stints(games, plays, "actionnumber", "played").selectExpr(
+    return _stints(games, plays, ["actionnumber", "played"], ["played_at_end"]).selectExpr(
         *_PLAYER,
         "stint_no",
         "actionnumber_in AS start_action",
@@ -93,11 +109,12 @@ def player_plus_minus(actions: DataFrame) -> DataFrame:
     games = in_play_order(actions)
     teams = games.within("teamid")
     scored = F.col("points")
-    plays = _court_plays(games, actions.where("teamid IS NOT NULL"), points().alias("points"))
+    by_teams = actions.where("teamid IS NOT NULL").withColumn("points", points())
+    plays = _court_plays(games, by_teams, "points > 0", "points")
     plays = games.totals(games.scan(plays, game=running_sum(scored)), game_at_end=F.sum(scored))
     plays = teams.totals(teams.scan(plays, own=running_sum(scored)), own_at_end=F.sum(scored))
     return (
-        _stints(games, plays, "game", "own")
+        _stints(games, plays, ["game", "own"], ["game_at_end", "own_at_end"])
         .groupBy(_PLAYER)
         .agg(
             F.expr(f"sum({_gained('own')}) AS points_for"),
@@ -113,8 +130,8 @@ def lineup_spells(games: Sequences, actions: DataFrame) -> DataFrame:
     ``lineup`` lists the five in ascending order. Spells are numbered along each team's game, so
     a stint spans a range of numbers and is repeated only for the spells that it takes part in.
     """
-    plays = _court_plays(games, actions).withColumn("moment", moment())
-    stints = _stints(games, plays, "moment").selectExpr(
+    plays = _court_plays(games, actions, counted="false").withColumn("moment", moment())
+    stints = _stints(games, plays, ["moment"]).selectExpr(
         *_PLAYER,
         f"coalesce(moment_in, {_moment_sql(_GAME_START)}) AS since",
         f"coalesce(moment_out, {_moment_sql(_GAME_END)}) AS until",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.functions.dates import LEAGUE_ZONE, date_parts, local_date, parse_instant
+from hardwood.operators.documents import PLAY_BY_PLAY, newest_usable
 from hardwood.operators.reshape import conform_schema
 from hardwood.schemas import ACTIONS, FLAT_ACTIONS, STORED_ACTIONS
 
@@ -43,10 +44,10 @@ def extract_fields(rows: DataFrame, source: str, names: Sequence[str]) -> DataFr
 
 def localize_event_time(actions: DataFrame, zone: str = LEAGUE_ZONE) -> DataFrame:
     """Add ``action_timestamp`` from ``timeactual``, and its year, month and day in ``zone``."""
-    parts = date_parts(local_date("action_timestamp", zone))
-    return actions.withColumn("action_timestamp", parse_instant("timeactual")).withColumns(
-        {name: part.cast(ACTIONS.types[name]) for name, part in parts.items()}
-    )
+    instant = parse_instant("timeactual")
+    parts = date_parts(local_date(instant, zone))
+    typed_parts = {name: part.cast(ACTIONS.types[name]) for name, part in parts.items()}
+    return actions.withColumns({"action_timestamp": instant, **typed_parts})
 
 
 def silver_actions(documents: DataFrame, zone: str = LEAGUE_ZONE) -> DataFrame:
@@ -65,6 +66,11 @@ def silver_actions(documents: DataFrame, zone: str = LEAGUE_ZONE) -> DataFrame:
     return conform_schema(localize_event_time(texts.withColumns(derived), zone), STORED_ACTIONS)
 
 
+def newest_actions(downloads: DataFrame) -> DataFrame:
+    """The typed actions of each game's newest usable download, not yet validated."""
+    return silver_actions(newest_usable(downloads, PLAY_BY_PLAY))
+
+
 def distinct_actions(actions: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each action, once. Rows with the same game and action number are copies."""
     return actions.select("game_id", "actionnumber", *columns).distinct()

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hardwood.functions.numbers import double_sql, integer_sql
 from hardwood.schemas import Schema
@@ -48,6 +48,11 @@ def conform_schema(rows: DataFrame, schema: Schema, keep_extra: bool = False) ->
     return rows.selectExpr(*declared, *extra)
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty frame with the schema's columns, which the optimizer knows to be empty."""
+    return conform_schema(spark.range(0).limit(0), schema)
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Lower-case the column names, and type all-null columns as text so they can be stored."""
     types = {name.lower(): "string" if kind == "void" else kind for name, kind in rows.dtypes}

@@ -38,30 +38,36 @@ def display_ids(gold: DataFrame) -> DataFrame:
     )
 
 
-def filter_box_scores(
-    gold: DataFrame, season: str, day: dt.date | None = None, game_id: str | None = None
-) -> DataFrame:
-    """A season's rows, optionally of one day and of one game as the dashboard shows its id."""
-    rows = gold.where(F.col("season") == season)
+def _name_matches(term: str) -> Column:
+    # Java's "$" would also match before a line break at the end of a name.
+    escape_class_or_end = r"\\.|\[(?:\\.|[^\]\\])*\]|(\$)"
+    pattern = re.sub(escape_class_or_end, lambda found: r"\z" if found[1] else found[0], term)
+    return F.lower("player_name").rlike(pattern)
+
+
+def _is_selected(day: dt.date | None, game_id: str | None, search: str | None) -> Column:
+    selected = F.lit(True)
     if day is not None:
-        rows = rows.where(F.col("game_date") == day)
+        selected &= F.col("game_date") == day
     if game_id not in (None, ALL_GAMES):
-        rows = rows.where(strip("game_id") == game_id)
-    return rows
+        selected &= strip("game_id") == game_id
+    if term := (search or "").strip().lower():
+        selected &= _name_matches(term)
+    return selected
 
 
-def search_players(gold: DataFrame, term: str | None) -> DataFrame:
-    """The rows whose player name matches a regular expression, case ignored.
+def filter_box_scores(
+    gold: DataFrame,
+    season: str,
+    day: dt.date | None = None,
+    game_id: str | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """A season's rows, optionally of one day and of one game as the dashboard shows its id.
 
-    A blank term keeps every row.
+    ``search`` is a regular expression on the player's name, case ignored. A blank one keeps all.
     """
-    pattern = (term or "").strip().lower()
-    if not pattern:
-        return gold
-    # Java's "$" would also match before a line break at the end of a name.
-    escape_class_or_end = r"\\.|\[(?:\\.|[^\]\\])*\]|(\$)"
-    pattern = re.sub(escape_class_or_end, lambda found: r"\z" if found[1] else found[0], pattern)
-    return gold.where(F.lower("player_name").rlike(pattern))
+    return gold.where((F.col("season") == season) & _is_selected(day, game_id, search))
 
 
 def leaderboard(
@@ -71,16 +77,30 @@ def leaderboard(
     game_id: str | None = None,
     search: str | None = None,
 ) -> DataFrame:
-    """The main view: every selected player game, ranked by points.
+    """The main view: every player game of :func:`filter_box_scores`, ranked by points.
 
     The opponent is shown unless a single game is selected.
     """
-    selected = search_players(filter_box_scores(gold, season, day, game_id), search)
+    selected = filter_box_scores(gold, season, day, game_id, search)
     opponent = ["opponent"] if game_id in (None, ALL_GAMES) else []
     shown = ["game_id", "player_id", "player_name", "team", *opponent, *_SHOWN_FIGURES]
     return display_ids(number_rows(selected.select(shown), _best_first()))
 
 
+def selection_summary(
+    gold: DataFrame,
+    season: str,
+    day: dt.date | None = None,
+    game_id: str | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """The line above the leaderboard: the season's latest game day, and the rows selected."""
+    return filter_box_scores(gold, season).agg(
+        F.max("game_date").alias("latest_date"),
+        F.count_if(_is_selected(day, game_id, search)).alias("records"),
+    )
+
+
 def season_overview(gold: DataFrame) -> DataFrame:
     """The season picker: each season, newest first, with its counts and latest game day."""
     by_game_and_by_day = [["season", "game_id"], ["season", "game_date"]]

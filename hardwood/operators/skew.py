@@ -14,7 +14,7 @@ MAX_GROUP_ROWS = "spark.hardwood.maxGroupRows"
 _ALWAYS_SMALL_ROWS = 100_000
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+SALTS = 16
 
 
 class GroupSizes(NamedTuple):

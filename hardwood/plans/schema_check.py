@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hardwood import schemas
-from hardwood.operators.actions import silver_actions
+from hardwood.operators.actions import newest_actions
 from hardwood.operators.box_scores import gold_box_scores
 from hardwood.operators.dimensions import players_silver, teams_silver
-from hardwood.operators.documents import PLAY_BY_PLAY, newest_usable
 from hardwood.operators.reshape import union_batches
 from hardwood.operators.validation import fail_on_violations, find_violations
 from hardwood.sources.landing import Landing
@@ -23,7 +22,7 @@ def check_layers(
     ``seasons`` selects the player and team snapshots. With ``strict``, any violation raises one
     error that names them all.
     """
-    actions = silver_actions(newest_usable(landing.documents("game_documents"), PLAY_BY_PLAY))
+    actions = newest_actions(landing.documents("game_documents"))
     players = players_silver(landing.documents("player_documents", seasons), run_date)
     teams = teams_silver(landing.documents("team_documents", seasons))
     report = union_batches(

@@ -105,7 +105,7 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's win-loss records of the past seasons as numbers, per team and split."""
     rows = teams_silver(Landing(spark, data_dir).documents("team_documents", PAST_SEASONS))
-    return teams.standings_splits(split_valid(rows, TEAMS)[0])
+    return teams.standings_splits(split_valid(rows, TEAMS).valid)
 
 
 def scoring_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hardwood.operators import audits
+from hardwood.operators.actions import newest_actions
+from hardwood.operators.validation import split_valid
 from hardwood.plans import bronze
 from hardwood.plans.schema_check import check_layers
 from hardwood.queries import PAST_SEASONS, TODAY
 from hardwood.queries.lake import game_catalog, game_results
+from hardwood.schemas import STORED_ACTIONS
 from hardwood.sources.lake import scratch_lake
 from hardwood.sources.landing import Landing
 
@@ -23,6 +26,13 @@ def failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.failed_downloads.read().drop("raw_content")
 
 
+def rejected_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions that a load would set aside: where each is in its document, and what it lacks."""
+    actions = newest_actions(Landing(spark, data_dir).documents("game_documents"))
+    rejected = split_valid(actions, STORED_ACTIONS).rejected
+    return rejected.select("game_id", "loaded_at", "action_pos", "reason")
+
+
 def action_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the keys of the raw actions per season, and whether silver declares them."""
     return audits.action_field_census(Landing(spark, data_dir).documents("game_documents"))

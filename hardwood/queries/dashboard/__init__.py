@@ -41,6 +41,12 @@ def player_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.leaderboard(gold, CURRENT_SEASON, search=SEARCH_TERM)
 
 
+def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This season's latest game day, and the number of rows that the player search finds."""
+    gold = player_box_scores(spark, data_dir)
+    return serving.selection_summary(gold, CURRENT_SEASON, search=SEARCH_TERM)
+
+
 def game_day_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-game view of every game on each season's latest day."""
     return serving.latest_day_leaderboards(player_box_scores(spark, data_dir))

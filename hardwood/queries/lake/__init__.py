@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from hardwood.functions.plays import is_made
 from hardwood.operators import games, timeline
-from hardwood.operators.actions import silver_actions
+from hardwood.operators.actions import newest_actions
 from hardwood.operators.box_scores import gold_box_scores, loaded_box_scores
-from hardwood.operators.documents import PLAY_BY_PLAY, newest_usable
 from hardwood.operators.reshape import conform_schema
 from hardwood.operators.validation import split_valid
 from hardwood.plans import bronze, dimension_loads, game_loads
@@ -29,8 +28,7 @@ _CONTENT_DIGEST = (
 
 
 def _valid_actions(landing: Landing) -> DataFrame:
-    newest = newest_usable(landing.documents("game_documents"), PLAY_BY_PLAY)
-    return split_valid(silver_actions(newest), STORED_ACTIONS)[0]
+    return split_valid(newest_actions(landing.documents("game_documents")), STORED_ACTIONS).valid
 
 
 def pbp_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +41,11 @@ def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_box_scores(Landing(spark, data_dir).actions())
 
 
+def daily_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that today's daily load takes, and so the ones to download before it runs."""
+    return game_loads.daily_worklist(Landing(spark, data_dir), TODAY)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after yesterday's and today's daily loads into an empty lake."""
     lake = scratch_lake(spark)

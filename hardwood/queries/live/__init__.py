@@ -126,6 +126,13 @@ def live_current_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.current_actions(run.read(ledger.LEDGER))
 
 
+def live_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live messages that were set aside because they are not plays, each with the reason."""
+    run = scratch_run(spark)
+    wait_for(ledger.keep_ledger(run, _message_stream(spark, data_dir)))
+    return run.read(ledger.SET_ASIDE).drop("batch_id")
+
+
 def live_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running player box scores, from which corrections are taken back."""
     return _game_view(spark, data_dir, game_views.BOX_SCORES)

@@ -116,7 +116,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
 
     Waits for all of them, then raises the first failure.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()

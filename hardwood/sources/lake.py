@@ -53,7 +53,7 @@ class Lake:
 
     @property
     def applied_documents(self) -> Table:
-        """The download that each game was last refreshed from by the streaming load."""
+        """The log of the downloads that the streaming load has applied."""
         return self._table(
             "silver/applied_documents",
             Schema.of("game_id string, loaded_at timestamp, season string"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from hardwood import schemas
 from hardwood.functions.dates import end_of_day
 from hardwood.operators.skew import spread
+from hardwood.sources.document_files import read_game_files, read_snapshot_files
+from hardwood.sources.storage import Folder
 
 TABLES = {
     "game_actions": schemas.FLAT_ACTIONS,
@@ -23,10 +25,22 @@ TABLES = {
     "narrations": schemas.NARRATIONS,
 }
 
+# The downloads that may land as single JSON files instead: their subfolder, and its reader.
+_FILE_LAYOUTS = {
+    "game_documents": ("pbp", read_game_files),
+    "schedule_documents": ("schedules", read_snapshot_files),
+    "game_log_documents": ("game_logs", read_snapshot_files),
+    "player_documents": ("players", read_snapshot_files),
+    "team_documents": ("teams", read_snapshot_files),
+}
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder that holds each of :data:`TABLES` as ``<name>.parquet``, a file or a folder."""
+    """A folder that holds each of :data:`TABLES` as ``<name>.parquet``, a file or a folder.
+
+    Where a table of downloads is absent, a subfolder of single JSON files can stand in for it.
+    """
 
     spark: SparkSession
     root: str
@@ -35,6 +49,10 @@ class Landing:
         return f"{self.root.rstrip('/')}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if table in _FILE_LAYOUTS:
+            root, (subfolder, read_files) = Folder(self.spark, self.root), _FILE_LAYOUTS[table]
+            if root.has(subfolder) and not root.has(f"{table}.parquet"):
+                return read_files(self.spark, f"{root.path}/{subfolder}")
         return self.spark.read.schema(TABLES[table].ddl).parquet(self.path(table))
 
     def actions(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """A partitioned Parquet table whose rows can be replaced by key."""
 
+import datetime as dt
 import json
 from collections.abc import Sequence
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood.operators.key_set import KeySet
-from hardwood.operators.reshape import conform_schema, union_batches
+from hardwood.operators.reshape import conform_schema, no_rows, union_batches
 from hardwood.schemas import Schema
 from hardwood.session import JOB_SETTINGS, default_settings, materialize_as_table
 from hardwood.sources.storage import Folder, ScratchFolder
@@ -58,16 +59,23 @@ class Table:
             return self._declared
         return Schema(json.loads(self._folder.read_text(versions[-1])), self._declared.required)
 
-    def read(self) -> DataFrame:
-        """All rows. Filters on the partition columns skip whole folders."""
-        schema = self.schema()
-        if not self.exists():
-            return conform_schema(self.spark.range(0).limit(0), schema)
+    def read(self, since: dt.date | None = None) -> DataFrame:
+        """All rows. Filters on the partition columns skip whole folders.
+
+        If the first partition column is a date, folders before ``since`` are not even listed.
+        """
+        schema, roots = self.schema(), [self.path] if self.exists() else []
+        if since is not None:
+            days = self._folder.names(f"{self.partition_by[0]}=*")
+            roots = [f"{self.path}/{day}" for day in days if day.partition("=")[2] >= str(since)]
+        if not roots:
+            return no_rows(self.spark, schema)
         cores = self.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, listing):
             reader = self.spark.read.schema(schema.plus(f"{_PLACEHOLDER} boolean").ddl)
-            rows = reader.parquet(self.path).where(f"{_PLACEHOLDER} IS NULL")
+            rows = reader.option("basePath", self.path).parquet(*roots)
+        rows = rows.where(f"{_PLACEHOLDER} IS NULL")
         return conform_schema(self._rename_folders(rows, _EMPTY_TEXT_FOLDER, ""), schema)
 
     def matching(self, keys: DataFrame) -> DataFrame:

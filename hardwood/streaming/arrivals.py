@@ -5,6 +5,7 @@ a result back until a later message closes it, and the newest results are the on
 live. So deliveries go to a log, and each batch derives again the stretch of time that it touched.
 """
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -148,9 +149,9 @@ def shot_rebounds(plays: DataFrame) -> DataFrame:
 
 
 def _logged_since(run: StreamRun, micros: int) -> DataFrame:
-    since = F.timestamp_micros(F.lit(micros))
-    recent = (F.col("day") >= utc_date(since)) & (F.col("arrived_at") >= since)
-    return run.table(DELIVERIES).read().where(recent)
+    first_day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
+    recent = run.table(DELIVERIES).read(since=first_day)
+    return recent.where(f"arrived_at >= timestamp_micros({micros})")
 
 
 def refresh_sessions(run: StreamRun, new_plays: DataFrame) -> None:
@@ -186,11 +187,10 @@ def log_batch(
     run: StreamRun, plays: DataFrame, batch_id: int, refreshes: Sequence[Refresh]
 ) -> None:
     """Add a batch of plays to the log and refresh what depends on it. Safe to retry."""
-    log = run.table(DELIVERIES)
     stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "day": utc_date("arrived_at")}
-    log.replace(plays.withColumns(stamps))
-    logged = log.read().where(F.col("batch_id") == batch_id)
-    run_together(run.spark, *(partial(refresh, run, logged) for refresh in refreshes))
+    plays = materialize(plays.withColumns(stamps))
+    run.table(DELIVERIES).replace(plays)
+    run_together(run.spark, *(partial(refresh, run, plays) for refresh in refreshes))
 
 
 def keep_delivery_log(

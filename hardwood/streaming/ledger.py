@@ -128,6 +128,6 @@ def _refresh(run: StreamRun, view: GameView, actions: DataFrame) -> None:
     rows = lookup_join(view.derive(actions), games, ["game_id"])
     table = run.table(view.table)
     if view.append_only:
-        table.append(rows.join(table.read(), table.key, "left_anti"))
+        table.append(rows.join(table.matching(games.select("game_id")), table.key, "left_anti"))
     else:
         table.replace(rows, also_delete=games)

@@ -12,6 +12,17 @@ from hardwood.schemas import Schema
 from hardwood.session import JOB_SETTINGS, default_settings, new_workspace
 from hardwood.sources.table import Table
 
+_STREAM_SETTINGS = {
+    **JOB_SETTINGS,
+    # State has a row for every game ever seen, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark; expired state can go with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -51,13 +62,9 @@ class StreamRun:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a sink under its own checkpoint."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {
-            **JOB_SETTINGS,
-            # State is not coalesced at run time, so it is sized to the cluster at the start.
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
-            # No output waits for a watermark; expired state can go with the next real batch.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
+        # State is not coalesced at run time, so it is sized to the cluster at the start.
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": cores}
         with default_settings(self.spark, settings):
             return writer.trigger(**pace).start(checkpointLocation=f"{self.checkpoints}/{name}")
 

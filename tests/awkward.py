@@ -88,6 +88,8 @@ def _flat_actions(dice: Dice) -> list[dict]:
                 "shotdistance": dice.mostly(dice.uniform(0, 30), 94.0, 94.5, -1.0, None),
             }
             rows.append(row)
+    # A game of which nothing is known but what may never be null.
+    rows += [{"game_id": "", "actionnumber": number, "period": 1} for number in range(-5, 5)]
     return dice.with_repeats(rows)
 
 

@@ -3,11 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from hardwood.operators.key_set import MAX_LISTED_KEYS
-from hardwood.operators.skew import MAX_GROUP_ROWS
 from hardwood.session import build_session, default_settings
 from tests.awkward import awkward_tables
-from tests.support import land
+from tests.support import AS_IF_HUGE, land
 
 
 def pytest_addoption(parser):
@@ -23,8 +21,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            # The tests are many tiny jobs, so a quick start counts for more than peak speed.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, far from UTC: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -52,12 +48,5 @@ def either_dir(request) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Plan small inputs like huge ones: split every group, broadcast nothing, merge no tasks."""
-    settings = {
-        MAX_GROUP_ROWS: 1,
-        MAX_LISTED_KEYS: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with default_settings(spark, settings):
+    with default_settings(spark, AS_IF_HUGE):
         yield

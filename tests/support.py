@@ -13,10 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hardwood.operators.key_set import MAX_LISTED_KEYS
+from hardwood.operators.skew import MAX_GROUP_ROWS
 from hardwood.queries.statements import expand
 from hardwood.schemas import Schema
 from hardwood.sources.landing import TABLES
 
+# Plans small inputs like huge ones: every group is split, and nothing is broadcast or merged.
+AS_IF_HUGE = {
+    MAX_GROUP_ROWS: 1,
+    MAX_LISTED_KEYS: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def utc(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)

@@ -1,20 +1,20 @@
 """The layers and their loads, on hand-worked games. All names and plays are made up."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from hardwood.operators import serving, validation
-from hardwood.operators.actions import silver_actions
+from hardwood.operators.actions import newest_actions
 from hardwood.operators.audits import action_field_census, document_inventory
 from hardwood.operators.box_scores import credited_box_scores, loaded_box_scores
 from hardwood.operators.dimensions import players_silver, teams_silver
-from hardwood.operators.documents import PLAY_BY_PLAY, newest_usable
 from hardwood.operators.games import recent_final_games
 from hardwood.operators.reshape import conform_schema, normalize_columns
 from hardwood.plans import bronze, dimension_loads, game_loads
 from hardwood.schemas import BOX_SCORES, GAME_DOCUMENTS, LEAGUE_DOCUMENTS, Schema
-from hardwood.sources.game_files import scan_game_documents
+from hardwood.sources.document_files import scan_game_documents
 from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
 from hardwood.sources.table import Table
@@ -50,7 +50,7 @@ def lake(spark, tmp_path) -> Lake:
 
 def silver_of(spark, actions: list):
     documents = frame(spark, GAME_DOCUMENTS, [game_document("001", "2024-01-03", actions)])
-    return silver_actions(newest_usable(documents, PLAY_BY_PLAY)).checkpoint()
+    return newest_actions(documents).checkpoint()
 
 
 def test_a_hand_worked_game(spark):
@@ -189,6 +189,28 @@ def test_players_without_an_id_are_set_aside_and_snapshots_archived(spark, lake,
     assert archived == [("players", "001", snapshot["raw_content"])]
 
 
+def write_files(folder: Path, contents: dict[str, bytes]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
+def test_loads_run_from_single_json_files(spark, lake, tmp_path):
+    at = "2024-01-03"
+    documents = {
+        "pbp/2024/01/03/001_raw.json": game_document("", at, GAME),
+        "pbp/2024/01/04/001_raw.json": game_document("", at, []),
+        f"game_logs/ingested_at={at}/2023-24.json": result_set("", at, ["GAME_ID"], [["001"]]),
+        f"teams/ingested_at={at}/2023-24.json": result_set("", at, ["TeamID"], [[1]]),
+        f"teams/ingested_at={at}/2022-23.json": result_set("", at, ["TeamID"], [[2]]),
+    }
+    write_files(tmp_path, {name: row["raw_content"].encode() for name, row in documents.items()})
+    game_loads.historical_backfill(Landing(spark, str(tmp_path)), lake, ["2023-24"])
+    dimension_loads.backfill_teams(Landing(spark, str(tmp_path)), lake, ["2023-24"])
+    assert values(lake.box_scores.read(), "game_id", "season") == [("001", "2023-24")] * 3
+    assert values(lake.teams.read(), "teamid", "ingested_date") == [(1, dt.date(2024, 1, 3))]
+
+
 def test_landed_files_are_read_whole_and_broken_ones_stop_nothing(spark, tmp_path):
     landed = {
         "2026/03/08/001_raw.json": b'{"game": {"actions": [{}]}}',
@@ -196,13 +218,11 @@ def test_landed_files_are_read_whole_and_broken_ones_stop_nothing(spark, tmp_pat
         "2026/03/09/002_raw.json": b"\xff\xfe cut off",
         "2026/03/09/003_raw.json": b"{}",
         "2026/13/40/001_raw.json": b"{}",
-        "2026/03/09/notes.txt": b"not a game",
+        "2026/03/09/notes.json": b"not a game",
     }
     worklist = frame(spark, GAME_DOCUMENTS, [{"game_id": game} for game in ("001", "002", "004")])
     assert values(scan_game_documents(worklist, str(tmp_path / "landed"))) == []
-    for name, content in landed.items():
-        (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "landed" / name).write_bytes(content)
+    write_files(tmp_path / "landed", landed)
     found = document_inventory(scan_game_documents(worklist, str(tmp_path / "landed")))
     assert values(found, "game_id", "actions") == [("001", 2), ("002", 0)]
     assert set(values(found, "ingested_date")) == {(dt.date(2026, 3, 9),)}
