@@ -6,6 +6,7 @@ Each command is a function below. Its parameters, after the session, are its opt
 import argparse
 import datetime as dt
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -179,5 +180,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hardwood").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)

@@ -84,11 +84,11 @@ class Lake:
 
     @property
     def rejected_players(self) -> Table:
-        return self._by_season("quarantine/players", schemas.PLAYERS.plus("reason string"))
+        return self._rejects_by_day("quarantine/players", schemas.PLAYERS)
 
     @property
     def rejected_teams(self) -> Table:
-        return self._by_season("quarantine/teams", schemas.TEAMS.plus("reason string"))
+        return self._rejects_by_day("quarantine/teams", schemas.TEAMS)
 
     @property
     def failed_downloads(self) -> Table:
@@ -103,6 +103,10 @@ class Lake:
     def _by_season(self, name: str, schema: Schema) -> Table:
         return self._table(name, schema, key=("season",), partition_by=("season",))
 
+    def _rejects_by_day(self, name: str, schema: Schema) -> Table:
+        load = ("season", "ingested_date")
+        return self._table(name, schema.plus("reason string"), key=load, partition_by=load)
+
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in the session's shared folder."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,12 @@ from hardwood.sources.storage import Folder, ScratchFolder
 _EMPTY_TEXT_FOLDER = "__EMPTY__"
 _PLACEHOLDER = "_placeholder"
 
+_log = logging.getLogger(__name__)
+
+
+def _awaits_publishing(stage: Folder) -> bool:
+    return stage.has("_ready") and not stage.has("_published")
+
 
 class Table:
     """Parquet files in folders by ``partition_by``, changed by one writer at a time.
@@ -112,10 +119,13 @@ class Table:
             self._record(schema)
             return
         stage = ScratchFolder(self.spark, f"{self.path}/_staged")
-        if self._stage(stage, conform_schema(rows, schema), also_delete):
-            stage.create_text("_ready", json.dumps(schema.types))
-            self._publish(stage)
-        stage.remove()
+        try:
+            if self._stage(stage, conform_schema(rows, schema), also_delete):
+                stage.create_text("_ready", json.dumps(schema.types))
+                self._publish(stage)
+        finally:
+            if not _awaits_publishing(stage):
+                stage.remove()
 
     def recover(self) -> None:
         """Finish a replacement that was fully staged when its writer stopped."""
@@ -123,7 +133,8 @@ class Table:
             return
         stages = self._folder.subfolder("_staged")
         for stage in map(stages.subfolder, stages.names()):
-            if stage.has("_ready") and not stage.has("_published"):
+            if _awaits_publishing(stage):
+                _log.warning("Finishing the write that stopped at %s", stage.path)
                 self._publish(stage)
 
     def _stage(self, stage: Folder, rows: DataFrame, also_delete: DataFrame | None) -> bool:
@@ -166,6 +177,7 @@ class Table:
         with default_settings(rows.sparkSession, JOB_SETTINGS):
             writer = laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(self.path)
+        _log.info("Wrote %s (%s)", self.path, mode)
 
     def _record(self, schema: Schema) -> None:
         if schema.types != self.schema().types and self.exists():
