@@ -23,8 +23,9 @@ LOSSLESS = {
 
 # The tokens of the JSON grammar (RFC 8259). The quantifiers are possessive so that long
 # strings are matched without backtracking or recursion.
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_VALUE_ENDS = r"(?=\s*+[,\]}])"
 
 
 def _enveloped(text: Column | str) -> Column:
@@ -62,15 +63,20 @@ def with_json(rows: DataFrame, name: str, text: Column | str, kind: str) -> Data
     return parsed.withColumn(name, F.when(_holds_one_value(opened) & sound, opened["values"][0]))
 
 
-def quote_literals(text: Column | str, literal: str = NUMBER_TOKEN, mark: str = "") -> Column:
-    """Turn the bare JSON values that match ``literal`` into strings that begin with ``mark``.
+def quote_numbers(text: Column | str) -> Column:
+    """Turn every number of a JSON text into a string, which keeps its digits.
 
-    Parsing would otherwise respell numbers (``1.50`` as ``1.5``, large ones with an exponent)
-    and hide whether a value was a number or text.
+    Parsing would otherwise respell it: ``1.50`` as ``1.5``, and large ones with an exponent.
     """
-    wanted = rf"(?:{literal})(?=\s*+[,\]}}])"
-    skipped = rf'(?:[^"\w-]++|"{_STRING_REST}|(?!{wanted})[\w.+-]++)*+'
-    return F.regexp_replace(text, rf"\G({skipped})({wanted})", f'$1"{mark}$2"')
+    skipped = rf'[^"0-9-]*+(?:"{_STRING_REST}[^"0-9-]*+)*+'
+    return F.regexp_replace(text, rf"\G({skipped})({_NUMBER}){_VALUE_ENDS}", '$1"$2"')
+
+
+def mark_bare_fields(text: Column | str, mark: str) -> Column:
+    """Turn the numbers and nulls of word-like keys into strings that begin with ``mark``."""
+    # A quote right after a letter can only close a string, and a colon then makes that a key.
+    after_key = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
+    return F.regexp_replace(text, f"{after_key}({_NUMBER}|null){_VALUE_ENDS}", f'":"{mark}$1"')
 
 
 def mark_strings(text: Column | str, mark: str) -> Column:

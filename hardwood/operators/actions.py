@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from hardwood.functions.dates import LEAGUE_ZONE, date_parts, local_date, parse_instant
 from hardwood.operators.documents import PLAY_BY_PLAY, newest_usable
 from hardwood.operators.reshape import conform_schema
-from hardwood.schemas import ACTIONS, FLAT_ACTIONS, STORED_ACTIONS
+from hardwood.schemas import ACTION_KEYS, ACTIONS, FLAT_ACTIONS, STORED_ACTIONS
 
-# The columns that an action supplies itself. Its game and season come from the download.
-ACTION_FIELDS = FLAT_ACTIONS.without("game_id", "season")
+_OWN_COLUMNS = FLAT_ACTIONS.without("game_id", "season")
 
-# Stored as 0 or 1, but the feed may write them as booleans.
+# Stored as 0 or 1, but the feed may write them as booleans, and for the second it usually does.
 _FLAGS = ("isfieldgoal", "istargetscorelastperiod")
+_USUAL_ACTION = ACTION_KEYS.plus("isTargetScoreLastPeriod boolean")
 
 
 def flatten_actions(documents: DataFrame) -> DataFrame:
     """One row per listed action of parsed documents.
 
-    ``action_pos`` is its place in the list, from 0, and ``action`` maps its keys to text.
+    ``action`` is its JSON text, without white space, and ``action_pos`` its place from 0.
     """
-    listed = documents.selectExpr("*", "posexplode(records) AS (action_pos, action)")
-    return listed.drop("records").withColumn("action", F.from_json("action", "map<string,string>"))
+    return documents.selectExpr("* EXCEPT (records)", "posexplode(records) AS (action_pos, action)")
 
 
 def extract_fields(rows: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
@@ -50,20 +49,47 @@ def localize_event_time(actions: DataFrame, zone: str = LEAGUE_ZONE) -> DataFram
     return actions.withColumns({"action_timestamp": instant, **typed_parts})
 
 
+def _parse_usual(listed: DataFrame) -> DataFrame:
+    """Parse each action straight into the struct ``usual``. ``is_usual`` says if that got all."""
+    parsed = F.from_json("action", _USUAL_ACTION.ddl, {"allowNonNumericNumbers": "false"})
+    values_found = " + ".join(f"int(usual.{key} IS NOT NULL)" for key in _USUAL_ACTION.names)
+    # Every key ends in a quote and a colon, so this is at least the number of keys.
+    key_ends = """octet_length(action) - octet_length(replace(action, '":', ':'))"""
+    is_usual = f"{key_ends} = {values_found} AS is_usual"
+    return listed.withColumn("usual", parsed).selectExpr("*", is_usual)
+
+
+def _parse_leniently(listed: DataFrame, text: Column) -> DataFrame:
+    """Add the typed columns of an action's JSON text, and its undeclared fields as ``extra``."""
+    fields = listed.withColumn("fields", F.from_json(text, "map<string,string>"))
+    undeclared = f"lower(name) NOT IN {tuple(FLAT_ACTIONS.names)}"
+    derived = {
+        "extra": F.expr(f"coalesce(map_filter(fields, (name, value) -> {undeclared}), map())"),
+        **{flag: F.expr(f"decode({flag}, 'true', '1', 'false', '0', {flag})") for flag in _FLAGS},
+    }
+    texts = extract_fields(fields, "fields", _OWN_COLUMNS.names).withColumns(derived)
+    return conform_schema(texts, _OWN_COLUMNS, keep_extra=True)
+
+
 def silver_actions(documents: DataFrame, zone: str = LEAGUE_ZONE) -> DataFrame:
     """The typed actions of parsed documents, not yet validated.
 
     Values that cannot be converted become null, repeated actions stay, and fields without a
     column are kept in ``extra``. The download's game and season override an action's own.
+
+    Most actions have only known keys, spelled and typed as usual, and are parsed directly. The
+    lenient reading costs several times as much, so only the others get it.
     """
-    texts = extract_fields(flatten_actions(documents), "action", ACTION_FIELDS.names)
-    declared = ", ".join(f"'{name}'" for name in FLAT_ACTIONS.names)
-    derived = {
-        "loaded_at": F.col("ingested_at"),
-        "extra": F.expr(f"map_filter(action, (name, text) -> lower(name) NOT IN ({declared}))"),
-        **{flag: F.expr(f"decode({flag}, 'true', '1', 'false', '0', {flag})") for flag in _FLAGS},
-    }
-    return conform_schema(localize_event_time(texts.withColumns(derived), zone), STORED_ACTIONS)
+    parsed = _parse_usual(flatten_actions(documents))
+    parsed = _parse_leniently(parsed, F.expr("if(is_usual, NULL, action)"))
+    either = (
+        f"if(is_usual, CAST(usual.{key} AS {kind}), {key.lower()}) AS {key.lower()}"
+        for key, kind in ACTION_KEYS.types.items()
+    )
+    actions = parsed.selectExpr(
+        "game_id", "season", *either, "action_pos", "ingested_at AS loaded_at", "extra"
+    )
+    return conform_schema(localize_event_time(actions, zone), STORED_ACTIONS)
 
 
 def newest_actions(downloads: DataFrame) -> DataFrame:

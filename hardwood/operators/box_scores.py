@@ -12,6 +12,10 @@ from hardwood.schemas import BOX_SCORES
 
 UNKNOWN_OPPONENT = "Unknown"
 
+# All that loaded_box_scores reads of the silver actions.
+SCORED_COLUMNS = """game_id season loaded_at action_pos timeactual actiontype shotresult personid
+    playername teamtricode assistpersonid stealpersonid blockpersonid turnovertotal""".split()
+
 # For each counting statistic: the word in the action's type, and whether it must have gone in.
 _COUNTED = {
     "reb": (plays.REBOUND, False),
@@ -104,6 +108,8 @@ def gold_box_scores(actions: DataFrame, order: Order | None = None, *carried: st
     ``blk`` go to the player who lost the ball or was blocked; and ``plus_minus`` is 0. See
     :func:`credited_box_scores` for figures fit for analysis. Games without a team code give no
     rows. ``order`` and ``carried`` are as in :func:`game_metadata`.
+
+    Each of the four aggregates reads its own few columns, so ``actions`` should be a stored table.
     """
     games = game_metadata(actions, order, *carried).join(game_team_sets(actions), "game_id")
     stats = (

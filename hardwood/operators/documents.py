@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hardwood.functions.json_text import quote_literals, with_json
+from hardwood.functions.json_text import quote_numbers, with_json
 from hardwood.operators.ranking import first_per_group
 
 
@@ -64,7 +64,7 @@ MATCHUP = DocumentKind(
 
 def with_records(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Add each download's parsed ``records``, which are null if it is not usable."""
-    text = quote_literals("raw_content") if kind.numbers_as_written else "raw_content"
+    text = quote_numbers("raw_content") if kind.numbers_as_written else "raw_content"
     return (
         with_json(documents, "outline", text, kind.outline)
         .withColumn("records", F.expr(kind.records))

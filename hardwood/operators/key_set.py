@@ -24,10 +24,13 @@ class KeySet:
         self._filter = _as_filter(keys.select(self.columns[0]).distinct())
         self._filter_decides = self._filter is not None and len(self.columns) == 1
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys, for a caller that goes on to join anyway."""
+        return rows if self._filter is None else rows.where(self._filter)
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self._filter is not None:
-            rows = rows.where(self._filter)
+        rows = self.narrow(rows)
         return rows if self._filter_decides else self._join(rows, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hardwood.functions.plays import is_made
 from hardwood.operators import games, timeline
 from hardwood.operators.actions import newest_actions
-from hardwood.operators.box_scores import gold_box_scores, loaded_box_scores
+from hardwood.operators.box_scores import SCORED_COLUMNS, gold_box_scores, loaded_box_scores
 from hardwood.operators.reshape import conform_schema
 from hardwood.operators.validation import split_valid
 from hardwood.plans import bronze, dimension_loads, game_loads
@@ -133,7 +133,8 @@ def gold_upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after downloads replace stored games and add the column ``loaded_at``."""
     landing, lake = Landing(spark, data_dir), scratch_lake(spark)
     game_loads.import_box_scores(lake, landing.actions())
-    lake.box_scores.replace(loaded_box_scores(materialize(_valid_actions(landing))))
+    reloaded = materialize(_valid_actions(landing).select(SCORED_COLUMNS))
+    lake.box_scores.replace(loaded_box_scores(reloaded))
     return conform_schema(lake.box_scores.read(), LOADED_BOX_SCORES)
 
 

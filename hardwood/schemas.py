@@ -58,31 +58,40 @@ NARRATIONS = Schema.of(
     prompt string, reply string, narrated_at timestamp"""
 )
 
-# The silver tables carry the provider's own field names in lower case, misspellings included.
-ACTIONS = Schema.of(
-    """game_id string, season string, actionnumber bigint, ordernumber bigint,
+# An action's fields as the provider spells them, misspellings included, and the derived columns.
+_ACTIONS_AS_SPELLED = Schema.of(
+    """game_id string, season string, actionNumber bigint, orderNumber bigint,
     action_timestamp timestamp, year int, month tinyint, day tinyint,
-    clock string, timeactual string, period bigint, periodtype string,
-    actiontype string, subtype string, description string, qualifiers array<string>,
-    descriptor string, edited string, isfieldgoal bigint, istargetscorelastperiod bigint,
-    x double, y double, xlegacy bigint, ylegacy bigint, area string, areadetail string,
-    side string, shotdistance double, shotresult string,
-    teamid bigint, teamtricode string, possession bigint, scorehome string, scoreaway string,
-    personid bigint, playername string, playernamei string, personidsfilter array<bigint>,
-    jumpballrecoveredname string, jumpballrecoverdpersonid bigint,
-    jumpballwonplayername string, jumpballwonpersonid bigint,
-    jumpballlostplayername string, jumpballlostpersonid bigint,
-    shotactionnumber bigint, reboundtotal bigint, rebounddefensivetotal bigint,
-    reboundoffensivetotal bigint, pointstotal bigint,
-    assistpersonid bigint, assistplayernameinitial string, assisttotal bigint,
-    officialid bigint, foulpersonaltotal bigint, foultechnicaltotal bigint,
-    fouldrawnpersonid bigint, fouldrawnplayername string, turnovertotal bigint,
-    stealpersonid bigint, stealplayername string, blockpersonid bigint, blockplayername string""",
+    clock string, timeActual string, period bigint, periodType string,
+    actionType string, subType string, description string, qualifiers array<string>,
+    descriptor string, edited string, isFieldGoal bigint, isTargetScoreLastPeriod bigint,
+    x double, y double, xLegacy bigint, yLegacy bigint, area string, areaDetail string,
+    side string, shotDistance double, shotResult string,
+    teamId bigint, teamTricode string, possession bigint, scoreHome string, scoreAway string,
+    personId bigint, playerName string, playerNameI string, personIdsFilter array<bigint>,
+    jumpBallRecoveredName string, jumpBallRecoverdPersonId bigint,
+    jumpBallWonPlayerName string, jumpBallWonPersonId bigint,
+    jumpBallLostPlayerName string, jumpBallLostPersonId bigint,
+    shotActionNumber bigint, reboundTotal bigint, reboundDefensiveTotal bigint,
+    reboundOffensiveTotal bigint, pointsTotal bigint,
+    assistPersonId bigint, assistPlayerNameInitial string, assistTotal bigint,
+    officialId bigint, foulPersonalTotal bigint, foulTechnicalTotal bigint,
+    foulDrawnPersonId bigint, foulDrawnPlayerName string, turnoverTotal bigint,
+    stealPersonId bigint, stealPlayerName string, blockPersonId bigint, blockPlayerName string"""
+)
+_TIME_COLUMNS = ("action_timestamp", "year", "month", "day")
+
+# The keys that an action supplies itself. Its game and season come from the download.
+ACTION_KEYS = _ACTIONS_AS_SPELLED.without("game_id", "season", *_TIME_COLUMNS)
+
+# The silver tables carry the provider's names in lower case.
+ACTIONS = Schema(
+    {name.lower(): kind for name, kind in _ACTIONS_AS_SPELLED.types.items()},
     required=("game_id", "actionnumber", "period"),
 )
 
 # Actions that were flattened elsewhere: typed, but without the derived time columns.
-FLAT_ACTIONS = ACTIONS.without("action_timestamp", "year", "month", "day")
+FLAT_ACTIONS = ACTIONS.without(*_TIME_COLUMNS)
 
 # As stored: with the action's place in its document, that document's download time, and the
 # fields that have no column of their own.

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import re
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hardwood.functions import clock, dates, json_text, numbers, text
@@ -101,7 +104,8 @@ def test_well_formedness_agrees_with_a_strict_parser(spark, check):
     candidates |= {"7", "null", '""', "[]", "{'a': 1}", "[NaN]", "{1: 2}", "[007]", '["\t"]'}
     expected = {candidate: is_json(candidate) for candidate in candidates}
     check(json_text.is_well_formed("given"), expected | {None: False})
-    check(json_text.is_well_formed(json_text.quote_literals("given")), expected)
+    check(json_text.is_well_formed(json_text.quote_numbers("given")), expected)
+    check(json_text.is_well_formed(json_text.mark_bare_fields("given", "#")), expected)
 
     rows = frame(spark, TEXTS, [{"given": candidate} for candidate in candidates])
     parsed = json_text.with_json(rows, "parsed", "given", "struct<c struct<d string>>")
@@ -116,4 +120,30 @@ def test_numbers_are_quoted_as_written_and_strings_are_left_alone(check):
         "[-0, 1E5]": '["-0", "1E5"]',
         long_text + "7]": long_text + '"7"]',
     }
-    check(json_text.quote_literals("given"), expected)
+    check(json_text.quote_numbers("given"), expected)
+
+
+# Texts full of the characters that could be mistaken for JSON structure.
+TRICKY_TEXT = st.text(alphabet='a1"\\:,]} \n-é', max_size=8) | st.sampled_from(['a": 1,', "null"])
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | TRICKY_TEXT,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TRICKY_TEXT, inner, max_size=3),
+    max_leaves=8,
+)
+
+
+@hypothesis.settings(
+    max_examples=15,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+@hypothesis.given(st.lists(JSON_VALUES, min_size=20, max_size=20), st.sampled_from([None, 1]))
+def test_rewriting_json_changes_only_what_it_should(spark, items, indent):
+    texts = (json.dumps({"key": item}, indent=indent) for item in items)
+    rows = frame(spark, TEXTS, [{"given": written} for written in texts])
+    rewrites = json_text.quote_numbers("given"), json_text.mark_bare_fields("given", "#")
+    for original, quoted, marked in values(rows.select("given", *rewrites)):
+        assert json.loads(quoted) == json.loads(original, parse_int=str, parse_float=str)
+        assert json.loads(re.sub('"#([^"]+)"', r"\1", marked)) == json.loads(original)
+        assert isinstance(json.loads(marked)["key"], (str, bool, list, dict))

@@ -79,6 +79,20 @@ def test_action_fields_are_found_in_any_case_and_unknown_ones_are_kept(spark):
     assert found == [(7, 1, "2025-26", [("camera", "3")])]
 
 
+def test_direct_and_lenient_parsing_agree(spark):
+    usual = GAME[1] | {"x": 3, "isTargetScoreLastPeriod": False, "personIdsFilter": [11, None]}
+    direct, lenient = (silver_of(spark, [usual | more]) for more in ({}, {"edited": None}))
+    assert_same_rows(direct, lenient)
+
+
+def test_no_spacing_or_repeat_hides_a_later_key(spark):
+    listed = '{"personId": 1, "PersonId"\n: 2}, {"personId": 1, "personId": "2"}'
+    content = '{"game": {"actions": [' + listed + "]}}"
+    document = game_document("001", "2024-01-03", []) | {"raw_content": content}
+    actions = newest_actions(frame(spark, GAME_DOCUMENTS, [document]))
+    assert values(actions, "personid") == [(2,), (2,)]
+
+
 def test_the_census_counts_a_repeated_key_once(spark):
     content = '{"game": {"actions": [{"x": 1, "x": "1", "": null}]}}'
     document = game_document("001", "2024-01-03", []) | {"raw_content": content}
