@@ -11,7 +11,6 @@ from hardwood.functions.plays import is_player, play_order, points
 from hardwood.operators.actions import distinct_actions
 from hardwood.operators.box_scores import play_counts
 from hardwood.operators.sequences import Sequences, previous, running_count, running_sum
-from hardwood.operators.skew import lookup_join
 
 RUN_POINTS = 8
 CLUTCH_SECONDS = 300
@@ -117,7 +116,7 @@ def scoring_runs(actions: DataFrame, min_points: int = RUN_POINTS) -> DataFrame:
 def score_margins(games: Sequences, actions: DataFrame, *columns: str) -> DataFrame:
     """The scoring plays of two-team games, each with ``score_no`` and ``team_a``'s ``margin``."""
     scores = each_play(games, scoring_plays(actions), "teamid", "points", *columns)
-    scores = lookup_join(scores, two_team_games(actions), ["game_id"])
+    scores = games.attach(scores, two_team_games(actions))
     swing = F.expr("if(teamid = team_a, points, -points)")
     return games.scan(scores, margin=running_sum(swing), score_no=running_count())
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hardwood.analytics.game_flow import each_play, in_play_order, scoring_plays, two_team_games
 from hardwood.functions.plays import is_player, points, says
 from hardwood.operators.sequences import Sequences, previous, running_count, running_sum
-from hardwood.operators.skew import lookup_join
 
 LINEUP_SIZE = 5
 
@@ -170,7 +169,7 @@ def with_lineups(games: Sequences, events: DataFrame, actions: DataFrame) -> Dat
     team, and ``acting`` tells whether the event was its own.
     """
     sides = (
-        lookup_join(events, two_team_games(actions), ["game_id"])
+        games.attach(events, two_team_games(actions))
         .selectExpr("*", "explode(array(team_a, team_b)) AS side")
         .withColumns({"acting": F.expr("side = teamid"), "teamid": F.col("side")})
         .drop("team_a", "team_b", "side")

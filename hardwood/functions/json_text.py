@@ -5,7 +5,7 @@ download that was cut off. Here the text is placed inside an envelope whose last
 reached if the text is exactly one complete value.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -32,18 +32,20 @@ def _enveloped(text: Column | str) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
 
 
-def _open_envelope(envelope: Column, kind: str) -> Column:
-    return F.from_json(envelope, f"values array<{kind}>, closed boolean, rejected string", _STRICT)
+def _opened(envelope: Column, kind: str) -> Column:
+    """The parsed envelope as an array of one, so that a lambda can use it more than once."""
+    layout = f"values array<{kind}>, closed boolean, rejected string"
+    return F.array(F.from_json(envelope, layout, _STRICT))
 
 
 def _holds_one_value(opened: Column) -> Column:
-    return opened["closed"] & (F.size(opened["values"]) == 1)
+    return (opened["closed"] & (F.size(opened["values"]) == 1)).eqNullSafe(True)
 
 
 def _is_sound(envelope: Column) -> Column:
     # Any value can be read as a string, so only a syntax error is rejected here.
-    opened = _open_envelope(envelope, "string")
-    return F.coalesce(_holds_one_value(opened) & opened["rejected"].isNull(), F.lit(False))
+    as_text = _opened(envelope, "string")
+    return F.forall(as_text, lambda opened: _holds_one_value(opened) & opened["rejected"].isNull())
 
 
 def is_well_formed(text: Column | str) -> Column:
@@ -51,16 +53,25 @@ def is_well_formed(text: Column | str) -> Column:
     return _is_sound(_enveloped(text))
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str, kind: str) -> DataFrame:
-    """Add column ``name``: ``text`` parsed as SQL type ``kind``, or null if it is malformed.
+def once(costly: Column) -> Column:
+    """For a new column: keep the optimizer from copying its expression into later filters.
+
+    No filter is moved below the generator that produces its input.
+    """
+    return F.explode(F.array(costly))
+
+
+def parse_strictly(text: Column | str, kind: str) -> Column:
+    """For a new column: ``text`` parsed as SQL type ``kind``, or null if it is malformed.
 
     Parts of a well-formed text that do not fit ``kind`` are null.
     """
-    # A generator keeps the optimizer from copying the parse into every filter on its result.
-    parsed = rows.withColumn(name, F.explode(F.array(_open_envelope(_enveloped(text), kind))))
-    opened = F.col(name)
-    sound = opened["rejected"].isNull() | _is_sound(opened["rejected"])
-    return parsed.withColumn(name, F.when(_holds_one_value(opened) & sound, opened["values"][0]))
+
+    def value(opened: Column) -> Column:
+        sound = opened["rejected"].isNull() | _is_sound(opened["rejected"])
+        return F.when(_holds_one_value(opened) & sound, opened["values"][0])
+
+    return once(F.transform(_opened(_enveloped(text), kind), value)[0])
 
 
 def quote_numbers(text: Column | str) -> Column:

@@ -103,7 +103,7 @@ def win_probabilities(actions: DataFrame, past_seasons: Sequence[str], season: s
         score_margins(games, actions, "period", "clock"), final=F.max_by("margin", "score_no")
     )
     scores = materialize(
-        lookup_join(scores.where("final != 0"), game_metadata(actions), ["game_id"]).select(
+        games.attach(scores.where("final != 0"), game_metadata(actions)).select(
             *("game_id", "actionnumber", "season", "margin"),
             F.expr("int(final > 0) AS a_won"),
             # Time is taken in steps of ten seconds, so that the examples can be counted.

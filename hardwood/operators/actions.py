@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.functions.dates import LEAGUE_ZONE, date_parts, local_date, parse_instant
+from hardwood.functions.json_text import once
 from hardwood.operators.documents import PLAY_BY_PLAY, newest_usable
 from hardwood.operators.reshape import conform_schema
 from hardwood.schemas import ACTION_KEYS, ACTIONS, FLAT_ACTIONS, STORED_ACTIONS
@@ -56,12 +57,12 @@ def _parse_usual(listed: DataFrame) -> DataFrame:
     # Every key ends in a quote and a colon, so this is at least the number of keys.
     key_ends = """octet_length(action) - octet_length(replace(action, '":', ':'))"""
     is_usual = f"{key_ends} = {values_found} AS is_usual"
-    return listed.withColumn("usual", parsed).selectExpr("*", is_usual)
+    return listed.withColumn("usual", once(parsed)).selectExpr("*", is_usual)
 
 
 def _parse_leniently(listed: DataFrame, text: Column) -> DataFrame:
     """Add the typed columns of an action's JSON text, and its undeclared fields as ``extra``."""
-    fields = listed.withColumn("fields", F.from_json(text, "map<string,string>"))
+    fields = listed.withColumn("fields", once(F.from_json(text, "map<string,string>")))
     undeclared = f"lower(name) NOT IN {tuple(FLAT_ACTIONS.names)}"
     derived = {
         "extra": F.expr(f"coalesce(map_filter(fields, (name, value) -> {undeclared}), map())"),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hardwood.functions.json_text import quote_numbers, with_json
+from hardwood.functions.json_text import parse_strictly, quote_numbers
 from hardwood.operators.ranking import first_per_group
 
 
@@ -66,7 +66,7 @@ def with_records(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Add each download's parsed ``records``, which are null if it is not usable."""
     text = quote_numbers("raw_content") if kind.numbers_as_written else "raw_content"
     return (
-        with_json(documents, "outline", text, kind.outline)
+        documents.withColumn("outline", parse_strictly(text, kind.outline))
         .withColumn("records", F.expr(kind.records))
         .withColumn("records", F.expr(f"CASE WHEN {kind.usable} THEN records END"))
         .drop("outline")

@@ -143,6 +143,11 @@ class Sequences:
         window = Window.partitionBy(*self.keys)
         return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
 
+    def attach(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join one row of ``facts`` per group, and drop the groups that have none."""
+        # A plain join keeps the rows where they are, but could not split a huge group.
+        return rows.join(facts, self.keys) if self.tasks else lookup_join(rows, facts, self.keys)
+
     def stretches(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Number the longest stretches of consecutive rows that agree in ``columns``.
 

@@ -49,7 +49,8 @@ REBOUNDS = LiveTable(
         """seq bigint, game_id string, rebounder_id bigint, shot_seq bigint, shooter_id bigint,
         same_team boolean"""
     ),
-    key=["seq", "day"],
+    key=["seq"],
+    version=["shot_seq"],
 )
 DELAYS = LiveTable(
     "delay_quantiles",
@@ -180,7 +181,7 @@ def refresh_rebounds(run: StreamRun, new_plays: DataFrame) -> None:
         affected = F.unix_micros("arrived_at") >= earliest - _REACH
         plays = _logged_since(run, earliest - 2 * _REACH)
         plays = plays.withColumn("actiontype", F.when(affected, F.col("actiontype")))
-        run.table(REBOUNDS).replace(shot_rebounds(plays))
+        run.write(REBOUNDS, shot_rebounds(plays))
 
 
 def log_batch(
@@ -189,7 +190,7 @@ def log_batch(
     """Add a batch of plays to the log and refresh what depends on it. Safe to retry."""
     stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "day": utc_date("arrived_at")}
     plays = materialize(plays.withColumns(stamps))
-    run.table(DELIVERIES).replace(plays)
+    run.write(DELIVERIES, plays)
     run_together(run.spark, *(partial(refresh, run, plays) for refresh in refreshes))
 
 

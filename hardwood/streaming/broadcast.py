@@ -35,7 +35,8 @@ DIGESTS = LiveTable(
         """game_id string, window_start timestamp, events bigint, first_seq bigint,
         last_seq bigint, digest string"""
     ),
-    key=["game_id", "window_start", "day"],
+    key=["game_id", "window_start"],
+    version=["events"],
 )
 
 
@@ -118,5 +119,4 @@ def keep_digests(run: StreamRun, events: DataFrame, max_lag: str = "6 hours") ->
     The watermark is on the time of arrival, so a late play is never dropped. It only frees the
     state of old windows, and ``max_lag`` is how far one topic partition may trail the others.
     """
-    digests = game_digests(events.withWatermark("arrived_at", max_lag))
-    return run.upsert(DIGESTS, digests.select(*DIGESTS.schema.names, "day"))
+    return run.upsert(DIGESTS, game_digests(events.withWatermark("arrived_at", max_lag)))

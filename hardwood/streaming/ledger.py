@@ -99,7 +99,7 @@ def record_batch(
     )
     run_together(
         run.spark,
-        lambda: run.table(SET_ASIDE).replace(rejected),
+        lambda: run.write(SET_ASIDE, rejected),
         lambda: _record_plays(run, only_plays(parsed), batch_id, views),
     )
 

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hardwood.functions.dates import utc_date
 from hardwood.operators.narration_log import HISTORY_LENGTH, NO_COMMENTARY, SYSTEM_PROMPT
-from hardwood.operators.ranking import first_per_group
 from hardwood.operators.reshape import conform_schema
 from hardwood.operators.skew import lookup_join
 from hardwood.schemas import Schema
@@ -39,7 +38,10 @@ _SHOWN = Schema.of(
 _ENTRY = _SHOWN.plus("history array<string>, digest string")
 
 FEED = LiveTable(
-    "narration_feed", _SHOWN.plus("batch_id bigint, narrated_at timestamp"), key=["game_id"]
+    "narration_feed",
+    _SHOWN.plus("batch_id bigint, narrated_at timestamp"),
+    key=["game_id", "entry_no"],
+    version=["batch_id", "narrated_at"],
 )
 LAST_ENTRIES = LiveTable("narration_history", _ENTRY.plus("batch_id bigint"), key=["game_id"])
 
@@ -148,7 +150,7 @@ def narrate_batch(run: StreamRun, events: DataFrame, batch_id: int, narrator: Na
         "day": utc_date("window_start"),
     }
     entries = materialize(narrate(digests, narrator, last_entries).withColumns(stamps))
-    run.table(FEED).append(entries)
+    run.write(FEED, entries)
     histories.replace(entries.where("history IS NOT NULL").drop("narrated_at"))
 
 
@@ -161,6 +163,4 @@ def keep_narration_feed(run: StreamRun, events: DataFrame, narrator: Narrator) -
 
 def read_feed(run: StreamRun) -> DataFrame:
     """The feed so far. An entry that was narrated more than once shows its last version."""
-    newest_first = [F.desc("batch_id"), F.desc("narrated_at")]
-    entries = first_per_group(run.read(FEED), ["game_id", "entry_no"], newest_first)
-    return entries.select(_SHOWN.names)
+    return run.read(FEED).select(_SHOWN.names)

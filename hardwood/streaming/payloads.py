@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from hardwood.functions.json_text import mark_bare_fields, with_json
+from hardwood.functions.json_text import mark_bare_fields, parse_strictly
 from hardwood.functions.text import NULL_TEXT
 
 # A Unicode noncharacter, which is reserved for a program's own use and never part of a text.
@@ -21,8 +21,8 @@ _ZERO = rf"\A{_MARK}-?0(\.0+)?([eE].*)?\z"
 def with_action(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
     """The messages whose payload is a JSON object, with those exact ``keys`` as ``action``."""
     fields = ", ".join(f"{key} string" for key in dict.fromkeys(keys))
-    marked = mark_bare_fields("payload", _MARK)
-    return with_json(messages, "action", marked, f"struct<{fields}>").where("action IS NOT NULL")
+    action = parse_strictly(mark_bare_fields("payload", _MARK), f"struct<{fields}>")
+    return messages.withColumn("action", action).where("action IS NOT NULL")
 
 
 def value_sql(key: str, if_absent: str | None = None) -> str:

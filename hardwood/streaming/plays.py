@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.functions.dates import parse_instant
-from hardwood.functions.json_text import with_json
+from hardwood.functions.json_text import once, parse_strictly
 from hardwood.functions.text import first_non_empty
 from hardwood.operators.actions import extract_fields
 from hardwood.operators.reshape import conform_schema
@@ -27,7 +27,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     converted like those of stored actions.
     """
     action = F.col("action")
-    parsed = with_json(messages, "action", "payload", "map<string,string>")
+    parsed = messages.withColumn("action", parse_strictly("payload", "map<string,string>"))
     texts = extract_fields(parsed, "action", [*_FROM_PAYLOAD, "timeactual"]).withColumns(
         {
             "game_id": first_non_empty(action["gameId"], action["game_id"], "message_key"),
@@ -39,10 +39,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         WHEN game_id IS NULL THEN 'no_game_id'
         WHEN actionnumber IS NULL THEN 'no_action_number'
     END AS reason"""
-    # The generator makes later filters test these values rather than derive them again.
-    return conform_schema(texts, PLAYS, keep_extra=True).selectExpr(
-        "message_key", "payload", f"inline(array(struct({', '.join(PLAYS.names)}, {reason})))"
-    )
+    play = once(F.struct(*PLAYS.names, F.expr(reason)))
+    typed = conform_schema(texts, PLAYS, keep_extra=True).withColumn("play", play)
+    return typed.select("message_key", "payload", "play.*")
 
 
 def only_plays(parsed: DataFrame) -> DataFrame:

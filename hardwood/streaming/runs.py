@@ -6,8 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hardwood.operators.ranking import first_per_group
 from hardwood.schemas import Schema
 from hardwood.session import JOB_SETTINGS, default_settings, new_workspace
 from hardwood.sources.table import Table
@@ -30,12 +32,16 @@ class LiveTable:
 
     Each row also has a UTC ``day``, by which the table is partitioned, so that a batch rewrites
     only the days that are still live.
+
+    A table with many rows that seldom change names its ``version`` columns and is never rewritten.
+    A change is appended, and reading picks each key's greatest version.
     """
 
     name: str
     schema: Schema
     key: Sequence[str]
     partition_by: Sequence[str] = ("day",)
+    version: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,17 @@ class StreamRun:
 
     def read(self, live: LiveTable) -> DataFrame:
         """The current rows of a table."""
-        return self.table(live).read().select(live.schema.names)
+        rows = self.table(live).read().select(live.schema.names)
+        if not live.version:
+            return rows
+        return first_per_group(rows, live.key, [F.desc_nulls_last(name) for name in live.version])
+
+    def write(self, live: LiveTable, rows: DataFrame) -> None:
+        """Make ``rows`` the current ones of their keys. Repeating a call does no harm."""
+        if live.version:
+            self.table(live).append(rows)
+        else:
+            self.table(live).replace(rows)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a sink under its own checkpoint."""
@@ -76,8 +92,7 @@ class StreamRun:
 
     def upsert(self, live: LiveTable, stream: DataFrame) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate."""
-        table = self.table(live)
-        return self.for_each_batch(live.name, stream, lambda changed, _: table.replace(changed))
+        return self.for_each_batch(live.name, stream, lambda changed, _: self.write(live, changed))
 
 
 def scratch_run(spark: SparkSession) -> StreamRun:

@@ -108,7 +108,7 @@ def test_well_formedness_agrees_with_a_strict_parser(spark, check):
     check(json_text.is_well_formed(json_text.mark_bare_fields("given", "#")), expected)
 
     rows = frame(spark, TEXTS, [{"given": candidate} for candidate in candidates])
-    parsed = json_text.with_json(rows, "parsed", "given", "struct<c struct<d string>>")
+    parsed = rows.withColumn("parsed", json_text.parse_strictly("given", "struct<c struct<d int>>"))
     objects = {candidate for candidate in candidates if is_json(candidate) and candidate[0] == "{"}
     assert {given for (given,) in values(parsed.where("parsed IS NOT NULL"), "given")} == objects
 

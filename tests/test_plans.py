@@ -9,6 +9,7 @@ from hardwood.operators.key_set import KeySet
 from hardwood.operators.serving import filter_box_scores
 from hardwood.queries import analytics, lake, live
 from hardwood.schemas import BOX_SCORES
+from hardwood.session import default_settings
 from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
 from tests.support import frame
@@ -45,6 +46,15 @@ def test_rows_stay_in_the_jvm_and_are_never_crossed(spark, data_dir, plan, query
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan(query(spark, data_dir)))
 
 
+@pytest.mark.parametrize(
+    "query, parses", [(lake.pbp_silver, 6), (lake.game_results, 2), (live.fact_sheets_shots, 2)]
+)
+def test_filters_do_not_repeat_the_parsing(spark, data_dir, query, parses):
+    with default_settings(spark, {"spark.sql.debug.maxToStringFields": 1000}):
+        optimized = query(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json(") == parses
+
+
 def test_box_scores_do_not_read_the_descriptions(spark, data_dir, plan):
     assert "description" not in plan(lake.player_box_scores(spark, data_dir))
 

@@ -212,7 +212,7 @@ def test_a_retried_batch_is_not_narrated_twice(spark, run, team_names):
     for batch_id, seq in [(0, 1), (0, 1), (1, 2), (1, 2)]:
         events = enrichment.enrich_live_events(shots(spark, (seq, seq, 7)), team_names)
         narration.narrate_batch(run, events, batch_id, count_history)
-    appended = values(run.read(narration.FEED), "entry_no", "narration")
+    appended = values(run.table(narration.FEED).read(), "entry_no", "narration")
     assert appended == [(1, "after 0"), (2, "after 1")]
 
 
