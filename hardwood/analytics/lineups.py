@@ -10,8 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.analytics.game_flow import each_play, in_play_order, scoring_plays, two_team_games
+from hardwood.functions.clock import period_length, seconds_before, seconds_left
 from hardwood.functions.plays import is_player, points, says
-from hardwood.operators.sequences import Sequences, previous, running_count, running_sum
+from hardwood.operators.sequences import (
+    Sequences,
+    greatest_before,
+    previous,
+    running_count,
+    running_sum,
+)
 
 LINEUP_SIZE = 5
 
@@ -103,6 +110,29 @@ def player_stints(actions: DataFrame) -> DataFrame:
     )
 
 
+def player_minutes(actions: DataFrame) -> DataFrame:
+    """Each player's minutes on court in a game, their number of stints and whether they started.
+
+    Game time never runs backwards: an unreadable or earlier clock keeps the time reached so far.
+    """
+    games, period = in_play_order(actions), F.col("period")
+    into_period = F.greatest(period_length(period) - seconds_left("clock"), F.lit(0.0))
+    timed = actions.withColumn("shown", seconds_before(period) + into_period)
+    plays = _court_plays(games, timed, "true", "shown")
+    plays = games.scan(plays, reached=greatest_before(F.col("shown")))
+    plays = games.totals(plays, elapsed_at_end=F.max("shown"))
+    plays = plays.withColumn("elapsed", F.greatest("shown", "reached"))
+    return (
+        _stints(games, plays, ["elapsed"], ["elapsed_at_end"])
+        .groupBy(_PLAYER)
+        .agg(
+            F.expr("bool_or(elapsed_in IS NULL) AS started"),
+            F.expr("count(*) AS stints"),
+            F.expr(f"sum({_gained('elapsed')}) / 60 AS minutes"),
+        )
+    )
+
+
 def player_plus_minus(actions: DataFrame) -> DataFrame:
     """The points scored for and against each player's team while they were on court, per game."""
     games = in_play_order(actions)

@@ -1,14 +1,14 @@
-"""Teams over a season: standings, split records and the four factors."""
+"""Teams over time: standings, records, the four factors and efficiency."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hardwood.analytics.game_flow import two_team_games
+from hardwood.analytics.game_flow import possessions, two_team_games
 from hardwood.functions.numbers import ratio
 from hardwood.functions.plays import REBOUND, says
 from hardwood.functions.text import strip
 from hardwood.operators.actions import distinct_actions
-from hardwood.operators.box_scores import play_counts
+from hardwood.operators.box_scores import game_metadata, play_counts
 from hardwood.operators.games import team_games
 from hardwood.operators.ranking import place_by
 from hardwood.operators.sequences import Sequences, trailing
@@ -61,6 +61,22 @@ def standings(results: DataFrame) -> DataFrame:
     return placed.select(*record, "place", longest, current, recent)
 
 
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Each team's record against each opponent over all seasons, and how they last met."""
+    return (
+        team_games(results)
+        .withColumn("margin", F.expr("pts - pts_allowed"))
+        .groupBy("team_id", "opponent_id")
+        .agg(
+            F.expr("count(*) AS games"),
+            F.expr("count_if(margin > 0) AS wins"),
+            F.expr("avg(margin) AS average_margin"),
+            F.expr("max(game_date) AS last_met"),
+            F.expr("max_by(margin, (game_date, game_id)) AS last_margin"),
+        )
+    )
+
+
 def standings_splits(teams: DataFrame) -> DataFrame:
     """The teams table's win-loss texts as numbers, one row per team, split and distinct value."""
     record = F.col("written")
@@ -105,3 +121,33 @@ def four_factors(actions: DataFrame) -> DataFrame:
         ratio("oreb", F.expr("oreb + opp_dreb")).alias("oreb_rate"),
         ratio("fta", "fga").alias("ft_rate"),
     )
+
+
+def efficiency(actions: DataFrame) -> DataFrame:
+    """Each team's points scored and allowed per 100 possessions in a season's two-team games.
+
+    ``pace`` is the possessions per game, averaged over the team and its opponents.
+    """
+    attacks = (
+        possessions(actions)
+        .groupBy("game_id", "teamid")
+        .agg(F.count("*").alias("held"), F.sum("points").alias("points"))
+        .join(two_team_games(actions), "game_id")
+        .where("teamid IN (team_a, team_b)")
+        .join(game_metadata(actions), "game_id")
+    )
+    both_sides = """stack(2,
+        teamid, held, points, 0L, 0L,
+        if(teamid = team_a, team_b, team_a), 0L, 0L, held, points
+    ) AS (teamid, held, scored, faced, allowed)"""
+    return (
+        attacks.selectExpr("season", "game_id", both_sides)
+        .groupBy("season", "teamid")
+        .agg(
+            F.expr("count(DISTINCT game_id) AS games"),
+            F.expr("sum(held + faced) / 2 / count(DISTINCT game_id) AS pace"),
+            (100 * ratio(F.sum("scored"), F.sum("held"))).alias("offensive_rating"),
+            (100 * ratio(F.sum("allowed"), F.sum("faced"))).alias("defensive_rating"),
+        )
+        .withColumn("net_rating", F.expr("offensive_rating - defensive_rating"))
+    )

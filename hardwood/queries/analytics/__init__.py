@@ -82,6 +82,11 @@ def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.player_stints(Landing(spark, data_dir).actions())
 
 
+def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that each player spent on court in each game, which the feed does not give."""
+    return lineups.player_minutes(Landing(spark, data_dir).actions())
+
+
 def player_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real plus-minus of every player game, which the gold table leaves at zero."""
     return lineups.player_plus_minus(Landing(spark, data_dir).actions())
@@ -97,6 +102,16 @@ def team_four_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.four_factors(Landing(spark, data_dir).actions())
 
 
+def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's pace, and its points scored and allowed per 100 possessions, per season."""
+    return teams.efficiency(Landing(spark, data_dir).actions())
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record against each opponent, for previews and commentary."""
+    return teams.head_to_head(game_results(spark, data_dir))
+
+
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's standings, streaks and recent form, computed from game results."""
     return teams.standings(game_results(spark, data_dir))

@@ -27,7 +27,6 @@ JOB_SETTINGS = {
 }
 
 SESSION_SETTINGS = {
-    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -46,10 +45,21 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings. Results never depend on them."""
+    """Start a session with the recommended settings. Results never depend on them.
+
+    Job settings that the cluster or the submit command has made are left as they are.
+    """
     builder = SparkSession.builder.config(map={**SESSION_SETTINGS, **(settings or {})})
-    builder = builder.appName(app_name)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).appName(app_name).getOrCreate()
+    _apply_unset(spark, JOB_SETTINGS)
+    return spark
+
+
+def _apply_unset(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    return unset
 
 
 @contextmanager
@@ -59,9 +69,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
     Blocks may overlap in several threads. The last one to end restores the session.
     """
     with _borrowers_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, str(settings[name]))
+        unset = _apply_unset(spark, settings)
         borrowed = [name for name in settings if name in unset or _borrowers[spark, name]]
         _borrowers.update((spark, name) for name in borrowed)
     try:
