@@ -17,7 +17,7 @@ import hardwood
 JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON to parse and files to open are far more work than their shuffled bytes suggest.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # A game document can reach 400 KB, so the default of 4,096 rows would need gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM does not compile longer methods, so wide projections are better off split.

@@ -168,15 +168,17 @@ def _result_set(dice: Dice, rows: list[dict]) -> dict:
 
 def _game_log(dice: Dice) -> dict:
     rows = []
-    for game in dice.sample([*GAMES, *(f"9{number}" for number in range(150))], 30):
-        day = f"2025-{dice.randrange(9, 13):02d}-0{dice.randrange(1, 3)}"
-        for team, matchup in zip(dice.choices(range(1, 5), k=2), ("A vs. B", "B @ A")):
+    for game in [*dice.sample(GAMES, 6), *(f"9{number}" for number in dice.sample(range(150), 30))]:
+        # Logs that list the same game agree on it, apart from their own mistakes.
+        facts = random.Random(game)
+        day = f"2025-{facts.randrange(9, 13):02d}-0{facts.randrange(1, 3)}"
+        for team, matchup in zip(facts.choices(range(1, 5), k=2), ("A vs. B", "B @ A")):
             row = {
                 "GAME_ID": dice.mostly(game, None, odds=0.97),
                 "GAME_DATE": dice.mostly(day, "2025-02-30", "2025-01-01", "TBD", None, odds=0.95),
                 "TEAM_ID": dice.number(team),
                 "MATCHUP": dice.mostly(matchup, "A vs B", None, odds=0.97),
-                "PTS": dice.number(dice.randrange(90, 99)),
+                "PTS": dice.number(facts.randrange(90, 99) + dice.mostly(0, 1, odds=0.95)),
             }
             rows.append(row)
     return _result_set(dice, rows)

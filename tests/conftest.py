@@ -20,7 +20,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, far from UTC: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Adelaide",
