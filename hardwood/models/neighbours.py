@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hardwood.operators.ranking import top_per_group
 from hardwood.operators.serving import RADAR_AXES, radar_scores
 from hardwood.operators.skew import lookup_join
-from hardwood.session import materialize, ship_code_with_tasks
+from hardwood.session import materialize, ship_with_tasks
 
 NEIGHBOURS = 5
 CELL_POINTS = 1024
@@ -93,7 +93,7 @@ def _search(points: DataFrame, count: int, cell_points: int) -> DataFrame:
     depth = min(_MAX_DEPTH, math.ceil(math.log2(max(total / cell_points, 1))))
     wanted = _SAMPLE_PER_CELL * 2**depth
     sample = points.sample(wanted / max(total, wanted), seed=0).select(RADAR_AXES).limit(2 * wanted)
-    ship_code_with_tasks()
+    ship_with_tasks(__name__)
     cells = Cells.fit(sample.toArrow().to_pandas().to_numpy(), depth)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for, and the shared folder they work in."""
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -11,8 +12,6 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import hardwood
-
 # How the library's own jobs run in any session, unless the user has set otherwise.
 JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -130,6 +129,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
         step.result()
 
 
-def ship_code_with_tasks() -> None:
-    """Send this package's Python functions inside the tasks, so executors need no install."""
-    cloudpickle.register_pickle_by_value(hardwood)
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions inside the tasks that use them, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -23,7 +23,7 @@ from hardwood.operators.narration_log import HISTORY_LENGTH, NO_COMMENTARY, SYST
 from hardwood.operators.reshape import conform_schema
 from hardwood.operators.skew import lookup_join
 from hardwood.schemas import Schema
-from hardwood.session import materialize, ship_code_with_tasks
+from hardwood.session import materialize, ship_with_tasks
 from hardwood.streaming.broadcast import DIGEST_SEPARATOR, game_digests
 from hardwood.streaming.runs import LiveTable, StreamRun
 
@@ -125,7 +125,7 @@ def narrate(
         while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
 
-    ship_code_with_tasks()
+    ship_with_tasks(__name__)
     # Narrators are slow however little text there is, so the games are dealt to every core.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return (

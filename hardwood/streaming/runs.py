@@ -50,6 +50,8 @@ class StreamRun:
 
     With an ``interval`` such as ``"5 seconds"``, jobs run until they are stopped. Without one
     they work off what has arrived and then end.
+
+    The tables recognise a retried batch by its number, so new checkpoints need a new output too.
     """
 
     spark: SparkSession

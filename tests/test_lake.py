@@ -8,7 +8,7 @@ import pytest
 from hardwood.operators import serving, validation
 from hardwood.operators.actions import newest_actions
 from hardwood.operators.audits import action_field_census, document_inventory
-from hardwood.operators.box_scores import credited_box_scores, loaded_box_scores
+from hardwood.operators.box_scores import credited_box_scores, gold_box_scores, loaded_box_scores
 from hardwood.operators.dimensions import players_silver, teams_silver
 from hardwood.operators.games import recent_final_games
 from hardwood.operators.reshape import conform_schema, normalize_columns
@@ -73,6 +73,15 @@ def test_a_hand_worked_game(spark):
     ]
 
 
+def test_box_scores_add_up_however_the_actions_are_partitioned(spark, data_dir):
+    actions = Landing(spark, data_dir).actions()
+    gold = gold_box_scores(actions)
+    assert_same_rows(gold_box_scores(actions.repartition(5).sortWithinPartitions("clock")), gold)
+    for line in records(gold):
+        assert line["pts"] == 2 * line["fgm"] + line["3pm"] + line["ftm"]
+        assert line["3pm"] <= line["fgm"] <= line["fga"] and line["ftm"] <= line["fta"]
+
+
 def test_action_fields_are_found_in_any_case_and_unknown_ones_are_kept(spark):
     action = {"personId": 1, "PERSONID": "7", "isFieldGoal": True, "season": "own", "camera": 3}
     found = values(silver_of(spark, [action]), "personid", "isfieldgoal", "season", "extra")
@@ -226,6 +235,7 @@ def test_loads_run_from_single_json_files(spark, lake, tmp_path):
 
 
 def test_landed_files_are_read_whole_and_broken_ones_stop_nothing(spark, tmp_path):
+    # The damaged file and the impossible date are made up for this test.
     landed = {
         "2026/03/08/001_raw.json": b'{"game": {"actions": [{}]}}',
         "2026/03/09/001_raw.json": b'{"game":\r\n {"actions": [{}, {}]}}\n',

@@ -7,11 +7,13 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark import cloudpickle
 
 from hardwood.operators.games import extract_team_names
 from hardwood.queries import live
 from hardwood.queries.statements import statement
 from hardwood.schemas import GAME_DOCUMENTS, MESSAGES
+from hardwood.session import ship_with_tasks
 from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
 from hardwood.sources.topics import FolderTopic, stream_parquet
@@ -216,7 +218,16 @@ def test_a_retried_batch_is_not_narrated_twice(spark, run, team_names):
     assert appended == [(1, "after 0"), (2, "after 1")]
 
 
+def test_a_narrator_may_build_on_the_library():
+    def shouting(history, digest):
+        return narration.fingerprint_narrator(history, digest).upper()
+
+    ship_with_tasks(narration.__name__)
+    assert cloudpickle.loads(cloudpickle.dumps(shouting))([], "plays") == shouting([], "plays")
+
+
 def test_a_chat_model_gets_the_prompt_the_history_and_the_plays():
+    # The chat turns are made up for this test; the "model" echoes what it is sent.
     narrator = narration.chat_narrator(json.dumps, system_prompt="Be brief.")
     assert json.loads(narrator(["one", "two"], "plays")) == [
         {"role": "system", "content": "Be brief."},
