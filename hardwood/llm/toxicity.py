@@ -17,10 +17,11 @@ from hardwood.llm.char_ngrams import CharNgrams, sample_texts, text_hash
 from hardwood.llm.rows import per_row, staging, text_bytes, with_fields
 from hardwood.operators.skew import lookup_join
 
-# The value of the G statistic that an n-gram unrelated to the label exceeds once in 10,000 times.
-_SIGNIFICANT = 15.1
+# The value of the G statistic that an n-gram unrelated to the label exceeds once in 100 times.
+_SIGNIFICANT = 6.6
 _BATCH_ROWS = 256
-_LEARNING_RATE = 0.05
+_LEARNING_RATE = 0.03
+_MAX_HIDDEN = 0.6
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,9 @@ def fit_toxicity(
     with staging(docs.sparkSession) as store:
         sample = sample_texts(docs, labelled, max_docs_per_class, store)
         by_class = [ngrams.document_frequencies(sample.where(f"label = {n}")) for n in (0, 1)]
-        vocabulary = _telling_buckets(*map(np.array, zip(*by_class)), max_vocabulary)
+        vocabulary, strength = _telling_buckets(*map(np.array, zip(*by_class)), max_vocabulary)
         bags, classes = _collect_bags(sample, ngrams, vocabulary)
-    return ToxicityModel(ngrams, vocabulary, *_train(bags, classes, dimensions, steps))
+    return ToxicityModel(ngrams, vocabulary, *_train(bags, classes, strength, dimensions, steps))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,21 +84,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_row(score, "score double, predicted int", text_bytes()))
 
 
-def _telling_buckets(using: np.ndarray, totals: np.ndarray, most: int) -> np.ndarray:
-    """The buckets whose use differs most between the classes, by the G-test.
+def _telling_buckets(
+    using: np.ndarray, totals: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose use differs most between the classes, and their G statistics.
 
     Insults are a small part of a text. If every n-gram had a vector, the model would learn the
     few toxic examples by heart from their other words.
     """
     used = np.flatnonzero(using.sum(axis=0))
-    if not totals.all():
-        return used[:0]
+    if not (totals.all() and len(used)):
+        return used[:0], np.empty(0)
     observed = np.stack([using[:, used], totals[:, None] - using[:, used]]).astype(np.float32)
     expected = observed.sum(axis=1, keepdims=True) * (totals / totals.sum())[:, None]
     ratios = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
     strength = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
     best = np.argsort(-strength, kind="stable")[:most]
-    return used[best[strength[best] >= min(_SIGNIFICANT, strength.max() / 4)]]
+    best = best[strength[best] > min(_SIGNIFICANT, abs(strength.max()) / 4)]
+    return used[best], strength[best]
 
 
 def _collect_bags(
@@ -122,8 +126,14 @@ def _collect_bags(
     return bags, found["label"].to_numpy()
 
 
-def _train(bags: np.ndarray, classes: np.ndarray, dimensions: int, steps: int) -> list[np.ndarray]:
-    """The embeddings, softmax weights and bias that Adam finds for the cross-entropy."""
+def _train(
+    bags: np.ndarray, classes: np.ndarray, strength: np.ndarray, dimensions: int, steps: int
+) -> list[np.ndarray]:
+    """The embeddings, softmax weights and bias that Adam finds for the cross-entropy.
+
+    An n-gram with weaker evidence takes shorter steps, so that chance findings stay near zero.
+    Each step hides a random share of the n-grams, as a misspelling would.
+    """
     random = np.random.default_rng(0)
     embeddings = np.zeros((bags.shape[1], dimensions), np.float32)
     weights = random.standard_normal((dimensions, 2), np.float32)
@@ -133,18 +143,19 @@ def _train(bags: np.ndarray, classes: np.ndarray, dimensions: int, steps: int) -
 
     bias = np.zeros(2, np.float32)
     parameters = [embeddings, weights, bias]
+    paces = [np.sqrt(strength / strength.max(initial=0))[:, None], 1, 1]
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, steps + 1):
         rows = random.choice(len(bags), _BATCH_ROWS, p=0.5 / sizes[classes])
-        batch = bags[rows]
+        batch = bags[rows] * (random.random(len(embeddings)) >= random.uniform(0, _MAX_HIDDEN))
         averages = batch @ embeddings
         logits = averages @ weights + bias
         errors = np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:]))
         errors[np.arange(_BATCH_ROWS), classes[rows]] -= 1
         gradients = [batch.T @ errors @ weights.T, averages.T @ errors, errors.sum(axis=0)]
         rate = _LEARNING_RATE * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
+        for values, gradient, pace, (mean, square) in zip(parameters, gradients, paces, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
+            values -= rate * pace * mean / (np.sqrt(square) + 1e-8)
     return parameters
