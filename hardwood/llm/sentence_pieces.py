@@ -41,8 +41,9 @@ class PieceModel:
         """Read a model file, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``.
 
         The model must have byte fallback and split at blanks. Its normaliser is not applied, so
-        that every text comes back unchanged. The scores are the file's own. Those of a BPE model
-        are merge ranks, and the path with their best sum need not be the one that merging gives.
+        that every text comes back unchanged. The scores of a unigram model are log probabilities,
+        and are used as they are. A BPE model has only the order of its merges, from which Zipf's
+        law gives log probabilities. Its best path need not be the one that merging would give.
         """
         path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         source = sentencepiece.SentencePieceProcessor(model_file=str(path))
@@ -60,6 +61,11 @@ class PieceModel:
         if (byte_ids < 0).any() or any(b" " in piece.lstrip(b" ") for piece in ids):
             raise ValueError(f"{path} must have byte fallback, and no piece that spans two words.")
         scores = np.array(source.get_score(numbers))
+        are_merge_ranks = (scores == scores.round()).all()
+        if are_merge_ranks:
+            ranks = np.full(len(scores), len(ids) + 1)
+            ranks[list(ids.values())] = np.arange(1, len(ids) + 1)
+            scores = -np.log(ranks * (1 / ranks).sum())
         return cls(pa.array(spellings, pa.binary()), scores, PieceTrie(ids, byte_ids))
 
 
