@@ -20,9 +20,9 @@ from hardwood.session import materialize
 
 Weights = Mapping[int, list[float]]
 
-# Held-out tokens are counted by their estimates, rounded to this many steps per halving. That
-# leaves a bucket a bounded number of cases, however large the corpus. The last level means 0.
-_STEPS_PER_HALVING = 2
+# Held-out tokens are counted by how far each estimate lies below the best, in this many steps per
+# halving. A bucket so has a bounded number of cases at any size. The last level means 0.
+_STEPS_PER_HALVING = 4
 _LEVELS = 128
 _BANDS = 64
 _MAX_EM_STEPS = 500
@@ -94,9 +94,9 @@ def _held_out_cases(block: Block, counts: list[np.ndarray], totals: Totals) -> p
     others = [count - block.counts_within_documents(n) for n, count in enumerate(counts, 1)]
     tokens = np.repeat(totals.tokens - np.int64(block.lengths), block.lengths)
     cases, estimates = _estimates(block, others, totals.docs - 1, tokens, totals.vocabulary)
-    for estimate in reversed(estimates):
-        level = np.rint(-_STEPS_PER_HALVING * np.log2(np.float32(estimate).clip(1e-30, 1)))
-        cases = cases * _LEVELS + np.minimum(level, _LEVELS - 1).astype(np.int64)
+    steps = _STEPS_PER_HALVING * np.log2(np.float32(estimates).clip(1e-30))
+    for level in np.rint(steps.max(axis=0) - steps[::-1]).clip(max=_LEVELS - 1).astype(np.uint8):
+        cases = cases * _LEVELS + level
     cases, sizes = np.unique(cases[np.repeat(block.training, block.lengths)], return_counts=True)
     buckets, levels = np.divmod(cases, _LEVELS ** len(estimates))
     return pa.table({"bucket": buckets, "levels": levels, "tokens": sizes})
