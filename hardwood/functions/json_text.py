@@ -1,10 +1,12 @@
 """Strict JSON parsing on top of Spark's forgiving ``from_json``.
 
 ``from_json`` accepts text after a complete value, and can return the readable start of a
-download that was cut off. Here the text is placed inside an envelope whose last field is only
-reached if the text is exactly one complete value.
+download that was cut off. Here the text is placed inside an envelope, which has exactly its own
+two keys only if the text is exactly one complete value.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,19 +29,24 @@ _STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _VALUE_ENDS = r"(?=\s*+[,\]}])"
 
+# The envelope's keys are Unicode noncharacters, which are reserved for a program's own use.
+_OPENING, _CLOSING = chr(0xFDD1), chr(0xFDD2)
+
 
 def _enveloped(text: Column | str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    opening, closing = map(json.dumps, (_OPENING, _CLOSING))
+    return F.concat(F.lit(f'{{"parts":{{{opening}:['), text, F.lit(f"],{closing}:null}}}}"))
 
 
 def _opened(envelope: Column, kind: str) -> Column:
     """The parsed envelope as an array of one, so that a lambda can use it more than once."""
-    layout = f"values array<{kind}>, closed boolean, rejected string"
+    layout = f"parts map<string, array<{kind}>>, rejected string"
     return F.array(F.from_json(envelope, layout, _STRICT))
 
 
 def _holds_one_value(opened: Column) -> Column:
-    return (opened["closed"] & (F.size(opened["values"]) == 1)).eqNullSafe(True)
+    intact = F.map_keys(opened["parts"]) == F.lit([_OPENING, _CLOSING])
+    return (intact & (F.size(opened["parts"][_OPENING]) == 1)).eqNullSafe(True)
 
 
 def _is_sound(envelope: Column) -> Column:
@@ -69,7 +76,7 @@ def parse_strictly(text: Column | str, kind: str) -> Column:
 
     def value(opened: Column) -> Column:
         sound = opened["rejected"].isNull() | _is_sound(opened["rejected"])
-        return F.when(_holds_one_value(opened) & sound, opened["values"][0])
+        return F.when(_holds_one_value(opened) & sound, opened["parts"][_OPENING][0])
 
     return once(F.transform(_opened(_enveloped(text), kind), value)[0])
 

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hardwood.functions.json_text import parse_strictly, quote_numbers
+from hardwood.functions.json_text import once, parse_strictly, quote_numbers
+from hardwood.operators.key_set import KeySet
 from hardwood.operators.ranking import first_per_group
+from hardwood.session import materialize
 
 
 @dataclass(frozen=True)
@@ -33,22 +35,21 @@ PLAY_BY_PLAY = DocumentKind(
 )
 
 # Game logs, players and teams: a list of column headers, and rows of cells in that order.
+# Lists are read as text and their elements parsed one by one, so that junk voids no neighbour.
 RESULT_SET = DocumentKind(
     subject=("league_id", "season"),
-    outline="struct<resultSets array<struct<headers array<string>, rowSet array<array<string>>>>>",
-    records="get(outline.resultSets, 0)",
+    outline="struct<resultSets array<string>>",
+    records="from_json(get(outline.resultSets, 0), 'headers array<string>, rowSet array<string>')",
     usable="size(records.headers) > 0 AND size(records.rowSet) > 0",
     numbers_as_written=True,
 )
 
 SCHEDULE = DocumentKind(
     subject=("league_id", "season"),
-    outline="""struct<leagueSchedule struct<gameDates array<struct<
-        gameDate string,
-        games array<struct<
-            gameId string, gameStatus string,
-            homeTeam struct<teamId string>, awayTeam struct<teamId string>>>>>>>""",
-    records="outline.leagueSchedule.gameDates",
+    outline="struct<leagueSchedule struct<gameDates array<string>>>",
+    records="""transform(
+        outline.leagueSchedule.gameDates,
+        listed -> from_json(listed, 'gameDate string, games array<string>'))""",
     usable="exists(records, listed -> size(listed.games) > 0)",
 )
 
@@ -67,7 +68,7 @@ def with_records(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     text = quote_numbers("raw_content") if kind.numbers_as_written else "raw_content"
     return (
         documents.withColumn("outline", parse_strictly(text, kind.outline))
-        .withColumn("records", F.expr(kind.records))
+        .withColumn("records", once(F.expr(kind.records)))
         .withColumn("records", F.expr(f"CASE WHEN {kind.usable} THEN records END"))
         .drop("outline")
     )
@@ -84,23 +85,37 @@ def without_repeats(documents: DataFrame, kind: DocumentKind) -> DataFrame:
 
 
 def newest_usable(documents: DataFrame, kind: DocumentKind) -> DataFrame:
-    """The newest usable download of each subject, with ``records`` in place of its text."""
-    return first_per_group(usable_documents(documents, kind), kind.subject, [F.desc("ingested_at")])
+    """The newest usable download of each subject, with ``records`` in place of its text.
+
+    Only the newest is parsed. A subject's older downloads, however old, are parsed if that failed.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, kind.subject, [F.desc("ingested_at")])
+
+    latest = materialize(with_records(newest(documents), kind).drop("raw_content"))
+    failed = KeySet(latest.where("records IS NULL").select(*kind.subject))
+    if failed.is_empty:
+        return latest
+    older = newest(usable_documents(failed.select(documents), kind))
+    return latest.where("records IS NOT NULL").unionByName(older)
 
 
 def unpack_result_set(documents: DataFrame, columns: list[str]) -> DataFrame:
     """One row per row of parsed result sets, with the named cells as text.
 
     Cells are found by the headers of their own document, case ignored; a missing header or cell
-    gives null. The documents' own columns are kept, and so are their lower-cased ``headers``.
+    gives null, and so does every cell of a row that is no list. The documents' own columns are
+    kept, and so are their lower-cased ``headers``.
     """
     envelope = [name for name in documents.columns if name != "records"]
     wanted = ", ".join(f"'{name}'" for name in columns)
     places = f"transform(array({wanted}), name -> int(array_position(headers, name)) - 1)"
     cells = [f"get(cells, places[{index}]) AS `{name}`" for index, name in enumerate(columns)]
+    rows = "transform(records.rowSet, text -> from_json(text, 'array<string>'))"
     return (
         documents.selectExpr("*", "transform(records.headers, name -> lower(name)) AS headers")
         .withColumn("places", F.expr(places))
-        .selectExpr(*envelope, "headers", "places", "explode(records.rowSet) AS cells")
+        .selectExpr(*envelope, "headers", "places", f"explode({rows}) AS cells")
         .selectExpr(*envelope, "headers", *cells)
     )

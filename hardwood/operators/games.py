@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hardwood.functions.dates import parse_instant
+from hardwood.functions.json_text import once
 from hardwood.functions.numbers import integer_sql, whole_number_sql
 from hardwood.functions.text import first_non_empty, strip
 from hardwood.operators.documents import (
@@ -27,28 +29,56 @@ CODELESS_HOME, CODELESS_AWAY = "HOME", "AWAY"
 _SCHEDULE_DATE = r"\A(\d\d)/(\d\d)/(\d{4}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _LOG_DATE = r"\A\d{4}-\d\d-\d\d\z"
 
+_LISTED_GAME = """gameId string, gameStatus string, gameDateTimeUTC string, seriesText string,
+    homeTeam string, awayTeam string"""
+_LISTED_TEAM = "teamId string, teamTricode string"
 
-def flatten_schedule(documents: DataFrame) -> DataFrame:
-    """One row per game listed in each league's newest usable schedule, gaps and repeats kept."""
+
+def schedule_entries(schedules: DataFrame) -> DataFrame:
+    """One row per entry of parsed schedules. ``fields`` has all that it says, as text.
+
+    An entry that is no object gives a row of nulls under its date.
+    """
     written = F.col("listed.gameDate")
     iso_date = F.regexp_replace(written, _SCHEDULE_DATE, "$3-$1-$2")
+    teams = {side: F.from_json(f"game.{side}Team", _LISTED_TEAM) for side in ("home", "away")}
     return (
-        newest_usable(documents, SCHEDULE)
-        .select("league_id", "season", F.explode("records").alias("listed"))
+        schedules.select("league_id", "season", "ingested_at", F.explode("records").alias("listed"))
         .withColumn("game_date", F.when(written.rlike(_SCHEDULE_DATE), iso_date.try_cast("date")))
-        .withColumn("game", F.explode("listed.games"))
+        .withColumn("entry", F.explode("listed.games"))
+        .withColumn("game", once(F.from_json("entry", _LISTED_GAME)))
+        .withColumns({**teams, "tipoff": F.col("game.gameDateTimeUTC")})
+        .withColumn("tipoff_at", parse_instant("tipoff"))
         .selectExpr(
             "league_id",
             "season",
             "game.gameId AS game_id",
             "game_date",
             f"{integer_sql('game.gameStatus')} AS game_status",
-            f"{integer_sql('game.homeTeam.teamId')} AS home_team_id",
-            f"{integer_sql('game.awayTeam.teamId')} AS away_team_id",
+            "tipoff_at",
+            "game.seriesText AS series_text",
+            f"{integer_sql('home.teamId')} AS home_team_id",
+            "home.teamTricode AS home_tricode",
+            f"{integer_sql('away.teamId')} AS away_team_id",
+            "away.teamTricode AS away_tricode",
+            "ingested_at",
+            "from_json(entry, 'map<string, string>') AS fields",
         )
     )
 
 
+def current_schedule(documents: DataFrame) -> DataFrame:
+    """Every field of each game in each league's newest usable schedule, and when it was fetched."""
+    return schedule_entries(newest_usable(documents, SCHEDULE))
+
+
+def flatten_schedule(documents: DataFrame) -> DataFrame:
+    """One row per game listed in each league's newest usable schedule, gaps and repeats kept."""
+    return current_schedule(documents).select(
+        "league_id", "season", "game_id", "game_date", "game_status", "home_team_id", "away_team_id"
+    )
+
+
 def recent_final_games(schedule: DataFrame, as_of: dt.date, days: int = RELOAD_DAYS) -> DataFrame:
     """The ids of the finished games dated one to ``days`` days before ``as_of``."""
     recent = F.date_diff(F.lit(as_of), "game_date").between(1, days)

@@ -21,7 +21,10 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
         self._keys = keys.distinct()
-        self._filter = _as_filter(keys.select(self.columns[0]).distinct())
+        listed = _listed(keys.select(self.columns[0]).distinct())
+        # True only if that is known without a further job.
+        self.is_empty = listed == []
+        self._filter = None if listed is None else _as_filter(self.columns[0], listed)
         self._filter_decides = self._filter is not None and len(self.columns) == 1
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -43,14 +46,16 @@ class KeySet:
         return lookup_join(rows, self._keys, self.columns, how)
 
 
-def _as_filter(ids: DataFrame) -> Column | None:
+def _listed(ids: DataFrame) -> list[str] | None:
     ((name, kind),) = ids.dtypes
     if kind != "string":
         return None
     most = int(ids.sparkSession.conf.get(MAX_LISTED_KEYS, str(_DEFAULT_LISTED_KEYS)))
     # In hexadecimal, an id needs no escaping, whatever it contains.
     listed = [row[0] for row in ids.select(F.hex(name)).limit(most + 1).collect()]
-    if len(listed) > most or None in listed:
-        return None
+    return None if len(listed) > most or None in listed else listed
+
+
+def _as_filter(name: str, listed: list[str]) -> Column:
     literals = ", ".join(f"string(X'{digits}')" for digits in listed)
     return F.expr(f"`{name}` IN ({literals})" if listed else "false")

@@ -46,8 +46,9 @@ def test_rows_stay_in_the_jvm_and_are_never_crossed(spark, data_dir, plan, query
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan(query(spark, data_dir)))
 
 
+# A result set is parsed in steps: the document, with its check, then its first set, then each row.
 @pytest.mark.parametrize(
-    "query, parses", [(lake.pbp_silver, 6), (lake.game_results, 2), (live.fact_sheets_shots, 2)]
+    "query, parses", [(lake.pbp_silver, 6), (lake.game_results, 4), (live.fact_sheets_shots, 2)]
 )
 def test_filters_do_not_repeat_the_parsing(spark, data_dir, query, parses):
     with default_settings(spark, {"spark.sql.debug.maxToStringFields": 1000}):
