@@ -5,13 +5,17 @@ be read or has another kind of path is skipped. ``ingested_at`` is the start of
 the path names.
 """
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood.operators.ranking import first_per_group
-from hardwood.operators.reshape import no_rows
+from hardwood.operators.reshape import no_rows, union_batches
 from hardwood.operators.skew import lookup_join
 from hardwood.schemas import GAME_DOCUMENTS, Schema
+from hardwood.session import materialize
 from hardwood.sources.storage import Folder
 
 UNKNOWN = "N/A"
@@ -20,20 +24,28 @@ UNKNOWN = "N/A"
 _GAME_PATH = r"/(\d{4}/\d\d/\d\d)/([^/]+)_raw\.json\z"
 _SNAPSHOT_PATH = r"/ingested_at=(\d{4}-\d\d-\d\d)/([^/]+)\.json\z"
 
+_log = logging.getLogger(__name__)
+
+
+def _open_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True,
+        pathGlobFilter="*.json",
+        ignoreMissingFiles=True,
+        ignoreCorruptFiles=True,
+    )
+    return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+
 
 def _read_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
+    """A row per file. A file is opened only if its ``raw_content`` is asked for."""
     if Folder(spark, folder).has("*"):
-        reader = spark.read.format("binaryFile").options(
-            recursiveFileLookup=True,
-            pathGlobFilter="*.json",
-            ignoreMissingFiles=True,
-            ignoreCorruptFiles=True,
-        )
-        files = reader.load(folder)
+        files = _open_files(spark, [folder])
     else:
         files = no_rows(spark, Schema.of("path string, content binary"))
     day = F.translate(F.regexp_extract("path", path_pattern, 1), "/", "-")
     return files.select(
+        "path",
         F.regexp_extract("path", path_pattern, 2).alias("name"),
         F.col("content").cast("string").alias("raw_content"),
         F.concat(day, F.lit(" 00:00:00Z")).try_cast("timestamp").alias("ingested_at"),
@@ -57,9 +69,29 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 def scan_game_documents(worklist: DataFrame, folder: str) -> DataFrame:
     """The latest file of each game on a worklist (``game_id``, ``season``), under its season.
 
-    Games without a file are skipped, and files of other games are ignored.
+    The choice is made from the paths, and only the chosen files are opened. Games without a file
+    are skipped. A file that cannot be read is reported in the log, and the day before stands in.
     """
-    files = read_game_files(worklist.sparkSession, folder).drop("season")
-    wanted = lookup_join(files, worklist.select("game_id", "season"), ["game_id"])
-    latest = first_per_group(wanted, ["game_id"], [F.desc("ingested_at")])
-    return latest.select(GAME_DOCUMENTS.names)
+    spark = worklist.sparkSession
+    listed = _read_files(spark, folder, _GAME_PATH)
+    listed = listed.selectExpr("path", "name AS game_id", "ingested_at")
+    candidates = lookup_join(listed, worklist.select("game_id", "season"), ["game_id"])
+    found = [no_rows(spark, GAME_DOCUMENTS)]
+    while True:
+        chosen = materialize(first_per_group(candidates, ["game_id"], [F.desc("ingested_at")]))
+        # These are some of the paths that Spark has gathered already, to list the folder.
+        paths = [path for (path,) in chosen.select("path").collect()]
+        if not paths:
+            return union_batches(*found)
+        texts = _open_files(spark, paths).selectExpr("path", "string(content) AS raw_content")
+        files = chosen.join(materialize(texts), "path", "left")
+        found.append(files.where("raw_content IS NOT NULL").select(GAME_DOCUMENTS.names))
+        unread = files.where("raw_content IS NULL")
+        skipped = [path for (path,) in unread.select("path").collect()]
+        if not skipped:
+            return union_batches(*found)
+        for path in skipped:
+            _log.warning("Skipped %s, which cannot be read", path)
+        failures = unread.selectExpr("game_id", "ingested_at AS failed_at")
+        older = lookup_join(candidates, failures, ["game_id"]).where("ingested_at < failed_at")
+        candidates = older.drop("failed_at")

@@ -29,6 +29,27 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._files.isFile(self._location)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def create(self) -> None:
+        """Make the folder, unless something is there already."""
+        if not self.exists():
+            self._files.mkdirs(self._location)
+
+    def qualified(self) -> str:
+        """The path as a URI that names its file system, for tools that have another default."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
+    def contains(self, name: str) -> bool:
+        """Whether there is an entry of exactly this name. Nothing is listed."""
+        return self._files.exists(self._entry(name))
+
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files under an entry, and their bytes."""
+        summary = self._files.getContentSummary(self._entry(name))
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
         return bool(self._files.globStatus(self._entry(pattern)))
@@ -64,10 +85,21 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
 
+    def hand_over(self, name: str, destination: Folder) -> None:
+        """Move an entry to a path that is still free, where it appears all at once."""
+        if destination.exists() or not self._files.rename(self._entry(name), destination._location):
+            raise OSError(f"Could not create {destination.path}")
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
 
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """The name of the folder in which Spark files a partition value."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, None if value is None else str(value))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that holds rows as Parquet in the shared folder, until the block ends.

@@ -1,16 +1,19 @@
 """The layers and their loads, on hand-worked games. All names and plays are made up."""
 
+import dataclasses
 import datetime as dt
+import json
 from pathlib import Path
 
 import pytest
 
 from hardwood.operators import serving, validation
 from hardwood.operators.actions import newest_actions
-from hardwood.operators.audits import action_field_census, document_inventory
+from hardwood.operators.audits import action_field_census, document_inventory, failed_downloads
 from hardwood.operators.box_scores import credited_box_scores, gold_box_scores, loaded_box_scores
 from hardwood.operators.dimensions import players_silver, teams_silver
-from hardwood.operators.games import recent_final_games
+from hardwood.operators.documents import RESULT_SET, newest_usable
+from hardwood.operators.games import current_schedule, game_catalog, recent_final_games
 from hardwood.operators.reshape import conform_schema, normalize_columns
 from hardwood.plans import bronze, dimension_loads, game_loads
 from hardwood.schemas import BOX_SCORES, GAME_DOCUMENTS, LEAGUE_DOCUMENTS, Schema
@@ -117,6 +120,59 @@ def test_a_number_in_a_text_column_keeps_its_digits(spark):
     assert values(players, "player_id", "college") == [(10, "12.50")]
 
 
+def league_documents(spark, *contents: str):
+    """One league's downloads on the first days of a month."""
+    rows = [
+        result_set("2024-25", f"2025-01-0{day}", [], []) | {"raw_content": content}
+        for day, content in enumerate(contents, 1)
+    ]
+    return frame(spark, LEAGUE_DOCUMENTS, rows)
+
+
+def game_log(rows: list, *later_sets) -> str:
+    return json.dumps({"resultSets": [{"headers": ["GAME_ID"], "rowSet": rows}, *later_sets]})
+
+
+# The junk in these documents is made up for the test.
+@pytest.mark.parametrize(
+    "newest, games, failures",
+    [
+        (game_log([["new"]], "note"), ["new"], []),
+        (game_log([["new"]], [1]), ["new"], []),
+        (game_log([["a"], "-", {"b": 1}, None, 7, ["c"]]), ["a", "c"], []),
+        (game_log([["new"]]) + '],"x":[1', ["old"], [("malformed",)]),
+        (game_log([["new"]]) + '],"closed":true} and more', ["old"], [("malformed",)]),
+        ('{"resultSets": ["note"]}', ["old"], [("no_records",)]),
+    ],
+)
+def test_junk_in_a_result_set_voids_nothing_else(spark, newest, games, failures):
+    documents = league_documents(spark, game_log([["old"]]), newest)
+    assert values(game_catalog(documents), "game_id") == [(game,) for game in games]
+    assert values(failed_downloads({"logs": (documents, RESULT_SET)}), "reason") == failures
+
+
+def test_junk_in_a_schedule_voids_nothing_else(spark):
+    # The junk entries are made up for the test.
+    first = {"gameId": "a", "homeTeam": "TBD", "awayTeam": {"teamId": 2, "teamTricode": "BBB"}}
+    listed = {"gameDate": "03/08/2026 00:00:00", "games": [first, "TBD", {"gameId": "c", "x": 1}]}
+    content = json.dumps({"leagueSchedule": {"gameDates": ["soon", listed, {"games": "none"}]}})
+    found = current_schedule(league_documents(spark, content))
+    assert values(found.selectExpr("game_id", "day(game_date)", "away_tricode", "fields.x")) == [
+        ("a", 8, "BBB", None),
+        ("c", 8, None, "1"),
+        (None, 8, None, None),
+    ]
+
+
+def test_an_older_download_is_parsed_only_if_the_newest_failed(spark):
+    tripwire = "assert_true(NOT contains(raw_content, 'old'), 'parsed') IS NULL"
+    kind = dataclasses.replace(RESULT_SET, usable=f"{tripwire} AND {RESULT_SET.usable}")
+    old, new = game_log([["old"]]), game_log([["new"]])
+    assert newest_usable(league_documents(spark, old, new), kind).count() == 1
+    with pytest.raises(Exception, match="parsed"):
+        newest_usable(league_documents(spark, old, "{}"), kind).count()
+
+
 def test_teams_take_their_slug_only_without_an_abbreviation_column(spark):
     headers = ["TeamID", "TeamCity", "TeamName", "TeamSlug"]
     documents = [
@@ -252,6 +308,24 @@ def test_landed_files_are_read_whole_and_broken_ones_stop_nothing(spark, tmp_pat
     assert set(values(found, "ingested_date")) == {(dt.date(2026, 3, 9),)}
 
 
+def test_only_chosen_files_are_read_and_unreadable_ones_are_reported(spark, tmp_path, caplog):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in file_systems)
+
+    folder, size = tmp_path / "landed files", 100_000
+    write_files(folder, {f"2026/03/08/{game}_raw.json": b"x" * size for game in range(100)})
+    worklist, before = frame(spark, GAME_DOCUMENTS, [{"game_id": "7"}]), bytes_read()
+    assert values(scan_game_documents(worklist, str(folder)), "game_id") == [("7",)]
+    assert size <= bytes_read() - before < 2 * size and "Skipped" not in caplog.text
+
+    # A made-up checksum that does not fit makes the newer file unreadable.
+    checksum = b"crc\0" + (512).to_bytes(4) + b"none"
+    write_files(folder / "2026/03/09", {"7_raw.json": b"{}", ".7_raw.json.crc": checksum})
+    assert values(scan_game_documents(worklist, str(folder)), "raw_content") == [("x" * size,)]
+    assert "2026/03/09/7_raw.json, which cannot be read" in caplog.text
+
+
 def test_the_leaderboard_narrows_by_day_game_and_name(spark):
     first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
     rows = [
