@@ -9,11 +9,12 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hardwood.operators import serving
-from hardwood.operators.games import extract_team_names
+from hardwood.operators.games import current_schedule, extract_team_names
 from hardwood.plans import bronze, dimension_loads, game_loads
 from hardwood.plans.schema_check import check_layers
 from hardwood.queries.catalog import all_queries
@@ -21,7 +22,8 @@ from hardwood.schemas import GAME_DOCUMENTS
 from hardwood.session import build_session
 from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
-from hardwood.sources.topics import open_topic, stream_parquet
+from hardwood.sources.storage import Folder
+from hardwood.sources.topics import EARLIEST, LATEST, open_topic, stream_parquet
 from hardwood.streaming import arrivals, broadcast, enrichment, ledger, narration
 from hardwood.streaming.game_views import ALL_VIEWS
 from hardwood.streaming.lake_refresh import keep_lake_current
@@ -38,6 +40,7 @@ _OPTIONS = {
     "day": {"type": dt.date.fromisoformat, "help": "only this game day"},
     "game": {"help": "only this game id"},
     "search": {"help": "only players whose name matches this regular expression"},
+    "picks": {"nargs": "+", "type": int, "help": "positions on the leaderboard; four are shown"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "save_to": {"help": "write all rows to this new Parquet folder, rather than show the first"},
     "source": {"type": open_topic, "help": f"the raw messages: {_TOPIC}"},
@@ -46,6 +49,12 @@ _OPTIONS = {
     "output": {"help": "the folder for the job's tables"},
     "checkpoints": {"help": "the shared folder in which the job keeps its progress"},
     "interval": {"help": "keep running at this pace, such as '5 seconds', rather than catch up"},
+    "start": {
+        "choices": [EARLIEST, LATEST],
+        "default": EARLIEST,
+        "help": "where in the topic the first start begins; a restart resumes where it stopped",
+    },
+    "batch_size": {"type": int, "help": "the most Kafka messages, or files, in one batch"},
 }
 
 
@@ -66,9 +75,9 @@ def import_actions(spark, landing, lake):
     game_loads.import_box_scores(Lake(spark, lake), actions)
 
 
-def rebuild(spark, lake):
-    """Derive silver and gold again from the archived documents."""
-    game_loads.rebuild_from_archive(Lake(spark, lake))
+def rebuild(spark, lake, save_to=None):
+    """Derive silver and gold again from the archive, and list what became of each game."""
+    _deliver(game_loads.rebuild_from_archive(Lake(spark, lake)), save_to)
 
 
 def refresh_players(spark, landing, lake, run_date):
@@ -107,25 +116,67 @@ def leaderboard(spark, lake, season, day=None, game=None, search=None, save_to=N
     _deliver(serving.leaderboard(gold, season, day, game, search), save_to)
 
 
+def season_list(spark, lake, save_to=None):
+    """List the seasons in the gold table, newest first."""
+    _deliver(serving.season_overview(Lake(spark, lake).box_scores.read()), save_to)
+
+
+def game_list(spark, lake, season, day=None, save_to=None):
+    """List a season's games in the gold table, or those of one day."""
+    gold = Lake(spark, lake).box_scores.read()
+    _deliver(serving.game_list(serving.filter_box_scores(gold, season, day)), save_to)
+
+
+def summary(spark, lake, season, day=None, game=None, search=None, save_to=None):
+    """Give a season's latest game day, and the number of selected player games."""
+    gold = Lake(spark, lake).box_scores.read()
+    _deliver(serving.selection_summary(gold, season, day, game, search), save_to)
+
+
+def compare(spark, lake, season, picks, day=None, game=None, search=None, save_to=None):
+    """Compare the player games at some positions of a leaderboard."""
+    gold = Lake(spark, lake).box_scores.read()
+    selected = serving.filter_box_scores(gold, season, day, game, search)
+    _deliver(serving.compare_players(selected, picks), save_to)
+
+
+def schedule(spark, landing, save_to=None):
+    """Give the current schedule, with every field of each game."""
+    _deliver(current_schedule(Landing(spark, landing).documents("schedule_documents")), save_to)
+
+
 def query(spark, name, landing, save_to=None):
     """Run one of the ready-made queries."""
     _deliver(all_queries()[name](spark, landing), save_to)
 
 
-def live_enrich(spark, landing, source, events, output, checkpoints, interval=None):
+def live_enrich(
+    spark,
+    landing,
+    source,
+    events,
+    output,
+    checkpoints,
+    interval=None,
+    start=EARLIEST,
+    batch_size=None,
+):
     """Archive the raw live messages, and publish them as enriched events."""
 
     def load_names() -> DataFrame:
         return extract_team_names(Landing(spark, landing).read("matchup_documents"))
 
+    Folder(spark, Landing(spark, landing).path("matchup_documents")).create()
     run = StreamRun(spark, output, checkpoints, interval)
-    enrichment.run_live_job(run, source, load_names, events)
+    enrichment.run_live_job(run, replace(source, batch_size=batch_size), load_names, events, start)
 
 
-def live_broadcast(spark, events, narrator, output, checkpoints, interval=None):
+def live_broadcast(
+    spark, events, narrator, output, checkpoints, interval=None, start=EARLIEST, batch_size=None
+):
     """Keep the game registry, scoreboard, digests and narration feed from enriched events."""
     run = StreamRun(spark, output, checkpoints, interval)
-    stream = enrichment.from_messages(events.read(spark))
+    stream = enrichment.from_messages(run.subscribe(replace(events, batch_size=batch_size), start))
     wait_for(
         broadcast.keep_registry(run, stream),
         broadcast.keep_scoreboard(run, stream),
@@ -134,9 +185,10 @@ def live_broadcast(spark, events, narrator, output, checkpoints, interval=None):
     )
 
 
-def live_stats(spark, source, output, checkpoints, interval=None):
+def live_stats(spark, source, output, checkpoints, interval=None, start=EARLIEST, batch_size=None):
     """Keep the live actions, their statistics and the feed's health from raw messages."""
-    run, messages = StreamRun(spark, output, checkpoints, interval), source.read(spark)
+    run = StreamRun(spark, output, checkpoints, interval)
+    messages = run.subscribe(replace(source, batch_size=batch_size), start)
     wait_for(
         ledger.keep_ledger(run, messages, ALL_VIEWS),
         arrivals.keep_delivery_log(run, messages),
@@ -144,17 +196,18 @@ def live_stats(spark, source, output, checkpoints, interval=None):
     )
 
 
-def follow_documents(spark, landing, lake, checkpoints, interval=None):
+def follow_documents(spark, landing, lake, checkpoints, interval=None, batch_size=None):
     """Keep silver and gold current as game documents land."""
     folder = Landing(spark, landing).path("game_documents")
     run = StreamRun(spark, lake, checkpoints, interval)
-    wait_for(keep_lake_current(run, stream_parquet(spark, folder, GAME_DOCUMENTS)))
+    wait_for(keep_lake_current(run, stream_parquet(spark, folder, GAME_DOCUMENTS, batch_size)))
 
 
 _COMMANDS: list[Callable] = [
     *(daily_refresh, backfill_games, import_actions, rebuild),
     *(refresh_players, backfill_players, refresh_teams, backfill_teams),
-    *(quarantine, check_schemas, leaderboard, query),
+    *(quarantine, check_schemas, schedule, query),
+    *(season_list, game_list, leaderboard, summary, compare),
     *(live_enrich, live_broadcast, live_stats, follow_documents),
 ]
 

@@ -104,7 +104,9 @@ def live_narration_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of a rehearsal: events are published, then narrated by the repeatable stand-in."""
     run = scratch_run(spark)
     published = FolderTopic(f"{run.output}/events")
-    wait_for(enrichment.publish_events(run, _event_stream(spark, data_dir), published))
+    messages = _message_stream(spark, data_dir)
+    load_names = partial(game_team_names, spark, data_dir)
+    wait_for(enrichment.publish_events(run, messages, load_names, published))
     events = enrichment.from_messages(published.read(spark))
     wait_for(narration.keep_narration_feed(run, events, narration.fingerprint_narrator))
     return narration.read_feed(run)
@@ -130,7 +132,7 @@ def live_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live messages that were set aside because they are not plays, each with the reason."""
     run = scratch_run(spark)
     wait_for(ledger.keep_ledger(run, _message_stream(spark, data_dir)))
-    return run.read(ledger.SET_ASIDE).drop("batch_id")
+    return run.read(ledger.SET_ASIDE)
 
 
 def live_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:

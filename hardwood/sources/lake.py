@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from hardwood import schemas
 from hardwood.schemas import Schema
 from hardwood.session import new_workspace
+from hardwood.sources.partitioned import PartitionedFiles
 from hardwood.sources.table import Table
 
 _BY_DAY = ("year", "month", "day")
@@ -52,10 +53,11 @@ class Lake:
         return self._by_season("silver/teams", schemas.TEAMS)
 
     @property
-    def applied_documents(self) -> Table:
+    def applied_documents(self) -> PartitionedFiles:
         """The log of the downloads that the streaming load has applied."""
-        return self._table(
-            "silver/applied_documents",
+        return PartitionedFiles(
+            self.spark,
+            f"{self.root}/silver/applied_documents",
             Schema.of("game_id string, loaded_at timestamp, season string"),
             key=("game_id",),
             partition_by=("season",),

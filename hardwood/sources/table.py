@@ -1,35 +1,25 @@
 """A partitioned Parquet table whose rows can be replaced by key."""
 
-import datetime as dt
 import json
-import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood.operators.key_set import KeySet
-from hardwood.operators.reshape import conform_schema, no_rows, union_batches
+from hardwood.operators.reshape import conform_schema, union_batches
 from hardwood.schemas import Schema
-from hardwood.session import JOB_SETTINGS, default_settings, materialize_as_table
-from hardwood.sources.storage import Folder, ScratchFolder
+from hardwood.session import materialize_as_table, run_together
+from hardwood.sources.partitioned import EMPTY_TEXT_FOLDER, PLACEHOLDER, PartitionedFiles
+from hardwood.sources.storage import Folder, partition_folder
 
-# Spark files empty text and null under the same folder name, so empty text gets its own.
-_EMPTY_TEXT_FOLDER = "__EMPTY__"
-_PLACEHOLDER = "_placeholder"
 
-_log = logging.getLogger(__name__)
+class Table(PartitionedFiles):
+    """A change opens and rewrites only the partitions that hold or receive its keys.
 
-
-def _awaits_publishing(stage: Folder) -> bool:
-    return stage.has("_ready") and not stage.has("_published")
-
-
-class Table:
-    """Parquet files in folders by ``partition_by``, changed by one writer at a time.
-
-    A change rewrites only the partitions that it touches. Their new content is staged in full
-    first, so a write that stops halfway is finished by the next one and loses nothing.
+    If a key does not say in which partitions it lies, a small side table does: ``_locations`` has
+    a row for each key and partition that it was ever written to.
 
     Dynamic overwrite cannot clear a partition, so one that loses all its rows keeps a single
     row of nulls, marked ``_placeholder``. :meth:`read` hides it.
@@ -47,142 +37,121 @@ class Table:
         partition_by: Sequence[str],
         merge_schema: bool = False,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self.partition_by = list(partition_by)
-        self._declared = schema
+        super().__init__(spark, path, schema, key, partition_by)
         self._merge_schema = merge_schema
-        self._folder = Folder(spark, self.path)
-
-    def exists(self) -> bool:
-        """Whether any rows were ever written."""
-        return self._folder.has(f"{self.partition_by[0]}=*")
+        self._locations = None
+        if not set(partition_by) <= set(key):
+            columns = schema.only(*key).plus("_folder string, part int")
+            self._locations = PartitionedFiles(
+                spark, f"{self.path}/_locations/keys", columns, key, ["part"]
+            )
 
     def schema(self) -> Schema:
         """The declared schema, or the latest one that a write has changed it to."""
-        versions = self._folder.names("_schema-*.json")
+        versions = self.root.names("_schema-*.json")
         if not versions:
             return self._declared
-        return Schema(json.loads(self._folder.read_text(versions[-1])), self._declared.required)
-
-    def read(self, since: dt.date | None = None) -> DataFrame:
-        """All rows. Filters on the partition columns skip whole folders.
-
-        If the first partition column is a date, folders before ``since`` are not even listed.
-        """
-        schema, roots = self.schema(), [self.path] if self.exists() else []
-        if since is not None:
-            days = self._folder.names(f"{self.partition_by[0]}=*")
-            roots = [f"{self.path}/{day}" for day in days if day.partition("=")[2] >= str(since)]
-        if not roots:
-            return no_rows(self.spark, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with default_settings(self.spark, listing):
-            reader = self.spark.read.schema(schema.plus(f"{_PLACEHOLDER} boolean").ddl)
-            rows = reader.option("basePath", self.path).parquet(*roots)
-        rows = rows.where(f"{_PLACEHOLDER} IS NULL")
-        return conform_schema(self._rename_folders(rows, _EMPTY_TEXT_FOLDER, ""), schema)
+        return Schema(json.loads(self.root.read_text(versions[-1])), self._declared.required)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """For the table's writer: the stored rows that agree with some row of ``keys``."""
+        """For the table's writer: the stored rows that have the key of some row of ``keys``."""
         self.recover()
-        rows = self.read()
         if not self.exists():
-            return rows
-        if set(self.partition_by) <= set(keys.columns):
-            rows = self._in_folders(rows, self._folders_of(keys))
-        return KeySet(keys).select(rows)
+            return self.read()
+        wanted = KeySet(keys)
+        return wanted.select(self._in_folders(self._locate(keys, wanted)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        self.recover()
-        self._write(conform_schema(rows, self.schema()), "append")
+        self._note_locations(rows)
+        super().append(rows)
 
-    def replace(self, rows: DataFrame, also_delete: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, also_delete: DataFrame | None = None, stored: bool = False
+    ) -> None:
         """Put ``rows`` in place of all stored rows with their keys, wherever those lie.
 
         The keys in ``also_delete`` lose their rows too, even if no new ones come for them.
-        Empty input changes nothing, and neither does repeating a call.
+        Empty input changes nothing, and neither does repeating a call. ``stored`` says that the
+        rows are cheap to read twice.
         """
         incoming = dict(rows.dtypes)
         missing = sorted({*self.key, *self.partition_by} - set(incoming))
         if missing:
             raise ValueError(f"Rows for {self.path} lack the columns {missing}")
         self.recover()
-        stored = self.schema().types
-        schema = Schema({**stored, **incoming} if self._merge_schema else incoming)
+        before = self.schema().types
+        schema = Schema({**before, **incoming} if self._merge_schema else incoming)
         whole_partitions = set(self.key) == set(self.partition_by) and also_delete is None
-        if not self.exists() or (whole_partitions and schema.types == stored):
+        if not self.exists():
+            self._create(rows, schema, stored)
+        elif whole_partitions and schema.types == before:
             self._write(rows, "overwrite")
-            self._record(schema)
-            return
-        stage = ScratchFolder(self.spark, f"{self.path}/_staged")
-        try:
-            if self._stage(stage, conform_schema(rows, schema), also_delete):
-                stage.create_text("_ready", json.dumps(schema.types))
-                self._publish(stage)
-        finally:
-            if not _awaits_publishing(stage):
-                stage.remove()
-
-    def recover(self) -> None:
-        """Finish a replacement that was fully staged when its writer stopped."""
-        if not self._folder.has("_staged/*/_ready"):
-            return
-        stages = self._folder.subfolder("_staged")
-        for stage in map(stages.subfolder, stages.names()):
-            if _awaits_publishing(stage):
-                _log.warning("Finishing the write that stopped at %s", stage.path)
-                self._publish(stage)
-
-    def _stage(self, stage: Folder, rows: DataFrame, also_delete: DataFrame | None) -> bool:
+        else:
+            self._rewrite(partial(self._stage, conform_schema(rows, schema), also_delete), schema)
+
+    def _create(self, rows: DataFrame, schema: Schema, stored: bool) -> None:
+        also = [lambda: self._note_locations(rows)] if stored else []
+        run_together(self.spark, lambda: self._write(rows, "overwrite"), *also)
+        self._record(schema)
+        if self.exists():
+            self._complete_locations(all_noted=stored)
+
+    def _stage(self, rows: DataFrame, also_delete: DataFrame | None, stage: Folder) -> bool:
         """Write the new content of the touched partitions, and tell whether there are any."""
         schema, old_types = Schema(dict(rows.dtypes)), self.schema().types
-        stored = conform_schema(self.read(), schema)
         incoming = materialize_as_table(rows, f"{stage.path}/incoming")
-        keyed = [incoming] if also_delete is None else [incoming, also_delete]
-        replaced = KeySet(union_batches(*(part.select(self.key) for part in keyed)))
-
         receiving, vacated = self._folders_of(incoming), set()
-        if also_delete is not None or not set(self.partition_by) <= set(self.key):
-            vacated = self._folders_of(replaced.select(stored)) - receiving
+        if not receiving and also_delete is None:
+            return False
+        keyed = [incoming] if also_delete is None else [incoming, also_delete]
+        keys = union_batches(*(part.select(self.key) for part in keyed))
+        replaced = KeySet(keys)
+        if also_delete is not None or self._locations:
+            if elsewhere := self._locate(keys, replaced) - receiving:
+                vacated = self._folders_of(replaced.select(self._in_folders(elsewhere)))
         if not receiving and not vacated:
             return False
 
         # Files with the old type of a column could not be read any more, so all are rewritten.
         retyped = any(old_types.get(name, kind) != kind for name, kind in schema.types.items())
-        rewritten = stored if retyped else self._in_folders(stored, receiving | vacated)
-        kept = replaced.exclude(rewritten)
+        rewritten = self.read() if retyped else self._in_folders(receiving | vacated)
+        kept = replaced.exclude(conform_schema(rewritten, schema))
         if vacated and (emptied := vacated - self._folders_of(kept)):
             kept = union_batches(kept, self._placeholders(emptied, schema))
-        materialize_as_table(kept, f"{stage.path}/kept")
+        run_together(
+            self.spark,
+            lambda: materialize_as_table(kept, f"{stage.path}/kept"),
+            lambda: self._note_locations(incoming),
+        )
         return True
 
-    def _publish(self, stage: Folder) -> None:
-        schema = Schema(json.loads(stage.read_text("_ready")))
-        reader = self.spark.read.schema(schema.plus(f"{_PLACEHOLDER} boolean").ddl)
-        self._write(reader.parquet(f"{stage.path}/incoming", f"{stage.path}/kept"), "overwrite")
-        self._record(schema)
-        stage.create_text("_published")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        laid_out = (
-            self._rename_folders(rows, "", _EMPTY_TEXT_FOLDER)
-            .hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, *self.key)
-        )
-        with default_settings(rows.sparkSession, JOB_SETTINGS):
-            writer = laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*self.partition_by).parquet(self.path)
-        _log.info("Wrote %s (%s)", self.path, mode)
+    def _locate(self, keys: DataFrame, wanted: KeySet) -> set[str]:
+        """The folders that may hold some of the keys."""
+        if self._locations is None:
+            return self._folders_of(keys)
+        self._locations.compact(self._locations.crowded(["part=0"]), lambda rows: rows.distinct())
+        self._complete_locations()
+        folders = wanted.select(self._locations.read()).select("_folder").distinct()
+        return {label for (label,) in folders.collect()}
+
+    def _note_locations(self, rows: DataFrame) -> None:
+        """Record where rows go. An entry for rows that never arrive there does no harm."""
+        if self._locations:
+            places = rows.select(*self.key, *set(self.partition_by) - set(self.key)).distinct()
+            labelled = places.withColumns({"_folder": self._folder_label(), "part": F.lit(0)})
+            self._locations.append(labelled)
+
+    def _complete_locations(self, all_noted: bool = False) -> None:
+        """Make sure, once in a table's life, that the side table covers all stored rows."""
+        if self._locations and not self._locations.root.contains("_complete"):
+            if not all_noted:
+                self._note_locations(self.read())
+            self._locations.root.create_text("_complete")
 
     def _record(self, schema: Schema) -> None:
         if schema.types != self.schema().types and self.exists():
-            version = len(self._folder.names("_schema-*.json")) + 1
-            self._folder.create_text(f"_schema-{version:06d}.json", json.dumps(schema.types))
+            version = len(self.root.names("_schema-*.json")) + 1
+            self.root.create_text(f"_schema-{version:06d}.json", json.dumps(schema.types))
 
     def _folder_label(self) -> Column:
         return F.to_json(F.struct(*self.partition_by))
@@ -192,15 +161,18 @@ class Table:
         folders = rows.select(self.partition_by).distinct().select(self._folder_label())
         return {label for (label,) in folders.collect()}
 
-    def _in_folders(self, rows: DataFrame, labels: set[str]) -> DataFrame:
-        listed = F.split(F.lit("\n".join(labels)), "\n")
-        return rows.where(F.array_contains(listed, self._folder_label()))
+    def _in_folders(self, labels: set[str]) -> DataFrame:
+        def level(values: dict, name: str) -> str:
+            value = values.get(name)
+            return partition_folder(self.spark, name, EMPTY_TEXT_FOLDER if value == "" else value)
+
+        return self.read(
+            "/".join(level(values, name) for name in self.partition_by)
+            for values in map(json.loads, labels)
+        )
 
     def _placeholders(self, labels: set[str], schema: Schema) -> DataFrame:
         kind = f"array<struct<{schema.only(*self.partition_by).ddl}>>"
         folders = F.from_json(F.lit(f"[{','.join(labels)}]"), kind)
-        marked = F.lit(True).alias(_PLACEHOLDER)
+        marked = F.lit(True).alias(PLACEHOLDER)
         return self.spark.range(1, numPartitions=1).select(F.inline(folders), marked)
-
-    def _rename_folders(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        return rows.replace(old, new, subset=self.partition_by)

@@ -1,29 +1,42 @@
 """Message topics, on Kafka or in a folder. Both carry :data:`hardwood.schemas.MESSAGES`."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from hardwood.operators.skew import spread
 from hardwood.schemas import MESSAGES, Schema
-from hardwood.sources.storage import Folder
+from hardwood.sources.storage import Folder, ScratchFolder
+
+EARLIEST, LATEST = "earliest", "latest"
 
 _KAFKA_SCHEME = "kafka://"
-_MAX_KAFKA_PARTITIONS = 2**16
+_MAX_KAFKA_PARTITIONS = 256
+_OFFSETS_PER_MILLISECOND = 2**15
+# 2020-01-01 UTC. Counted from there, the order of arrival fits in a bigint until 2054.
+_KAFKA_EPOCH_MILLIS = 1_577_836_800_000
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    files_per_batch: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
-    """The rows of a Parquet file, or of the files that land in a folder, oldest file first."""
-    present = spark.read.schema(schema.ddl).parquet(path)
+    """The rows of a Parquet file, or of the files that land in a folder, oldest file first.
+
+    With ``nested``, subfolders are searched too, and their names mean nothing.
+    """
+    present = spark.read.schema(schema.ddl).parquet(path, recursiveFileLookup=nested)
     if Folder(spark, path).is_file():
         # A file source watches a folder or a pattern, so a lone file becomes a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema.ddl)
+    reader = spark.readStream.schema(schema.ddl).option("recursiveFileLookup", nested)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return spread(reader.parquet(path), sized_like=present)
@@ -31,46 +44,73 @@ def stream_parquet(
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. It is always read from its earliest message."""
+    """A topic kept as Parquet files, of which a batch takes at most ``batch_size``."""
 
     path: str
-    files_per_batch: int | None = None
+    batch_size: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
+        """A stream from the earliest message. The topic need not have been written to yet."""
+        Folder(spark, self.path).create()
+        return stream_parquet(spark, self.path, MESSAGES, self.batch_size, nested=True)
+
+    def subscribe(self, spark: SparkSession, start: str, checkpoints: str) -> DataFrame:
+        """A stream from where it first began with these checkpoints, or else from ``start``."""
+        messages, progress = self.read(spark), Folder(spark, checkpoints)
+        marker = f"backlog-{short_name(self.path)}"
+        if not progress.contains(marker):
+            last = self.stored(spark).agg(F.max("seq")).first()[0] if start == LATEST else None
+            progress.create_text(marker, "" if last is None else str(last))
+        last = progress.read_text(marker)
+        return messages.where(F.col("seq") > int(last)) if last else messages
 
     def stored(self, spark: SparkSession) -> DataFrame:
         """The messages so far, as a batch."""
-        return spark.read.schema(MESSAGES.ddl).parquet(self.path)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that adds each message exactly once."""
-        sink = messages.select(MESSAGES.names).writeStream
-        return sink.format("parquet").option("path", self.path)
+        Folder(spark, self.path).create()
+        return spark.read.schema(MESSAGES.ddl).parquet(self.path, recursiveFileLookup=True)
+
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Add a batch of messages all at once, unless one of this name was added before."""
+        topic = Folder(messages.sparkSession, self.path)
+        if topic.contains(batch_name):
+            return
+        draft = ScratchFolder(messages.sparkSession, f"{topic.path}/_drafts")
+        try:
+            messages.select(MESSAGES.names).write.parquet(f"{draft.path}/messages")
+            draft.hand_over("messages", topic.subfolder(batch_name))
+        finally:
+            draft.remove()
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector must be on the class path.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or, to skip the
-    backlog, ``startingOffsets``.
+    A batch takes at most ``batch_size`` messages, and ``options`` go to the connector. The topic
+    must have the broker's timestamps (``LogAppendTime``) and at most 256 partitions.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_size: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest"
-        )
-        return from_kafka_records(reader.options(**self._connection()).load())
+    def read(self, spark: SparkSession, start: str = EARLIEST) -> DataFrame:
+        reader = spark.readStream.format("kafka").options(**self.reading_options(start))
+        return from_kafka_records(reader.load())
+
+    def subscribe(self, spark: SparkSession, start: str, checkpoints: str) -> DataFrame:
+        """A stream from ``start``. The connector itself notes where it first began."""
+        return self.read(spark, start)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that sends each message at least once, which is all that Kafka's sink offers."""
-        sink = to_kafka_records(messages).writeStream.format("kafka")
-        return sink.options(topic=self.name, **self._connection())
+    def reading_options(self, start: str) -> dict[str, str]:
+        bound = {"maxOffsetsPerTrigger": str(self.batch_size)} if self.batch_size else {}
+        return {"subscribe": self.name, "startingOffsets": start, **bound, **self._connection()}
+
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Send each message at least once, which is all that Kafka's sink offers."""
+        sink = to_kafka_records(messages).write.format("kafka")
+        sink.options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -79,6 +119,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def short_name(path: str) -> str:
+    """A word that stands for a path in the name of a file."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:12]
+
+
 def open_topic(location: str) -> Topic:
     """The topic at ``kafka://host:port/name``, or in the folder of that path."""
     if not location.startswith(_KAFKA_SCHEME):
@@ -90,9 +135,16 @@ def open_topic(location: str) -> Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. ``seq`` is unique in the topic and rises within a partition."""
+    """Kafka records as messages. ``seq`` is unique in the topic, and follows the time of arrival.
+
+    Offsets of different partitions cannot be compared, so they only refine the time. They keep a
+    partition's own order, and shift it against another by a millisecond per 32,768 of difference.
+    """
+    moment = f"(unix_millis(timestamp) - {_KAFKA_EPOCH_MILLIS}) * {_OFFSETS_PER_MILLISECOND}"
+    too_many = f"raise_error('The topic has more than {_MAX_KAFKA_PARTITIONS} partitions.')"
+    partition = f"if(partition < {_MAX_KAFKA_PARTITIONS}, partition, {too_many})"
     return records.selectExpr(
-        f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS seq",
+        f"({moment} + offset) * {_MAX_KAFKA_PARTITIONS} + {partition} AS seq",
         "string(key) AS message_key",
         "string(value) AS payload",
         "timestamp AS arrived_at",

@@ -2,27 +2,27 @@
 
 Every delivery counts here, resends included. Spark's session windows and outer stream joins hold
 a result back until a later message closes it, and the newest results are the ones that matter
-live. So deliveries go to a log, and each batch derives again the stretch of time that it touched.
+live. So each batch derives its own games' results again: sessions from a summary of each action's
+deliveries, and rebounds from the last minutes of a log.
 """
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hardwood.analytics.summaries import QUANTILE_ACCURACY
-from hardwood.functions.dates import MICROS_PER_SECOND, time_slot, utc_date
+from hardwood.functions.dates import MICROS_PER_SECOND, utc_date
 from hardwood.functions.plays import REBOUND, says
 from hardwood.operators.reshape import union_batches
-from hardwood.operators.sequences import Sequences, greatest_before
-from hardwood.operators.skew import lookup_join
+from hardwood.operators.sequences import Sequences, greatest_before, latest
 from hardwood.schemas import Schema
 from hardwood.session import materialize, run_together
+from hardwood.streaming.batches import Batch
 from hardwood.streaming.plays import PLAYS, only_plays, parse_messages
-from hardwood.streaming.runs import LiveTable, StreamRun
+from hardwood.streaming.runs import BY_GAME, BY_GAME_AND_DAY, LiveTable, StreamRun
 
 SESSION_GAP_SECONDS = 600
 REBOUND_REACH_SECONDS = 60
@@ -30,11 +30,16 @@ REBOUND_REACH_SECONDS = 60
 _GAP = SESSION_GAP_SECONDS * MICROS_PER_SECOND
 _REACH = REBOUND_REACH_SECONDS * MICROS_PER_SECOND
 
-DELIVERIES = LiveTable(
-    "deliveries",
-    PLAYS.plus("batch_id bigint"),
-    key=["day", "batch_id"],
-    partition_by=["day", "batch_id"],
+DELIVERIES = LiveTable("deliveries", PLAYS, key=["arrived_at", "seq"], partition_by=BY_GAME_AND_DAY)
+# All deliveries of one action within one session, however long a game is replayed.
+SPANS = LiveTable(
+    "delivery_spans",
+    Schema.of(
+        """game_id string, actionnumber bigint, first_at timestamp, last_at timestamp,
+        messages bigint"""
+    ),
+    key=["game_id", "actionnumber", "first_at"],
+    partition_by=BY_GAME,
 )
 SESSIONS = LiveTable(
     "broadcast_sessions",
@@ -42,6 +47,7 @@ SESSIONS = LiveTable(
         "game_id string, started_at timestamp, ended_at timestamp, messages bigint, actions bigint"
     ),
     key=["game_id", "started_at"],
+    partition_by=BY_GAME,
 )
 REBOUNDS = LiveTable(
     "shot_rebounds",
@@ -55,11 +61,10 @@ REBOUNDS = LiveTable(
 DELAYS = LiveTable(
     "delay_quantiles",
     Schema.of("hour_start timestamp, messages bigint, p50 double, p95 double"),
-    key=["hour_start", "day"],
+    key=["hour_start"],
 )
 
-# Takes the run and the plays of the newest batch, which are in the log already.
-Refresh = Callable[[StreamRun, DataFrame], None]
+Refresh = Callable[[Batch], None]
 
 
 def delay_quantiles(plays: DataFrame) -> DataFrame:
@@ -77,30 +82,39 @@ def delay_quantiles(plays: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_sessions(plays: DataFrame) -> DataFrame:
-    """Each game's stretches of messages without a silence of more than ten minutes.
+def delivery_spans(plays: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Plays, on top of their games' ``earlier`` spans, as :data:`SPANS` with ``started_at``.
 
-    No such silence fits inside a slot of that length, so the plays are first reduced to slots.
-    Only those are put in order: at most 144 a day, however busy the game is.
+    A session ends at a silence of more than ten minutes. Further plays can join sessions together
+    but never split one, so no span hides such a silence.
     """
-    slotted = plays.withColumn("slot", time_slot("arrived_at", SESSION_GAP_SECONDS))
-    in_order = Window.partitionBy("game_id").orderBy("slot")
-    silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
-    slots = (
-        slotted.groupBy("game_id", "slot")
-        .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
-        .withColumn("opens_at", F.when(silence <= _GAP, None).otherwise(F.col("first_at")))
-        .select("game_id", "slot", F.max("opens_at").over(in_order).alias("started_at"))
+    spans = plays.groupBy("game_id", "actionnumber", F.col("arrived_at").alias("first_at")).agg(
+        F.max("arrived_at").alias("last_at"), F.count("*").alias("messages")
     )
+    if earlier is not None:
+        spans = spans.unionByName(earlier)
+    games = Sequences.measure(spans, ["game_id"], ["first_at"])
+    spans = games.scan(spans, heard_at=greatest_before(F.col("last_at")))
+    silence = F.unix_micros("first_at") - F.unix_micros("heard_at")
+    opens_at = F.when(silence <= _GAP, None).otherwise(F.col("first_at"))
     return (
-        lookup_join(slotted, slots, ["game_id", "slot"])
-        .groupBy("game_id", "started_at")
+        games.ordered_by("first_at", "heard_at")
+        .scan(spans, started_at=latest(opens_at))
+        .groupBy("game_id", "started_at", "actionnumber")
         .agg(
-            F.max("arrived_at").alias("ended_at"),
-            F.count("*").alias("messages"),
-            F.count_distinct("actionnumber").alias("actions"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("messages").alias("messages"),
         )
-        .withColumn("day", utc_date("started_at"))
+    )
+
+
+def broadcast_sessions(spans: DataFrame) -> DataFrame:
+    """Each game's stretches of messages without a long silence, from :func:`delivery_spans`."""
+    return spans.groupBy("game_id", "started_at").agg(
+        F.max("last_at").alias("ended_at"),
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("actions"),
     )
 
 
@@ -149,49 +163,31 @@ def shot_rebounds(plays: DataFrame) -> DataFrame:
     )
 
 
-def _logged_since(run: StreamRun, micros: int) -> DataFrame:
-    first_day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
-    recent = run.table(DELIVERIES).read(since=first_day)
-    return recent.where(f"arrived_at >= timestamp_micros({micros})")
-
-
-def refresh_sessions(run: StreamRun, new_plays: DataFrame) -> None:
+def refresh_sessions(batch: Batch) -> None:
     """Derive again the sessions that the new plays begin, extend or join together."""
-    table = run.table(SESSIONS)
-    starts = new_plays.groupBy("game_id").agg(F.min(F.unix_micros("arrived_at")).alias("since"))
-    reopened = lookup_join(table.matching(starts.select("game_id")), starts, ["game_id"])
-    reopened = reopened.where(f"unix_micros(ended_at) >= since - {_GAP}")
-    starts = materialize(
-        starts.union(reopened.selectExpr("game_id", "unix_micros(started_at)"))
-        .groupBy("game_id")
-        .agg(F.min("since").alias("since"))
+    spans = materialize(delivery_spans(batch.rows, batch.stored(SPANS)))
+    run_together(
+        batch.run.spark,
+        lambda: batch.update(SPANS, spans),
+        lambda: batch.update(SESSIONS, broadcast_sessions(spans)),
     )
-    earliest = starts.agg(F.min("since")).first()[0]
-    if earliest is not None:
-        plays = lookup_join(_logged_since(run, earliest), starts, ["game_id"])
-        sessions = broadcast_sessions(plays.where("unix_micros(arrived_at) >= since"))
-        table.replace(sessions, also_delete=reopened)
 
 
-def refresh_rebounds(run: StreamRun, new_plays: DataFrame) -> None:
+def refresh_rebounds(batch: Batch) -> None:
     """Match again every rebound that a new play may be the shot of, and the new rebounds."""
-    earliest = new_plays.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
-    if earliest is not None:
-        # Plays from before the affected rebounds are still needed, but only as their shots.
-        affected = F.unix_micros("arrived_at") >= earliest - _REACH
-        plays = _logged_since(run, earliest - 2 * _REACH)
-        plays = plays.withColumn("actiontype", F.when(affected, F.col("actiontype")))
-        run.write(REBOUNDS, shot_rebounds(plays))
+    plays = batch.log(DELIVERIES, 2 * REBOUND_REACH_SECONDS)
+    # Plays from before the affected rebounds are still needed, but only as their shots.
+    affected = F.unix_micros("arrived_at") >= batch.first_arrival - _REACH
+    plays = plays.withColumn("actiontype", F.when(affected, F.col("actiontype")))
+    batch.append(REBOUNDS, shot_rebounds(plays))
 
 
 def log_batch(
     run: StreamRun, plays: DataFrame, batch_id: int, refreshes: Sequence[Refresh]
 ) -> None:
-    """Add a batch of plays to the log and refresh what depends on it. Safe to retry."""
-    stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "day": utc_date("arrived_at")}
-    plays = materialize(plays.withColumns(stamps))
-    run.write(DELIVERIES, plays)
-    run_together(run.spark, *(partial(refresh, run, plays) for refresh in refreshes))
+    """Refresh what depends on the times at which a batch of plays arrived. Safe to retry."""
+    batch = Batch(run, batch_id, materialize(plays))
+    run_together(run.spark, *(partial(refresh, batch) for refresh in refreshes))
 
 
 def keep_delivery_log(

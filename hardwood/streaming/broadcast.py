@@ -4,17 +4,21 @@ The transforms take enriched events, stored or streaming. They are aggregates th
 the shuffle, so a game that floods the topic sends one row per task and window.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hardwood.functions.dates import utc_date
+from hardwood.functions.dates import time_slot, utc_date
 from hardwood.functions.text import printed
 from hardwood.operators.skew import lookup_join
 from hardwood.schemas import Schema
-from hardwood.streaming.runs import LiveTable, StreamRun
+from hardwood.session import materialize
+from hardwood.streaming.batches import Batch
+from hardwood.streaming.runs import BY_GAME_AND_DAY, LiveTable, StreamRun
 
-DIGEST_WINDOW = "5 seconds"
+DIGEST_SECONDS = 5
 DIGEST_SEPARATOR = "\n---\n"
 
 REGISTRY = LiveTable(
@@ -36,8 +40,21 @@ DIGESTS = LiveTable(
         last_seq bigint, digest string"""
     ),
     key=["game_id", "window_start"],
-    version=["events"],
 )
+DIGESTED_EVENTS = LiveTable(
+    "digested_events",
+    Schema.of(
+        """seq bigint, arrived_at timestamp, game_id string, score_display string, period bigint,
+        clock string, ai_input string"""
+    ),
+    key=["arrived_at", "seq"],
+    partition_by=BY_GAME_AND_DAY,
+)
+
+
+def window_start() -> Column:
+    """The start of the five seconds in which an event arrived."""
+    return F.timestamp_seconds(time_slot("arrived_at", DIGEST_SECONDS) * DIGEST_SECONDS)
 
 
 def _of_last_arrival() -> list[Column]:
@@ -50,7 +67,7 @@ def _of_last_arrival() -> list[Column]:
 
 
 def game_registry(events: DataFrame) -> DataFrame:
-    """Each game with the name under which it was first seen, and the ``day`` of that."""
+    """Each game with the name under which it was first seen, and the last ``day`` it was on."""
     return (
         events.where("game_id IS NOT NULL")
         .groupBy("game_id")
@@ -58,8 +75,8 @@ def game_registry(events: DataFrame) -> DataFrame:
             F.min_by("game_name", "seq").alias("game_name"),
             F.min("seq").alias("first_seq"),
             F.min_by("arrived_at", "seq").alias("first_seen"),
+            utc_date(F.max("arrived_at")).alias("day"),
         )
-        .withColumn("day", utc_date("first_seen"))
     )
 
 
@@ -71,7 +88,7 @@ def scoreboard(events: DataFrame) -> DataFrame:
         .agg(
             *_of_last_arrival(),
             F.count("*").alias("events"),
-            utc_date(F.min("arrived_at")).alias("day"),
+            utc_date(F.max("arrived_at")).alias("day"),
         )
     )
 
@@ -81,15 +98,14 @@ def game_digests(events: DataFrame) -> DataFrame:
     sheets = F.sort_array(F.collect_list(F.struct("seq", "ai_input")))["ai_input"]
     return (
         events.where("game_id IS NOT NULL")
-        .groupBy("game_id", F.window("arrived_at", DIGEST_WINDOW))
+        .groupBy("game_id", window_start().alias("window_start"))
         .agg(
             F.count("*").alias("events"),
             F.min("seq").alias("first_seq"),
             *_of_last_arrival(),
             F.array_join(sheets, DIGEST_SEPARATOR).alias("digest"),
         )
-        .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
-        .drop("window")
+        .withColumn("day", utc_date("window_start"))
     )
 
 
@@ -113,10 +129,20 @@ def keep_scoreboard(run: StreamRun, events: DataFrame) -> StreamingQuery:
     return run.upsert(SCOREBOARD, scoreboard(events))
 
 
-def keep_digests(run: StreamRun, events: DataFrame, max_lag: str = "6 hours") -> StreamingQuery:
-    """Keep :data:`DIGESTS` current, the windows that are still open included.
+def event_batch(run: StreamRun, events: DataFrame, batch_id: int) -> Batch:
+    """The events of a batch that belong to a game, with the columns that digests need."""
+    needed = DIGESTED_EVENTS.schema.names
+    return Batch(run, batch_id, materialize(events.where("game_id IS NOT NULL").select(needed)))
+
+
+def digest_batch(run: StreamRun, events: DataFrame, batch_id: int) -> None:
+    """Log a batch's events, and derive again the windows that they fall in. Safe to retry."""
+    batch = event_batch(run, events, batch_id)
+    touched = batch.rows.select("game_id", window_start().alias("window_start")).distinct()
+    digests = game_digests(batch.log(DIGESTED_EVENTS, DIGEST_SECONDS))
+    batch.append(DIGESTS, digests.join(touched, list(DIGESTS.key), "left_semi"))
+
 
-    The watermark is on the time of arrival, so a late play is never dropped. It only frees the
-    state of old windows, and ``max_lag`` is how far one topic partition may trail the others.
-    """
-    return run.upsert(DIGESTS, game_digests(events.withWatermark("arrived_at", max_lag)))
+def keep_digests(run: StreamRun, events: DataFrame) -> StreamingQuery:
+    """Keep :data:`DIGESTS` current. No window ever closes, so no event is too late for its own."""
+    return run.for_each_batch(DIGESTS.name, events, partial(digest_batch, run))

@@ -1,6 +1,5 @@
 """The live job: archive every raw message, and publish each play ready for display."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,11 @@ from hardwood.functions.dates import date_parts, utc_date
 from hardwood.functions.json_text import LOSSLESS
 from hardwood.functions.numbers import integer_sql
 from hardwood.functions.text import first_non_empty
-from hardwood.operators.skew import MAX_BROADCAST_BYTES, stream_lookup_join
+from hardwood.operators.key_set import KeySet
+from hardwood.operators.skew import MAX_BROADCAST_BYTES, lookup_join, stream_lookup_join
 from hardwood.schemas import MESSAGES, Schema
-from hardwood.sources.topics import Topic
+from hardwood.session import materialize
+from hardwood.sources.topics import EARLIEST, Topic, short_name
 from hardwood.streaming.fact_sheets import SHEET_KEYS, play_fact_sheet
 from hardwood.streaming.payloads import printed_sql, value_sql, with_action
 from hardwood.streaming.runs import StreamRun, wait_for
@@ -23,8 +24,6 @@ from hardwood.streaming.runs import StreamRun, wait_for
 UNKNOWN_HOME, UNKNOWN_AWAY = "Equipo Local", "Equipo Visitante"
 NO_DESCRIPTION = "Acción de juego"
 
-NAMES_RELOAD_SECONDS = 600
-
 # ``seq`` and ``arrived_at`` are the raw message's, so consumers can order and group events.
 EVENTS = Schema.of(
     """seq bigint, game_id string, game_name string, score_display string, clock string,
@@ -33,6 +32,7 @@ EVENTS = Schema.of(
 )
 ARCHIVED_MESSAGES = MESSAGES.plus("year int, month int, day int")
 _ARCHIVE = "raw_archive"
+_NAMES = ["game_id", "home_full", "away_full"]
 
 
 def enrich_live_events(
@@ -46,9 +46,14 @@ def enrich_live_events(
     Messages that are no JSON object are left out, and so are plays whose description is null or
     empty. A play belongs to the game that its payload names, or else to its message key.
     """
+    plays, names = _plays(messages, default_game_id), team_names.select(_NAMES)
+    return _events(stream_lookup_join(plays, names, "game_id", "seq", max_broadcast_bytes))
+
+
+def _plays(messages: DataFrame, default_game_id: str | None = None) -> DataFrame:
     named_games = (F.expr(value_sql(key)) for key in ("gameId", "game_id"))
     game_id = first_non_empty(*named_games, "message_key", F.lit(default_game_id).cast("string"))
-    plays = (
+    return (
         play_fact_sheet(with_action(messages, [*SHEET_KEYS, "gameId", "game_id", "description"]))
         .withColumn("game_id", game_id)
         .selectExpr(
@@ -60,9 +65,11 @@ def enrich_live_events(
         )
         .where("description != ''")
     )
-    names = team_names.select("game_id", "home_full", "away_full")
+
+
+def _events(named_plays: DataFrame) -> DataFrame:
     home, away = f"nvl(home_full, '{UNKNOWN_HOME}')", f"nvl(away_full, '{UNKNOWN_AWAY}')"
-    events = stream_lookup_join(plays, names, "game_id", "seq", max_broadcast_bytes).withColumns(
+    events = named_plays.withColumns(
         {
             "game_name": F.expr(f"concat_ws(' ', {home}, 'vs', {away})"),
             "score_display": F.expr(f"concat_ws(' ', {home}, score, {away})"),
@@ -98,9 +105,22 @@ def read_archive(run: StreamRun) -> DataFrame:
     return reader.json(f"{run.output}/{_ARCHIVE}")
 
 
-def publish_events(run: StreamRun, events: DataFrame, topic: Topic) -> StreamingQuery:
-    """Send enriched events to the topic that the broadcast jobs read."""
-    return run.start("published_events", topic.writer(to_messages(events)))
+def publish_events(
+    run: StreamRun, messages: DataFrame, load_team_names: Callable[[], DataFrame], topic: Topic
+) -> StreamingQuery:
+    """Send raw messages, enriched, to the topic that the broadcast jobs read.
+
+    Each batch looks its own games up afresh, so names count from the moment that they land.
+    """
+
+    def publish(plays: DataFrame, batch_id: int) -> None:
+        plays = materialize(plays)
+        games = KeySet(plays.select("game_id").dropna())
+        names = games.select(load_team_names()).select(_NAMES)
+        events = _events(lookup_join(plays, names, ["game_id"], "left"))
+        topic.publish(to_messages(events), f"{short_name(run.checkpoints)}-{batch_id:010d}")
+
+    return run.for_each_batch("published_events", _plays(messages), publish)
 
 
 def run_live_job(
@@ -108,16 +128,10 @@ def run_live_job(
     source: Topic,
     load_team_names: Callable[[], DataFrame],
     published: Topic,
-    reload_seconds: float = NAMES_RELOAD_SECONDS,
+    start: str = EARLIEST,
 ) -> None:
-    """Archive and publish a topic. Each output has its own checkpoint and resumes on its own.
-
-    A stream sees its lookup as it was at the start. A run that keeps going therefore restarts
-    from its checkpoints every ``reload_seconds``, to learn the teams of new games.
-    """
-    caught_up = False
-    while not caught_up:
-        messages = source.read(run.spark)
-        events = enrich_live_events(messages, load_team_names())
-        outputs = [archive_messages(run, messages), publish_events(run, events, published)]
-        caught_up = wait_for(*outputs, seconds=reload_seconds if run.interval else math.inf)
+    """Archive and publish a topic. Each output has its own checkpoint and resumes on its own."""
+    messages = run.subscribe(source, start)
+    wait_for(
+        archive_messages(run, messages), publish_events(run, messages, load_team_names, published)
+    )

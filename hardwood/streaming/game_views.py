@@ -10,7 +10,7 @@ from hardwood.operators.box_scores import credit_players
 from hardwood.operators.sequences import Sequences, greatest_before
 from hardwood.schemas import Schema
 from hardwood.streaming.ledger import GameView, current_actions, first_deliveries
-from hardwood.streaming.runs import LiveTable
+from hardwood.streaming.runs import BY_GAME, LiveTable
 
 MOMENTUM_WINDOW, MOMENTUM_STEP = "10 minutes", "2 minutes"
 HOT_STREAK = 3
@@ -65,8 +65,8 @@ def feed_health(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _table(name: str, columns: str, key: str = "game_id") -> LiveTable:
-    return LiveTable(name, Schema.of(columns), key=[key])
+def _table(name: str, columns: str, *key_in_game: str) -> LiveTable:
+    return LiveTable(name, Schema.of(columns), ["game_id", *key_in_game], BY_GAME)
 
 
 BOX_SCORES = GameView(
@@ -74,6 +74,7 @@ BOX_SCORES = GameView(
         "box_scores",
         """game_id string, player_id bigint, pts bigint, reb bigint, ast bigint, tov bigint,
         fga bigint, fgm bigint""",
+        "player_id",
     ),
     running_box_scores,
 )
@@ -81,6 +82,8 @@ MOMENTUM = GameView(
     _table(
         "momentum",
         "game_id string, teamid bigint, window_start timestamp, scores bigint, points bigint",
+        "teamid",
+        "window_start",
     ),
     momentum,
 )
@@ -88,10 +91,9 @@ HOT_HANDS = GameView(
     _table(
         "hot_hands",
         "seq bigint, game_id string, personid bigint, actionnumber bigint, streak bigint",
-        key="seq",
+        "seq",
     ),
     hot_hands,
-    append_only=True,
 )
 FEED_HEALTH = GameView(
     _table(

@@ -2,8 +2,8 @@
 
 For each game and action number it keeps the first delivery, the last one and their count. A
 correction may come hours late, so this state never expires; it therefore lives in a table rather
-than in executor memory. After each batch, views of the games that it touched are derived again
-from the ledger, which is how they take back whatever a correction undoes.
+than in executor memory. A batch reads the rows of its own games, derives their views again, and
+appends what has changed. That is how the views take back whatever a correction undoes.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hardwood.functions.dates import utc_date
 from hardwood.operators.reshape import union_batches
-from hardwood.operators.skew import lookup_join
 from hardwood.schemas import MESSAGES, Schema
 from hardwood.session import materialize, run_together
+from hardwood.streaming.batches import Batch
 from hardwood.streaming.plays import PLAYS, only_plays, parse_messages
-from hardwood.streaming.runs import LiveTable, StreamRun
+from hardwood.streaming.runs import BY_GAME, LiveTable, StreamRun
 
 _ACTION = ["game_id", "actionnumber"]
 _DELIVERY = PLAYS.without(*_ACTION, "shotactionnumber")
@@ -32,32 +32,23 @@ LEDGER = LiveTable(
         deliveries bigint, batch_id bigint"""
     ),
     key=_ACTION,
+    partition_by=BY_GAME,
 )
-SET_ASIDE = LiveTable(
-    "rejected_messages",
-    MESSAGES.plus("reason string, batch_id bigint"),
-    key=["day", "batch_id"],
-    partition_by=["day", "batch_id"],
-)
+SET_ASIDE = LiveTable("rejected_messages", MESSAGES.plus("reason string"), key=["seq"])
 
 
 @dataclass(frozen=True)
 class GameView:
-    """A table that is derived, game by game, from the ledger's rows.
-
-    A game's rows are replaced whenever it changes. With ``append_only``, rows are added once by
-    their key and never taken back.
-    """
+    """A table that is derived, game by game, from the ledger's rows."""
 
     table: LiveTable
     derive: Callable[[DataFrame], DataFrame]
-    append_only: bool = False
 
 
 def ledger_rows(plays: DataFrame, stored: DataFrame | None = None, batch_id: int = 0) -> DataFrame:
-    """Collapse deliveries to one row per action, on top of those actions' ``stored`` rows.
+    """Collapse deliveries to one row per action, on top of the ``stored`` rows.
 
-    A stored row that already has this ``batch_id`` keeps its count, so a retry adds nothing.
+    The rows of delivered actions get this ``batch_id``, and the others keep theirs.
     """
     delivery = F.struct(*_DELIVERY.names)
     rows = plays.select(*_ACTION, delivery.alias("first"), delivery.alias("last")).selectExpr(
@@ -65,12 +56,11 @@ def ledger_rows(plays: DataFrame, stored: DataFrame | None = None, batch_id: int
     )
     if stored is not None:
         rows = union_batches(rows, stored)
-    counted_before = f"max(deliveries) FILTER (WHERE batch_id = {batch_id})"
     return rows.groupBy(_ACTION).agg(
         F.min_by("first", "first.seq").alias("first"),
         F.max_by("last", "last.seq").alias("last"),
-        F.expr(f"coalesce({counted_before}, sum(deliveries)) AS deliveries"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.sum("deliveries").alias("deliveries"),
+        F.expr(f"max(nvl(batch_id, {batch_id})) AS batch_id"),
     )
 
 
@@ -91,16 +81,10 @@ def record_batch(
     """Enter a batch of parsed messages in the ledger and its views. Safe to retry."""
     only_rejected_text = F.expr("if(reason IS NULL, NULL, payload)")
     parsed = materialize(parsed.withColumn("payload", only_rejected_text))
-    rejected = parsed.where("reason IS NOT NULL").select(
-        *MESSAGES.names,
-        "reason",
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        utc_date("arrived_at").alias("day"),
-    )
+    rejected = parsed.where("reason IS NOT NULL").withColumn("day", utc_date("arrived_at"))
+    batch = Batch(run, batch_id, only_plays(parsed))
     run_together(
-        run.spark,
-        lambda: run.write(SET_ASIDE, rejected),
-        lambda: _record_plays(run, only_plays(parsed), batch_id, views),
+        run.spark, lambda: batch.append(SET_ASIDE, rejected), lambda: _record_plays(batch, views)
     )
 
 
@@ -112,22 +96,15 @@ def keep_ledger(
     return run.for_each_batch(LEDGER.name, parse_messages(messages), apply)
 
 
-def _record_plays(
-    run: StreamRun, plays: DataFrame, batch_id: int, views: Sequence[GameView]
-) -> None:
-    ledger = run.table(LEDGER)
-    rows = ledger_rows(plays, ledger.matching(plays.select(_ACTION)), batch_id)
-    ledger.replace(rows.withColumn("day", utc_date("first.arrived_at")))
-    if views:
-        actions = materialize(ledger.matching(plays.select("game_id")))
-        run_together(run.spark, *(partial(_refresh, run, view, actions) for view in views))
-
-
-def _refresh(run: StreamRun, view: GameView, actions: DataFrame) -> None:
-    games = actions.groupBy("game_id").agg(F.min("day").alias("day"))
-    rows = lookup_join(view.derive(actions), games, ["game_id"])
-    table = run.table(view.table)
-    if view.append_only:
-        table.append(rows.join(table.matching(games.select("game_id")), table.key, "left_anti"))
-    else:
-        table.replace(rows, also_delete=games)
+def _record_plays(batch: Batch, views: Sequence[GameView]) -> None:
+    actions = ledger_rows(batch.rows, batch.stored(LEDGER), batch.number)
+    actions = materialize(actions) if views else actions
+
+    def refresh(view: GameView) -> None:
+        batch.update(view.table, view.derive(actions))
+
+    run_together(
+        batch.run.spark,
+        lambda: batch.append(LEDGER, actions.where(F.col("batch_id") == batch.number)),
+        *(partial(refresh, view) for view in views),
+    )

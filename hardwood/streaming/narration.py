@@ -2,13 +2,15 @@
 
 Each answer is part of the next request, so one game's digests must be narrated in turn. Spark
 builds and sorts the digests; a task then streams through them and holds one entry at a time,
-however long a game's backlog is.
+however long a game's backlog is. An event for a window that was narrated before has its game
+narrated again from that window on, so the feed does not depend on how the stream was cut.
 """
 
 import datetime as dt
 import hashlib
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -20,12 +22,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hardwood.functions.dates import utc_date
 from hardwood.operators.narration_log import HISTORY_LENGTH, NO_COMMENTARY, SYSTEM_PROMPT
+from hardwood.operators.ranking import top_per_group
 from hardwood.operators.reshape import conform_schema
 from hardwood.operators.skew import lookup_join
 from hardwood.schemas import Schema
 from hardwood.session import materialize, ship_with_tasks
-from hardwood.streaming.broadcast import DIGEST_SEPARATOR, game_digests
-from hardwood.streaming.runs import LiveTable, StreamRun
+from hardwood.streaming.batches import Batch
+from hardwood.streaming.broadcast import (
+    DIGEST_SECONDS,
+    DIGESTED_EVENTS,
+    event_batch,
+    game_digests,
+    window_start,
+)
+from hardwood.streaming.runs import BY_GAME, BY_GAME_AND_DAY, LiveTable, StreamRun
 
 # Takes the game's previous narrations, oldest first, and the digest of its new plays.
 Narrator = Callable[[Sequence[str], str], str]
@@ -34,16 +44,20 @@ _SHOWN = Schema.of(
     """game_id string, entry_no bigint, window_start timestamp, game_clock string,
     score_display string, narration string"""
 )
-# ``history`` and ``digest`` are what the narrator was given. Only a game's last entry has them.
+# ``history`` and ``digest`` are what the narrator was given. A game's last entry keeps its history.
 _ENTRY = _SHOWN.plus("history array<string>, digest string")
 
 FEED = LiveTable(
     "narration_feed",
     _SHOWN.plus("batch_id bigint, narrated_at timestamp"),
     key=["game_id", "entry_no"],
+    partition_by=BY_GAME_AND_DAY,
     version=["batch_id", "narrated_at"],
 )
-LAST_ENTRIES = LiveTable("narration_history", _ENTRY.plus("batch_id bigint"), key=["game_id"])
+LAST_ENTRIES = LiveTable(
+    "narration_history", _ENTRY.without("digest").plus("batch_id bigint"), ["game_id"], BY_GAME
+)
+NARRATED_EVENTS = replace(DIGESTED_EVENTS, name="narrated_events")
 
 _ENTRIES_PER_BATCH = 1024
 
@@ -80,42 +94,31 @@ def _ask(narrator: Narrator, entry: dict) -> str:
     return answer if isinstance(answer, str) else NO_COMMENTARY
 
 
-def _next_entry(last: dict | None, digest: dict) -> dict:
-    if last is None:
-        return {**digest, "entry_no": 1, "history": []}
-    if digest["window_start"] > last["window_start"]:
-        history = [*last["history"], last["narration"]][-HISTORY_LENGTH:]
-        return {**digest, "entry_no": last["entry_no"] + 1, "history": history}
-    # The last window was cut by the end of a batch, so it is narrated again as a whole.
-    same = {name: last[name] for name in ("entry_no", "window_start", "history")}
-    return {**digest, **same, "digest": last["digest"] + DIGEST_SEPARATOR + digest["digest"]}
-
-
 def _narrate_game(rows: Iterable[dict], narrator: Narrator) -> Iterator[dict]:
-    """The new entries of one game, from its stored last entry, if any, and then its digests."""
-    stored = newest = None
+    """The new entries of one game, from what was said before, if anything, and then its digests."""
+    number, history, entry = 0, [], None
     for row in rows:
         if row["entry_no"] is not None:
-            stored = row
+            number, history = row["entry_no"], row["history"]
             continue
-        entry = _next_entry(newest or stored, row)
-        if newest and newest["entry_no"] < entry["entry_no"]:
-            yield {**newest, "history": None, "digest": None}
-        newest = {**entry, "narration": _ask(narrator, entry)}
-    if newest:
-        yield newest
+        if entry:
+            yield {**entry, "history": None}
+        number += 1
+        entry = {**row, "entry_no": number, "history": history[-HISTORY_LENGTH:]}
+        entry |= {"narration": _ask(narrator, entry), "digest": None}
+        history = [*entry["history"], entry["narration"]]
+    if entry:
+        yield entry
 
 
-def narrate(
-    digests: DataFrame, narrator: Narrator, last_entries: DataFrame | None = None
-) -> DataFrame:
-    """One feed entry per digest, continuing from each game's row in ``last_entries``.
+def narrate(digests: DataFrame, narrator: Narrator, said: DataFrame | None = None) -> DataFrame:
+    """One feed entry per digest, after each game's ``entry_no`` and ``history`` in ``said``.
 
     A narrator that fails gives a fixed line, which enters the history like any other.
     """
     rows = conform_schema(digests, _ENTRY)
-    if last_entries is not None:
-        rows = rows.union(last_entries.select(_ENTRY.names))
+    if said is not None:
+        rows = rows.union(conform_schema(said, _ENTRY))
     layout = to_arrow_schema(rows.schema.toNullable())
 
     def narrate_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,23 +138,40 @@ def narrate(
     )
 
 
+def _said_before(batch: Batch, games: DataFrame) -> DataFrame:
+    """For each game, the number and the last narrations of its entries before ``since``.
+
+    ``games`` has each one's last entry, which suffices unless an event comes for an earlier one.
+    """
+    usual = games.where("since >= window_start").selectExpr(
+        "game_id",
+        "if(since > window_start, entry_no, entry_no - 1) AS entry_no",
+        "if(since > window_start, array_append(history, narration), history) AS history",
+    )
+    late = games.where("since < window_start").select("game_id", "since")
+    feed = lookup_join(replace(batch, rows=late).stored(FEED), late, ["game_id"])
+    before = feed.where("window_start < since")
+    recent = top_per_group(before, ["game_id"], [F.desc("entry_no")], HISTORY_LENGTH, "age")
+    history = F.sort_array(F.collect_list(F.struct("entry_no", "narration")))["narration"]
+    return usual.union(recent.groupBy("game_id").agg(F.max("entry_no"), history))
+
+
 def narrate_batch(run: StreamRun, events: DataFrame, batch_id: int, narrator: Narrator) -> None:
     """Append a batch's entries to the feed, then move the games' histories on. Safe to retry."""
-    histories = run.table(LAST_ENTRIES)
-    digests, last_entries = game_digests(events), None
-    if histories.exists():
-        digests = materialize(digests)
-        last_entries = materialize(histories.matching(digests.select("game_id")))
-        done = last_entries.where(F.col("batch_id") == batch_id).select("game_id")
-        digests = lookup_join(digests, done, ["game_id"], "left_anti")
+    batch = event_batch(run, events, batch_id)
+    starts = batch.rows.groupBy("game_id").agg(F.min(window_start()).alias("since"))
+    games = starts.join(batch.stored(LAST_ENTRIES), "game_id", "left")
+    games = materialize(games.where(~F.col("batch_id").eqNullSafe(batch_id)))
+    logged = batch.log(NARRATED_EVENTS, DIGEST_SECONDS)
+    due = lookup_join(logged, games.select("game_id", "since"), ["game_id"])
+    digests = game_digests(due.where("arrived_at >= since"))
     stamps = {
-        "batch_id": F.lit(batch_id).cast("bigint"),
         "narrated_at": F.lit(dt.datetime.now(dt.timezone.utc)),
         "day": utc_date("window_start"),
     }
-    entries = materialize(narrate(digests, narrator, last_entries).withColumns(stamps))
-    run.write(FEED, entries)
-    histories.replace(entries.where("history IS NOT NULL").drop("narrated_at"))
+    entries = materialize(narrate(digests, narrator, _said_before(batch, games)))
+    batch.append(FEED, entries.withColumns(stamps))
+    batch.append(LAST_ENTRIES, entries.where("history IS NOT NULL"))
 
 
 def keep_narration_feed(run: StreamRun, events: DataFrame, narrator: Narrator) -> StreamingQuery:

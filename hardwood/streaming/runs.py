@@ -1,18 +1,19 @@
 """Where a streaming job keeps its tables and its progress, and how often it runs."""
 
-import math
-import time
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hardwood.operators.ranking import first_per_group
 from hardwood.schemas import Schema
 from hardwood.session import JOB_SETTINGS, default_settings, new_workspace
-from hardwood.sources.table import Table
+from hardwood.sources.partitioned import PartitionedFiles
+from hardwood.sources.topics import EARLIEST, LATEST, Topic
 
 _STREAM_SETTINGS = {
     **JOB_SETTINGS,
@@ -21,27 +22,44 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output waits for a watermark; expired state can go with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A table that batches only add to is filed by day. One that they also read is filed by game.
+BY_DAY, BY_GAME, BY_GAME_AND_DAY = ("day",), ("game_key",), ("game_key", "day")
+
+_BOOKKEEPING = Schema.of("batch_id bigint, withdrawn boolean, game_key bigint, day date")
+_IDLE_AFTER = dt.timedelta(hours=1)
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that a stream keeps up to date.
-
-    Each row also has a UTC ``day``, by which the table is partitioned, so that a batch rewrites
-    only the days that are still live.
+    """A table that a stream keeps up to date by appending, so that a batch disturbs no reader.
 
-    A table with many rows that seldom change names its ``version`` columns and is never rewritten.
-    A change is appended, and reading picks each key's greatest version.
+    Reading picks the greatest ``version`` of each key, unless that row withdraws the key.
     """
 
     name: str
     schema: Schema
     key: Sequence[str]
-    partition_by: Sequence[str] = ("day",)
-    version: Sequence[str] = ()
+    partition_by: Sequence[str] = BY_DAY
+    version: Sequence[str] = ("batch_id",)
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        order = [*map(F.desc_nulls_last, self.version), F.asc_nulls_first("withdrawn")]
+        latest = first_per_group(stored, self.key, order)
+        return latest.where("withdrawn IS NOT TRUE").select(self.schema.names)
+
+    def without_old_versions(self, stored: DataFrame) -> DataFrame:
+        """Each key's last two versions in each folder. A retry of the last needs the one before."""
+        versions = Window.partitionBy(*self.key, *self.partition_by)
+        age = F.dense_rank().over(versions.orderBy(*map(F.desc_nulls_last, self.version)))
+        return stored.withColumn("_age", age).where("_age <= 2").drop("_age").distinct()
+
+
+def game_folders(rows: DataFrame) -> list[str]:
+    """The folders of the games in ``rows``: the same list that writing them reports back."""
+    keys = rows.select(F.xxhash64("game_id")).distinct().collect()
+    return [f"game_key={key}" for (key,) in keys]
 
 
 @dataclass(frozen=True)
@@ -52,37 +70,58 @@ class StreamRun:
     they work off what has arrived and then end.
 
     The tables recognise a retried batch by its number, so new checkpoints need a new output too.
+    Every ``compact_every`` batches, a table's writer merges its small files.
     """
 
     spark: SparkSession
     output: str
     checkpoints: str
     interval: str | None = None
-
-    def table(self, live: LiveTable) -> Table:
-        schema = live.schema.plus("day date")
-        return Table(self.spark, f"{self.output}/{live.name}", schema, live.key, live.partition_by)
-
-    def read(self, live: LiveTable) -> DataFrame:
-        """The current rows of a table."""
-        rows = self.table(live).read().select(live.schema.names)
-        if not live.version:
-            return rows
-        return first_per_group(rows, live.key, [F.desc_nulls_last(name) for name in live.version])
-
-    def write(self, live: LiveTable, rows: DataFrame) -> None:
+    compact_every: int = 720
+
+    def table(self, live: LiveTable) -> PartitionedFiles:
+        more = _BOOKKEEPING.only("batch_id", "withdrawn", *live.partition_by)
+        schema, path = Schema({**live.schema.types, **more.types}), f"{self.output}/{live.name}"
+        return PartitionedFiles(self.spark, path, schema, live.key, live.partition_by)
+
+    def read(self, live: LiveTable, game_id: str | None = None) -> DataFrame:
+        """The current rows of a table, or those of one game."""
+        if game_id is None:
+            return live.current(self.table(live).read())
+        game = self.spark.range(1, numPartitions=1).select(F.lit(game_id).alias("game_id"))
+        folders = None if live.partition_by == BY_DAY else game_folders(game)
+        return live.current(self.table(live).read(folders).where(F.col("game_id") == game_id))
+
+    def write(self, live: LiveTable, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current ones of their keys. Repeating a call does no harm."""
-        if live.version:
-            self.table(live).append(rows)
-        else:
-            self.table(live).replace(rows)
+        if "game_key" in live.partition_by:
+            rows = rows.withColumn("game_key", F.xxhash64("game_id"))
+        self.table(live).append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(live)
+
+    def compact(self, live: LiveTable, idle_after: dt.timedelta = _IDLE_AFTER) -> None:
+        """Merge the files of closed days and games and of crowded ones, without old versions.
+
+        Unlike a batch, this replaces files, so a reader that has listed them must start again.
+        """
+        table = self.table(live)
+        folders = table.untidy(dt.datetime.now(dt.timezone.utc) - idle_after)
+        table.compact(folders, live.without_old_versions)
+
+    def subscribe(self, topic: Topic, start: str = EARLIEST) -> DataFrame:
+        """A topic's messages, from its earliest or its latest. A restart resumes where it was."""
+        if start not in (EARLIEST, LATEST):
+            raise ValueError(f"Expected to start at {EARLIEST} or {LATEST}, got {start}")
+        return topic.subscribe(self.spark, start, self.checkpoints)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a sink under its own checkpoint."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # State is not coalesced at run time, so it is sized to the cluster at the start.
-        cores = self.spark.sparkContext.defaultParallelism
-        settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        # State keeps its first partitions for good. A cluster may grow; a single machine does not.
+        context, settings = self.spark.sparkContext, dict(_STREAM_SETTINGS)
+        if context.master.startswith("local"):
+            settings["spark.sql.shuffle.partitions"] = context.defaultParallelism
         with default_settings(self.spark, settings):
             return writer.trigger(**pace).start(checkpointLocation=f"{self.checkpoints}/{name}")
 
@@ -94,7 +133,7 @@ class StreamRun:
 
     def upsert(self, live: LiveTable, stream: DataFrame) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate."""
-        return self.for_each_batch(live.name, stream, lambda changed, _: self.write(live, changed))
+        return self.for_each_batch(live.name, stream, partial(self.write, live))
 
 
 def scratch_run(spark: SparkSession) -> StreamRun:
@@ -103,18 +142,12 @@ def scratch_run(spark: SparkSession) -> StreamRun:
     return StreamRun(spark, f"{root}/tables", f"{root}/checkpoints")
 
 
-def wait_for(*queries: StreamingQuery, seconds: float = math.inf) -> bool:
-    """Block until all queries have ended, and tell whether they did so by themselves.
-
-    After ``seconds`` they are stopped, though not before each has got a batch done. If one fails,
-    the others are stopped and its error is raised.
-    """
-    running, deadline = list(queries), time.monotonic() + seconds
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while running := [query for query in running if not query.awaitTermination(1)]:
-            if time.monotonic() > deadline and all(query.lastProgress for query in running):
-                return False
-        return True
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in running:
             query.stop()

@@ -1,5 +1,6 @@
 """The commands, run as a team would run them."""
 
+import datetime as dt
 import shlex
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from hardwood.cli import main
 from hardwood.operators.validation import SchemaError
 from hardwood.queries.statements import statement
+from hardwood.schemas import BOX_SCORES
 from hardwood.sources.lake import Lake
 from hardwood.streaming import arrivals, broadcast, game_views, narration
 from hardwood.streaming.runs import StreamRun
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, frame, values
 
 PAST = "--seasons 2023-24 2024-25"
 TODAY = "--run-date 2026-03-10"
@@ -27,6 +29,31 @@ def test_imported_actions_are_served(spark, awkward_dir, tmp_path):
     assert_same_rows(saved, duck(awkward_dir, statement("dashboard_leaderboard")))
 
 
+@pytest.mark.parametrize(
+    "command, columns, expected",
+    [
+        ("season-list", ["season", "games"], [("new", 2), ("old", 1)]),
+        ("game-list --season new --day 2026-01-02", ["label"], [("AAA vs BBB (02/01)",)]),
+        ("summary --season new --search ^a", ["records"], [(2,)]),
+        ("compare --season new --game 2 --picks 2 1", ["pick", "pts"], [(1, 10), (2, 20)]),
+    ],
+)
+def test_the_dashboard_reads_only_the_chosen_season(spark, tmp_path, command, columns, expected):
+    lines = [("old", "0", 1, "Ames", 50), ("new", "1", 1, "Ames", 30)]
+    lines += [("new", "2", 2, "Abel", 10), ("new", "2", 2, "Bell", 20)]
+    rows = [
+        {"season": season, "game_id": game, "game_date": dt.date(2026, 1, day)}
+        | {"player_name": name, "pts": pts, "team": "BBB", "opponent": "AAA"}
+        for season, game, day, name, pts in lines
+    ]
+    Lake(spark, str(tmp_path)).box_scores.replace(frame(spark, BOX_SCORES, rows))
+    if "--season" in command:
+        # The damage is made up for the test: reading this file would fail.
+        next(tmp_path.glob("gold/box_scores/season=old/*/*.parquet")).write_bytes(b"damaged")
+    hardwood(f"{command} --lake {tmp_path} --save-to {tmp_path}/view")
+    assert values(spark.read.parquet(f"{tmp_path}/view"), *columns) == expected
+
+
 @pytest.mark.parametrize(
     "command, table, expected",
     [
@@ -49,8 +76,9 @@ def test_the_live_commands_feed_each_other(spark, awkward_dir, tmp_path):
     events = f"--events {tmp_path}/events"
     folders = f"--output {tmp_path}/live --checkpoints {tmp_path}/progress"
     narrator = "--narrator hardwood.streaming.narration:fingerprint_narrator"
+    hardwood(f"live-broadcast {events} {folders} {narrator} --start latest")
     hardwood(f"live-enrich --landing {awkward_dir} {source} {events} {folders}")
-    hardwood(f"live-broadcast {events} {folders} {narrator}")
+    hardwood(f"live-broadcast {events} {folders} {narrator} --start latest --batch-size 100")
     hardwood(f"live-stats {source} {folders}")
     run = StreamRun(spark, f"{tmp_path}/live", f"{tmp_path}/progress")
     assert narration.read_feed(run).count() == run.read(broadcast.DIGESTS).count() > 0

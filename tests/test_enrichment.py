@@ -74,6 +74,20 @@ def test_events_survive_the_trip_through_kafka_records(enrich):
     assert received.select("seq").distinct().count() == 2
 
 
+def test_kafka_messages_are_ordered_by_arrival_across_partitions(spark):
+    in_order = [(0, 900_000, 1), (1, 7, 2), (1, 8, 2), (0, 900_001, 3)]
+    received = spark.createDataFrame(in_order, ["partition", "offset", "second"]).selectExpr(
+        "*", "NULL AS key", "offset AS value", "timestamp_seconds(1800000000 + second) AS timestamp"
+    )
+    messages = values(topics.from_kafka_records(received), "seq", "payload")
+    assert [payload for _, payload in messages] == ["900000", "7", "8", "900001"]
+
+
+def test_kafka_gets_the_start_and_the_batch_size():
+    options = topics.KafkaTopic("a:1", "plays", batch_size=5).reading_options(topics.LATEST)
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("latest", "5")
+
+
 def test_topics_are_opened_by_location():
     assert topics.open_topic("/data/topic") == topics.FolderTopic("/data/topic")
     assert topics.open_topic("kafka://a:1,b:2/plays") == topics.KafkaTopic("a:1,b:2", "plays")

@@ -1,21 +1,27 @@
 """The streaming jobs, stopped and resumed between batches, against results over the whole topic."""
 
 import dataclasses
+import datetime as dt
 import hashlib
 import itertools
 import json
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
 from hardwood.operators.games import extract_team_names
+from hardwood.plans.game_loads import load_games, rebuild_from_archive
 from hardwood.queries import live
 from hardwood.queries.statements import statement
 from hardwood.schemas import GAME_DOCUMENTS, MESSAGES
-from hardwood.session import ship_with_tasks
+from hardwood.session import run_together, ship_with_tasks
+from hardwood.sources import partitioned
 from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
+from hardwood.sources.partitioned import PartitionedFiles
 from hardwood.sources.topics import FolderTopic, stream_parquet
 from hardwood.streaming import arrivals, broadcast, enrichment, game_views, ledger, narration
 from hardwood.streaming.lake_refresh import apply_documents, keep_lake_current
@@ -148,50 +154,165 @@ def test_live_statistics_resume(spark, run, in_waves, awkward_dir):
     assert_same_rows(run.read(arrivals.DELAYS), live.live_delay_quantiles(spark, awkward_dir))
 
 
-def test_batches_may_be_retried_and_come_out_of_order(spark, run, waves, awkward_dir):
-    views = [game_views.BOX_SCORES, game_views.FEED_HEALTH]
+LIVE_TABLES = [
+    *(ledger.LEDGER, ledger.SET_ASIDE, *(view.table for view in game_views.ALL_VIEWS)),
+    *(arrivals.DELIVERIES, arrivals.SPANS, arrivals.SESSIONS, arrivals.REBOUNDS),
+    *(broadcast.DIGESTED_EVENTS, broadcast.DIGESTS),
+    *(narration.NARRATED_EVENTS, narration.FEED, narration.LAST_ENTRIES),
+]
+
+
+def broadcast_batch(run: StreamRun, messages, batch_id: int, team_names) -> None:
+    events = enrichment.enrich_live_events(messages, team_names).checkpoint()
+    run_together(
+        run.spark,
+        lambda: broadcast.digest_batch(run, events, batch_id),
+        lambda: narration.narrate_batch(run, events, batch_id, narration.fingerprint_narrator),
+    )
+
+
+def apply_batch(run: StreamRun, messages, batch_id: int, team_names) -> None:
+    """Give a batch to every job that keeps its state in tables."""
+    parsed = parse_messages(messages).checkpoint()
     refreshes = [arrivals.refresh_sessions, arrivals.refresh_rebounds]
-    for batch_id, wave in [(0, waves[2]), (1, waves[0]), (2, waves[1]), (2, waves[1])]:
-        parsed = parse_messages(frame(spark, MESSAGES, wave))
-        ledger.record_batch(run, parsed, batch_id, views)
-        arrivals.log_batch(run, only_plays(parsed), batch_id, refreshes)
-    assert_ledger_is_complete(run, awkward_dir, views)
+    run_together(
+        run.spark,
+        lambda: ledger.record_batch(run, parsed, batch_id, game_views.ALL_VIEWS),
+        lambda: arrivals.log_batch(run, only_plays(parsed), batch_id, refreshes),
+        lambda: broadcast_batch(run, messages, batch_id, team_names),
+    )
+
+
+def test_batches_may_be_retried_and_come_out_of_order(spark, run, waves, awkward_dir, team_names):
+    for batch_id, wave in enumerate([waves[2], waves[0], waves[1]]):
+        apply_batch(run, frame(spark, MESSAGES, wave), batch_id, team_names)
+    run_together(spark, *(lambda t=t: run.compact(t, dt.timedelta(0)) for t in LIVE_TABLES))
+    folders = [path.parent for path in Path(run.output).rglob("*.parquet")]
+    assert len(folders) == len(set(folders))
+
+    apply_batch(run, frame(spark, MESSAGES, waves[1]), 2, team_names)
+    assert_ledger_is_complete(run, awkward_dir)
     assert_arrivals_are_complete(run, awkward_dir)
+    assert_same_rows(run.read(broadcast.DIGESTS), duck(awkward_dir, statement("live_game_digests")))
+    assert_same_rows(narration.read_feed(run), expected_feed(awkward_dir))
 
 
-def shots(spark, *deliveries: tuple[int, int, int]):
+def test_aggregates_take_batches_out_of_order(spark, run, waves, awkward_dir, team_names, tmp_path):
+    for wave in (waves[2], waves[0], waves[1]):
+        write_rows(tmp_path / "topic" / f"{wave[0]['seq']}.parquet", MESSAGES, wave)
+    messages = FolderTopic(str(tmp_path / "topic"), batch_size=1).read(spark)
+    events = enrichment.enrich_live_events(messages, team_names)
+    wait_for(broadcast.keep_registry(run, events), broadcast.keep_scoreboard(run, events))
+    for table in (broadcast.REGISTRY, broadcast.SCOREBOARD):
+        assert_same_rows(run.read(table), duck(awkward_dir, statement(f"live_{table.name}")))
+
+
+def test_no_event_is_too_late_for_its_digest_and_entry(spark, run, team_names):
+    def message(seq: int, game: str, time: str) -> dict:
+        sent = {"payload": json.dumps({"clock": f"PT0{seq}M00.00S"}), "message_key": game}
+        return sent | {"seq": seq, "arrived_at": utc(f"2026-03-08T{time}")}
+
+    batches = [[message(1, "1", "10:00:00")], [message(2, "1", "10:00:20")]]
+    batches.append([message(3, "1", "10:00:12"), message(4, "2", "02:00:00")])
+    for batch_id in (0, 1, 2, 2):
+        broadcast_batch(run, frame(spark, MESSAGES, batches[batch_id]), batch_id, team_names)
+    at_once = dataclasses.replace(run, output=f"{run.output}-at-once")
+    broadcast_batch(at_once, frame(spark, MESSAGES, sum(batches, [])), 0, team_names)
+    assert_same_rows(run.read(broadcast.DIGESTS), at_once.read(broadcast.DIGESTS))
+    assert_same_rows(narration.read_feed(run), narration.read_feed(at_once))
+    assert values(narration.read_feed(run), "game_id", "entry_no", "game_clock") == [
+        ("1", 1, "Q0 - 01:00"),
+        ("1", 2, "Q0 - 03:00"),
+        ("1", 3, "Q0 - 02:00"),
+        ("2", 1, "Q0 - 04:00"),
+    ]
+
+
+def shots(spark, *deliveries: tuple[int, int, int], game: str = "001", day: int = 8):
     """Made-up made shots of one game, each as (seq, action number, player)."""
     shot = {"actionType": "2pt", "shotResult": "Made"}
     rows = [
         {
             "seq": seq,
-            "message_key": "001",
+            "message_key": game,
             "payload": json.dumps({**shot, "actionNumber": number, "personId": player}),
-            "arrived_at": utc(f"2026-03-08T01:{seq:02d}"),
+            "arrived_at": utc(f"2026-03-{day:02d}T01:{seq % 60:02d}"),
         }
         for seq, number, player in deliveries
     ]
     return frame(spark, MESSAGES, rows)
 
 
+def test_a_batch_costs_the_same_whatever_else_is_stored(
+    spark, run, team_names, as_if_huge, monkeypatch
+):
+    def cost(run: StreamRun, history) -> tuple[int, int, int]:
+        """The files listed, the rows in them and the rows written, for five more messages."""
+        apply_batch(run, history, 0, team_names)
+        before, listed, read = set(Path(run.output).rglob("*.parquet")), [], PartitionedFiles.read
+
+        def read_and_note(table, folders=None):
+            rows = read(table, folders)
+            listed.extend(rows.inputFiles())
+            return rows
+
+        with monkeypatch.context() as patch:
+            patch.setattr(PartitionedFiles, "read", read_and_note)
+            apply_batch(run, shots(spark, *((n, n, 7) for n in range(3, 8))), 1, team_names)
+        after = set(Path(run.output).rglob("*.parquet"))
+        assert before < after, "a reader must find every file that it has listed"
+        sizes = [[pq.read_metadata(f).num_rows for f in fs] for fs in (listed, after - before)]
+        return len(listed), *map(sum, sizes)
+
+    own = history = shots(spark, (1, 1, 7), (2, 2, 8))
+    for number, day in enumerate([1, 2, 8, 8], 1):
+        history = history.union(shots(spark, (number * 60, 1, 9), game=f"other {number}", day=day))
+    alone = cost(dataclasses.replace(run, output=f"{run.output}-alone"), own)
+    assert all(alone) and cost(run, history) == alone
+
+
+def test_a_busy_game_is_compacted_as_it_goes(spark, run, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_SPARE_FILES", 2)
+    for seq in range(4):
+        ledger.record_batch(run, parse_messages(shots(spark, (seq, 1, seq))), seq)
+    assert len(run.table(ledger.LEDGER).read().inputFiles()) == 2
+    found = ledger.current_actions(run.read(ledger.LEDGER, "001"))
+    assert values(found, "deliveries", "personid") == [(4, 3)]
+    assert values(run.read(ledger.LEDGER, "002")) == []
+
+
 def test_a_running_job_learns_the_teams_of_new_games(spark, run, tmp_path):
     source, published = FolderTopic(str(tmp_path / "topic")), FolderTopic(str(tmp_path / "events"))
-    shots(spark).write.parquet(source.path)
-    lookups = iter([(1, "another game"), (2, "001")])
+    known = ["another game"]
 
-    def send_a_play_and_load_names():
-        seq, known_game = next(lookups)
-        shots(spark, (seq, seq, 7)).write.mode("append").parquet(source.path)
-        names = (f"'{known_game}' AS game_id", "'Ants' AS home_full", "'Bees' AS away_full")
+    def load_names():
+        names = (f"'{known[-1]}' AS game_id", "'Ants' AS home_full", "'Bees' AS away_full")
         return spark.range(1).selectExpr(*names)
 
     endless = dataclasses.replace(run, interval="1 second")
-    with pytest.raises(StopIteration):
-        enrichment.run_live_job(endless, source, send_a_play_and_load_names, published, 0)
+    job = enrichment.publish_events(endless, source.read(spark), load_names, published)
+    try:
+        for seq in (1, 2):
+            for _ in range(2):
+                source.publish(shots(spark, (seq, seq, 7)), f"sent-{seq}")
+            job.processAllAvailable()
+            job.processAllAvailable()
+            known.append("001")
+    finally:
+        job.stop()
     found = values(enrichment.from_messages(published.stored(spark)), "seq", "game_name")
     assert found == [(1, "Equipo Local vs Equipo Visitante"), (2, "Ants vs Bees")]
-    assert values(enrichment.read_archive(run), "seq") == [(1,), (2,)]
-    assert not spark.streams.active
+
+
+def test_a_start_at_the_latest_message_skips_the_backlog_once(spark, run, team_names, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), batch_size=1)
+    for sent in ([1], [2, 3]):
+        for seq in sent:
+            topic.publish(shots(spark, (seq, seq, 7)), f"sent-{seq}")
+        events = enrichment.enrich_live_events(run.subscribe(topic, "latest"), team_names)
+        wait_for(broadcast.keep_scoreboard(run, events))
+    assert values(run.read(broadcast.SCOREBOARD), "last_seq", "events") == [(3, 2)]
+    assert values(run.table(broadcast.SCOREBOARD).read(), "events") == [(1,), (2,)]
 
 
 def test_a_correction_empties_the_box_score_but_withdraws_no_alert(spark, run):
@@ -270,3 +391,21 @@ def test_a_newer_document_without_valid_actions_clears_its_game(spark, tmp_path)
         apply_documents(lake, documents)
         assert lake.box_scores.read().count() == lake.actions.read().count() == 0
     assert values(lake.rejected_actions.read(), "reason") == [("missing actionnumber",)]
+
+
+def test_a_rebuild_puts_no_older_document_over_a_newer(spark, tmp_path):
+    def download(game: str, at: str, baskets: int) -> dict:
+        shot = {"period": 1, "personId": 7, "teamTricode": "AAA", "shotResult": "Made"}
+        made = [shot | {"actionType": "2pt", "actionNumber": n} for n in range(baskets)]
+        return game_document(game, f"2026-03-{at}", made)
+
+    lake = Lake(spark, str(tmp_path))
+    downloads = [download(game, "07", 1) for game in ("failed", "followed", "plain")]
+    downloads += [download("failed", "08T10:00", 3), download("failed", "08T11:00", 0)]
+    documents = frame(spark, GAME_DOCUMENTS, downloads)
+    load_games(lake, documents, documents.select("game_id", "season").distinct())
+    apply_documents(lake, frame(spark, GAME_DOCUMENTS, [download("followed", "09", 2)]))
+    outcomes = [("failed", "kept_newer"), ("followed", "kept_newer"), ("plain", "rebuilt")]
+    assert values(rebuild_from_archive(lake)) == outcomes
+    points = values(lake.box_scores.read(), "game_id", "pts")
+    assert points == [("failed", 6), ("followed", 4), ("plain", 2)]

@@ -35,6 +35,30 @@ def test_a_game_that_moves_leaves_nothing_behind_and_others_alone(table, rows):
     assert not files(table, "_staged/**/*")
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_only_the_old_and_new_partitions_are_opened(table, rows, stored, as_if_huge, monkeypatch):
+    table.replace(rows(("a", "1", 1), ("b", "2", 2), ("c", "3", 3), ("d", None, 4)), stored=stored)
+    opened, read = set(), Table.read
+
+    def read_and_note(self, folders=None):
+        found = read(self, folders)
+        opened.update(Path(path).parent.name for path in found.inputFiles())
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", read_and_note)
+        table.replace(rows(("a", "2", 5), ("new", "4", 6)))
+        assert opened == {"day=1", "day=2"}
+        assert values(table.matching(rows(("new",), columns="game string"))) == [("new", "4", 6)]
+        assert opened == {"day=1", "day=2", "day=4"}
+
+
+def test_files_that_were_written_elsewhere_are_located_once(table, rows):
+    rows(("a", "1", 1), ("b", "2", 2)).write.partitionBy("day").parquet(table.path)
+    table.replace(rows(("a", "3", 3)))
+    assert values(table.read()) == [("a", "3", 3), ("b", "2", 2)]
+
+
 def test_empty_input_changes_nothing(table, rows):
     table.replace(rows(columns="game string, day string, other int"))
     assert not table.exists() and not files(table, "**/*.parquet")
