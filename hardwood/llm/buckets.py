@@ -17,25 +17,36 @@ from hardwood.models.networks import connected_components
 from hardwood.operators.skew import lookup_join
 
 
-def shared_buckets(members: DataFrame, part_rows: int) -> DataFrame:
-    """The rows that are not alone in their ``bucket``, with the number of ``parts`` it needs."""
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    parts = sizes.select("bucket", F.ceil(F.col("count") / part_rows).alias("parts"))
-    return lookup_join(members, parts, ["bucket"])
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows that are not alone in their ``bucket``, with its ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return lookup_join(members, sizes.where("size > 1"), ["bucket"])
 
 
-def tiles_of(members: DataFrame, *payload: str, apart: Sequence[str] = ()) -> DataFrame:
+def tiles_of(
+    members: DataFrame, part_rows: int, payload: Sequence[str] = (), apart: Sequence[str] = ()
+) -> DataFrame:
     """One row per tile, with its ``members``. Two nodes of a bucket meet in exactly one tile.
 
-    Nodes that differ in the columns ``apart`` never meet, even if their buckets' hashes collide.
+    There are two exceptions. Nodes that differ in the columns ``apart`` never meet, even if their
+    buckets' hashes collide. And the ``n_acquainted`` members of a bucket that the caller has
+    marked ``acquainted``, if any, meet only the others.
     """
+    if "acquainted" not in members.columns:
+        members = members.withColumns({"acquainted": F.lit(False), "n_acquainted": F.lit(0)})
+    # The parts of the other members come first, so that the acquainted can stop after those.
+    outer = F.ceil((F.col("size") - F.col("n_acquainted")) / part_rows)
+    inner, lot = F.ceil(F.col("n_acquainted") / part_rows), F.xxhash64("node")
+    part = F.when(F.col("acquainted"), outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.when(F.col("acquainted"), outer).otherwise(outer + inner)
     corner = F.expr("least(part, other) AS a"), F.expr("greatest(part, other) AS b")
     return (
-        members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.withColumn("part", part)
+        .withColumn("other", F.explode(F.when(outer > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumn("on_right", F.col("part") > F.col("other"))
         .groupBy("bucket", *apart, *corner)
         .agg(F.collect_list(F.struct("on_right", "node", *payload)).alias("members"))
+        .where("size(members) > 1")
         .selectExpr("bucket", "a = b AS diagonal", "members")
     )
 

@@ -1,11 +1,17 @@
-"""Near-duplicate embeddings: vectors meet in the spherical-cap filters that they both pass."""
+"""Near-duplicate embeddings: vectors meet in the spherical-cap filters that they both pass.
+
+A pair counts in the first filter that it shares, the fullest first. Two rules keep a crowd of near
+copies from being compared pair by pair. Vectors with the same fullest filter, their home, need not
+meet in any other. And in a crowded home, those within half the linking angle of its mean direction
+all link, by the triangle inequality.
+"""
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.llm.arrays import flat_lists, padded_matrix
@@ -18,10 +24,12 @@ from hardwood.llm.buckets import (
     tiles_of,
 )
 from hardwood.llm.cap_filters import CapFilters, unit_rows
-from hardwood.llm.rows import is_finite_vector, staging
+from hardwood.llm.rows import Store, is_finite_vector, staging
+from hardwood.operators.skew import lookup_join
 from hardwood.session import materialize
 
 _VECTORS_AT_ONCE = 2048
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -57,13 +65,18 @@ def embedding_groups(
             .groupBy("content", "label", "embedding")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("space", F.xxhash64("label", F.size("embedding")))
         )
         rivals = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
         decode = partial(_decode, filters=CapFilters.design(rivals, min_cosine, recall, seed))
-        spaces = nodes.selectExpr("node", "xxhash64(label, size(embedding)) AS space", "embedding")
+        spaces = nodes.select("node", "space", "embedding")
         passed = spaces.mapInArrow(decode, "node long, space long, code long, direction long")
         passed = store(passed.selectExpr("node", "xxhash64(space, code, direction) AS bucket"))
-        links = store(_verified_links(nodes, passed, min_cosine, part_rows))
+        fullest_first = F.sort_array(F.collect_list(F.struct("size", "bucket")), asc=False)
+        shared = store(shared_buckets(passed).groupBy("node").agg(fullest_first.alias("filters")))
+        cliques = store(_cliques(nodes, shared, min_cosine, part_rows, store))
+        verified = _verified_links(nodes, _meetings(shared, cliques), min_cosine, part_rows)
+        links = store(verified.unionByName(cliques))
 
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         found = smallest_reachable(nodes.drop("label", "embedding"), links)
@@ -94,28 +107,73 @@ def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[
                     yield pa.record_batch(owners | found)
 
 
-def _verified_links(
-    nodes: DataFrame, passed: DataFrame, min_cosine: float, part_rows: int
+def _dot(first: Column | str, second: Column | str) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _cliques(
+    nodes: DataFrame, shared: DataFrame, min_cosine: float, part_rows: int, store: Store
 ) -> DataFrame:
-    """Send each vector to the filters that it shares with another, and compare them there."""
-    shared = (
-        shared_buckets(passed, part_rows)
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "parts"))).alias("filters"))
+    """The ``links`` and ``root`` of the nodes near the mean direction of a crowded home."""
+    homes = shared.selectExpr("node", "filters[0].bucket AS home", "filters[0].size AS size")
+    crowds = nodes.join(homes.where(F.col("size") > part_rows), "node")
+    crowds = store(crowds.withColumn("length", F.sqrt(_dot("embedding", "embedding"))))
+    centres = (
+        crowds.selectExpr("home", "space", "length", "posexplode(embedding) AS (axis, value)")
+        .groupBy("home", "space", "axis")
+        .agg(F.expr("sum(try_divide(value, length)) AS value"))
+        .groupBy("home", "space")
+        .agg(F.expr("sort_array(collect_list((axis, value))).value AS centre"))
     )
+    scale = F.col("length") * F.sqrt(_dot("centre", "centre"))
+    half_angle = ((1 + min_cosine) / 2) ** 0.5 + _ROUNDING_MARGIN
+    is_near = F.nanvl(F.try_divide(_dot("embedding", "centre"), scale), F.lit(0.0)) >= half_angle
+    near = lookup_join(crowds, centres, ["home", "space"]).where(is_near)
+    near = store(near.select("home", "space", "node", "copies"))
+    wholes = near.groupBy("home", "space").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("all_copies")
+    )
+    members = lookup_join(near, wholes, ["home", "space"])
+    return members.selectExpr("node", "root", "all_copies - copies AS links")
+
+
+def _meetings(shared: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The members of the filters that have pairs left to compare, with their ``earlier`` filters.
+
+    A clique has been counted already, so its home is earlier to it even in that home. Members who
+    met in the same home form a circle, and those of a filter's largest circle are ``acquainted``.
+    """
     members = (
-        nodes.join(shared, "node")
+        shared.join(cliques.select("node", "root"), "node", "left")
         .selectExpr("*", "posexplode(filters) AS (place, filter)")
         .selectExpr(
             "filter.*",
             "node",
-            "copies",
-            "embedding",
-            "xxhash64(label, size(embedding)) AS space",
-            "slice(filters.bucket, 1, place) AS earlier",
+            "slice(filters, 1, if(root IS NULL, place, greatest(place, 1))).bucket AS earlier",
         )
+        .withColumn("circle", F.get("earlier", 0))
+    )
+    largest = (
+        members.groupBy("bucket", "circle")
+        .agg(F.count("circle").alias("members"))
+        .groupBy("bucket")
+        .agg(F.expr("max((members, circle)) AS largest"))
     )
-    tiles = tiles_of(members, "copies", "embedding", "earlier", apart=["space"])
+    return (
+        lookup_join(members, largest, ["bucket"])
+        .withColumn("acquainted", F.expr("nvl(circle = largest.circle, false)"))
+        .withColumn("n_acquainted", F.col("largest.members"))
+        .where("n_acquainted < size")
+    )
+
+
+def _verified_links(
+    nodes: DataFrame, meetings: DataFrame, min_cosine: float, part_rows: int
+) -> DataFrame:
+    """Send the vectors to their meetings, and compare them there."""
+    members = meetings.join(nodes, "node")
+    tiles = tiles_of(members, part_rows, ["copies", "embedding", "earlier"], apart=["space"])
     verify = partial(_verify, min_cosine=min_cosine)
     return tiles.mapInArrow(verify, "node long, root long, links long")
 

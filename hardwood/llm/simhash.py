@@ -99,7 +99,7 @@ def near_duplicate_groups(
         # Equal fingerprints are one node, however many documents have them.
         first = F.min(F.struct(*DOCUMENT_KEY, "doc_id")).alias("first_id")
         nodes = store(prints.groupBy("node").agg(first))
-        tiles = tiles_of(shared_buckets(_chain_keys(nodes, ring), part_rows))
+        tiles = tiles_of(shared_buckets(_chain_keys(nodes, ring)), part_rows)
         links = tiles.mapInArrow(partial(_link_tiles, ring=ring), "node long, root long")
         groups = lookup_join(prints, smallest_reachable(nodes, links), ["node"])
         return materialize(

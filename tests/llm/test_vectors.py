@@ -48,6 +48,7 @@ def test_links_and_groups_are_those_of_all_pairs(spark, as_if_huge):
     base = unit_rows(random.standard_normal((60, 24)))
     step = turned(base[:20], 0.95, random)
     crowd = turned(np.repeat(base[[30]], 70, axis=0), 0.97, random)
+    crowd = np.concatenate([crowd, turned(np.repeat(base[[30]], 90, axis=0), 0.995, random)])
     misses = turned(base[40:50], 0.929, random)
     parts = [base, step, turned(step, 0.95, random), crowd, misses, base[:5], base[25:31] * 1e30]
     vectors = np.float32(np.concatenate(parts))
