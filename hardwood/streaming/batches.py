@@ -29,10 +29,11 @@ class Batch:
         """The earliest ``arrived_at``, in microseconds since 1970."""
         return self.rows.agg(F.min(F.unix_micros("arrived_at"))).first()[0] or 0
 
-    def stored(self, live: LiveTable, since: int | None = None) -> DataFrame:
+    def stored(self, live: LiveTable, since: int | None = None, own: bool = False) -> DataFrame:
         """The rows that earlier batches left for these games, or those that arrived ``since``.
 
-        A retry does not see what its first attempt wrote, and so comes to the same result.
+        A retry does not see what its first attempt wrote, and so comes to the same result. With
+        ``own`` it does, to skip work that is costly to repeat.
         """
         table = self.run.table(live)
         if not table.root.exists():
@@ -48,7 +49,7 @@ class Batch:
                 if day >= f"day={start.date()}"
             ]
         table.compact(table.crowded(folders), live.without_old_versions)
-        rows = live.current(table.read(folders).where(F.col("batch_id") < self.number))
+        rows = live.current(table.read(folders).where(F.col("batch_id") < self.number + own))
         return rows if since is None else rows.where(f"arrived_at >= timestamp_micros({since})")
 
     def append(self, live: LiveTable, rows: DataFrame) -> None:

@@ -160,7 +160,7 @@ def narrate_batch(run: StreamRun, events: DataFrame, batch_id: int, narrator: Na
     """Append a batch's entries to the feed, then move the games' histories on. Safe to retry."""
     batch = event_batch(run, events, batch_id)
     starts = batch.rows.groupBy("game_id").agg(F.min(window_start()).alias("since"))
-    games = starts.join(batch.stored(LAST_ENTRIES), "game_id", "left")
+    games = starts.join(batch.stored(LAST_ENTRIES, own=True), "game_id", "left")
     games = materialize(games.where(~F.col("batch_id").eqNullSafe(batch_id)))
     logged = batch.log(NARRATED_EVENTS, DIGEST_SECONDS)
     due = lookup_join(logged, games.select("game_id", "since"), ["game_id"])
