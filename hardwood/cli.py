@@ -24,7 +24,7 @@ from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
 from hardwood.sources.storage import Folder
 from hardwood.sources.topics import EARLIEST, LATEST, open_topic, stream_parquet
-from hardwood.streaming import arrivals, broadcast, enrichment, ledger, narration
+from hardwood.streaming import app, arrivals, enrichment, ledger
 from hardwood.streaming.game_views import ALL_VIEWS
 from hardwood.streaming.lake_refresh import keep_lake_current
 from hardwood.streaming.runs import StreamRun, wait_for
@@ -100,6 +100,11 @@ def backfill_teams(spark, landing, lake, seasons):
     dimension_loads.backfill_teams(Landing(spark, landing), Lake(spark, lake), seasons)
 
 
+def refresh_schedule(spark, landing, lake, seasons=None):
+    """Replace some seasons, or all, in the history of the schedule."""
+    dimension_loads.load_schedule_history(Landing(spark, landing), Lake(spark, lake), seasons)
+
+
 def quarantine(spark, landing, lake):
     """Copy the downloads that cannot be used to the quarantine."""
     bronze.quarantine_downloads(Landing(spark, landing), Lake(spark, lake))
@@ -176,13 +181,7 @@ def live_broadcast(
 ):
     """Keep the game registry, scoreboard, digests and narration feed from enriched events."""
     run = StreamRun(spark, output, checkpoints, interval)
-    stream = enrichment.from_messages(run.subscribe(replace(events, batch_size=batch_size), start))
-    wait_for(
-        broadcast.keep_registry(run, stream),
-        broadcast.keep_scoreboard(run, stream),
-        broadcast.keep_digests(run, stream),
-        narration.keep_narration_feed(run, stream, narrator),
-    )
+    app.run_broadcast(run, replace(events, batch_size=batch_size), narrator, start)
 
 
 def live_stats(spark, source, output, checkpoints, interval=None, start=EARLIEST, batch_size=None):
@@ -205,7 +204,7 @@ def follow_documents(spark, landing, lake, checkpoints, interval=None, batch_siz
 
 _COMMANDS: list[Callable] = [
     *(daily_refresh, backfill_games, import_actions, rebuild),
-    *(refresh_players, backfill_players, refresh_teams, backfill_teams),
+    *(refresh_players, backfill_players, refresh_teams, backfill_teams, refresh_schedule),
     *(quarantine, check_schemas, schedule, query),
     *(season_list, game_list, leaderboard, summary, compare),
     *(live_enrich, live_broadcast, live_stats, follow_documents),

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hardwood.functions.dates import parse_instant
@@ -16,8 +16,11 @@ from hardwood.operators.documents import (
     newest_usable,
     unpack_result_set,
     usable_documents,
+    without_repeats,
 )
 from hardwood.operators.ranking import first_per_group
+from hardwood.operators.skew import lookup_join
+from hardwood.session import materialize
 
 FINISHED = 3
 RELOAD_DAYS = 3
@@ -79,6 +82,34 @@ def flatten_schedule(documents: DataFrame) -> DataFrame:
     )
 
 
+def schedule_history(documents: DataFrame) -> DataFrame:
+    """Each way that a game was listed, once for every unbroken stretch of downloads that had it.
+
+    ``valid_to`` is the time of the first download without it, and null in the current schedule.
+    No window holds more rows than a league's season has downloads.
+    """
+    schedules = materialize(without_repeats(usable_documents(documents, SCHEDULE), SCHEDULE))
+    download = [*SCHEDULE.subject, "ingested_at"]
+    in_order = Window.partitionBy(*SCHEDULE.subject).orderBy("ingested_at")
+    downloads = schedules.select(download).withColumns(
+        {"number": F.row_number().over(in_order), "next_at": F.lead("ingested_at").over(in_order)}
+    )
+    entries = schedule_entries(schedules).drop("fields").distinct()
+    listing = entries.drop("ingested_at").columns
+    sighting = F.row_number().over(Window.partitionBy(listing).orderBy("number"))
+    return (
+        lookup_join(entries, downloads, download)
+        .withColumn("stretch", F.col("number") - sighting)
+        .groupBy(*listing, "stretch")
+        .agg(
+            F.min("ingested_at").alias("ingested_at"),
+            F.max_by("next_at", "number").alias("valid_to"),
+            F.count("*").alias("documents"),
+        )
+        .drop("stretch")
+    )
+
+
 def recent_final_games(schedule: DataFrame, as_of: dt.date, days: int = RELOAD_DAYS) -> DataFrame:
     """The ids of the finished games dated one to ``days`` days before ``as_of``."""
     recent = F.date_diff(F.lit(as_of), "game_date").between(1, days)
@@ -151,6 +182,11 @@ def team_games(results: DataFrame) -> DataFrame:
 
 def extract_team_names(documents: DataFrame) -> DataFrame:
     """Each game's team names and codes. The first usable answer is kept, so names stay stable."""
+    return team_names_over_time(documents).drop("named_at")
+
+
+def team_names_over_time(documents: DataFrame) -> DataFrame:
+    """The rows of :func:`extract_team_names`, with ``named_at``: when each became known."""
 
     def full_name(team: str, fallback: str) -> Column:
         name = F.concat_ws(" ", f"records.{team}.teamCity", f"records.{team}.teamName")
@@ -163,4 +199,5 @@ def extract_team_names(documents: DataFrame) -> DataFrame:
         full_name("awayTeam", NAMELESS_AWAY).alias("away_full"),
         F.coalesce("records.homeTeam.teamTricode", F.lit(CODELESS_HOME)).alias("home_tri"),
         F.coalesce("records.awayTeam.teamTricode", F.lit(CODELESS_AWAY)).alias("away_tri"),
+        F.col("ingested_at").alias("named_at"),
     )

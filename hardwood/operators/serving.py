@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hardwood.functions.text import fill_template, printed, strip
 from hardwood.operators.ranking import first_per_group, number_rows
 from hardwood.operators.sequences import Sequences, running_count
+from hardwood.operators.skew import lookup_join
 from hardwood.session import materialize
 
 ALL_GAMES = "ALL"
@@ -120,13 +121,17 @@ def season_overview(gold: DataFrame) -> DataFrame:
     return seasons.select("season", position.alias("position"), *seasons.columns[1:])
 
 
-def game_list(gold: DataFrame) -> DataFrame:
-    """The game picker: one entry per game, newest first, labelled ``AAA vs BBB (dd/MM)``."""
+def _game_entries(gold: DataFrame, keys: list[str]) -> DataFrame:
     rows = display_ids(gold.where("team != ''"))
-    games = first_per_group(rows, ["game_id"], ["team", "opponent", F.asc_nulls_last("game_date")])
+    games = first_per_group(rows, keys, ["team", "opponent", F.asc_nulls_last("game_date")])
     label = """least(team, opponent) || ' vs ' || greatest(team, opponent)
         || ' (' || date_format(game_date, 'dd/MM') || ')' AS label"""
-    entries = games.selectExpr("game_id", "game_date", "team", label)
+    return games.selectExpr(*keys, "game_date", "team", label)
+
+
+def game_list(gold: DataFrame) -> DataFrame:
+    """The game picker: one entry per game, newest first, labelled ``AAA vs BBB (dd/MM)``."""
+    entries = _game_entries(gold, ["game_id"])
     order = [F.desc_nulls_last("game_date"), F.desc("team"), "game_id"]
     return number_rows(entries, order).select("game_id", "position", "game_date", "label")
 
@@ -189,3 +194,31 @@ def compare_players(gold: DataFrame, selection: Sequence[int]) -> DataFrame:
         *RADAR_AXES,
         "fg_text",
     ).orderBy("pick")
+
+
+def all_selections(gold: DataFrame) -> DataFrame:
+    """The page for every season, alone or with one of its days or games, ready to be cached.
+
+    Each selection has its label and summary, and a row for each of its four best player games.
+    """
+    rows = gold.where("season IS NOT NULL").withColumn("shown_id", strip("game_id"))
+    choices = """stack(3, true, NULL, NULL, game_date IS NOT NULL, game_date, NULL,
+        shown_id IS NOT NULL, NULL, shown_id) AS (can_be_chosen, chosen_day, chosen_game)"""
+    selected = rows.selectExpr("*", choices).where("can_be_chosen")
+    selection = ["season", "chosen_day", "chosen_game"]
+    counts = selected.groupBy(selection).agg(
+        F.count("*").alias("records"), F.count_distinct("shown_id").alias("games")
+    )
+    seasons = rows.groupBy("season").agg(F.max("game_date").alias("latest_date"))
+    labels = _game_entries(rows, ["season", "game_id"])
+    labels = labels.selectExpr("season", "game_id AS chosen_game", "label")
+
+    pages = top_per_group(selected, selection, _best_first(), MAX_COMPARED, "pick")
+    pages = lookup_join(lookup_join(pages, counts, selection), seasons, ["season"])
+    pages = lookup_join(pages, labels, ["season", "chosen_game"], "left")
+    return display_ids(radar_profile(pages)).selectExpr(
+        *selection,
+        "if(chosen_game IS NULL, 'All games', label) AS label",
+        *("records", "games", "latest_date", "pick"),
+        *("game_id", "player_id", "player_name", "caption", "pts", *RADAR_AXES, "fg_text"),
+    )

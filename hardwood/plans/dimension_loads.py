@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from hardwood.functions.dates import ROSTER_SEASON_START, season_of
 from hardwood.operators.dimensions import players_silver, teams_silver
+from hardwood.operators.games import schedule_history
 from hardwood.operators.validation import split_valid
 from hardwood.plans.bronze import archive_snapshots
 from hardwood.schemas import PLAYERS, TEAMS, Schema
@@ -38,6 +39,14 @@ def refresh_teams(landing: Landing, lake: Lake, run_date: dt.date) -> None:
     _load_teams(lake, _current_season(landing, "team_documents", run_date))
 
 
+def load_schedule_history(
+    landing: Landing, lake: Lake, seasons: Sequence[str] | None = None
+) -> None:
+    """Replace ``seasons``, or all of them, in the schedule's history."""
+    documents = landing.documents("schedule_documents", seasons)
+    lake.schedule_history.replace(schedule_history(documents))
+
+
 def _current_season(landing: Landing, table: str, run_date: dt.date) -> DataFrame:
     return landing.documents(table, [season_of(run_date, ROSTER_SEASON_START)], as_of=run_date)
 

@@ -18,11 +18,20 @@ def _current_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.filter_box_scores(player_box_scores(spark, data_dir), CURRENT_SEASON)
 
 
-def dashboard_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of this season's player games ranked by points, served from a stored gold table."""
+def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     import_box_scores(lake, Landing(spark, data_dir).actions())
-    return serving.leaderboard(lake.box_scores.read(), CURRENT_SEASON)
+    return lake.box_scores.read()
+
+
+def dashboard_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of this season's player games ranked by points, served from a stored gold table."""
+    return serving.leaderboard(_stored_gold(spark, data_dir), CURRENT_SEASON)
+
+
+def dashboard_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page for every season, day and game that can be chosen, from a stored gold table."""
+    return serving.all_selections(_stored_gold(spark, data_dir))
 
 
 def season_overview(spark: SparkSession, data_dir: str) -> DataFrame:

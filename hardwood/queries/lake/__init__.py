@@ -143,6 +143,13 @@ def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.flatten_schedule(Landing(spark, data_dir).documents("schedule_documents"))
 
 
+def schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of when each game was moved, finished or dropped, after a load of all schedules."""
+    lake = scratch_lake(spark)
+    dimension_loads.load_schedule_history(Landing(spark, data_dir), lake)
+    return lake.schedule_history.read()
+
+
 def game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every played game of all seasons, from the game logs."""
     return games.game_catalog(Landing(spark, data_dir).documents("game_log_documents"))

@@ -149,3 +149,10 @@ BOX_SCORES = Schema.of(
 )
 
 LOADED_BOX_SCORES = BOX_SCORES.plus("loaded_at timestamp")
+
+SCHEDULE_HISTORY = Schema.of(
+    """league_id string, season string, game_id string, game_date date, game_status bigint,
+    tipoff_at timestamp, series_text string, home_team_id bigint, home_tricode string,
+    away_team_id bigint, away_tricode string, ingested_at timestamp, valid_to timestamp,
+    documents bigint"""
+)

@@ -52,6 +52,10 @@ class Lake:
     def teams(self) -> Table:
         return self._by_season("silver/teams", schemas.TEAMS)
 
+    @property
+    def schedule_history(self) -> Table:
+        return self._by_season("silver/schedule_history", schemas.SCHEDULE_HISTORY)
+
     @property
     def applied_documents(self) -> PartitionedFiles:
         """The log of the downloads that the streaming load has applied."""

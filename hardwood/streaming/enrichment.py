@@ -30,6 +30,7 @@ EVENTS = Schema.of(
     period bigint, description string, ai_input string, ingestion_time timestamp,
     arrived_at timestamp"""
 )
+TIMED_EVENTS = EVENTS.plus("named_at timestamp")
 ARCHIVED_MESSAGES = MESSAGES.plus("year int, month int, day int")
 _ARCHIVE = "raw_archive"
 _NAMES = ["game_id", "home_full", "away_full"]
@@ -68,6 +69,11 @@ def _plays(messages: DataFrame, default_game_id: str | None = None) -> DataFrame
 
 
 def _events(named_plays: DataFrame) -> DataFrame:
+    schema = TIMED_EVENTS if "named_at" in named_plays.columns else EVENTS
+    if schema is TIMED_EVENTS:
+        in_time = F.col("named_at") <= F.col("arrived_at")
+        known = {name: F.when(in_time, F.col(name)) for name in (*_NAMES[1:], "named_at")}
+        named_plays = named_plays.withColumns(known)
     home, away = f"nvl(home_full, '{UNKNOWN_HOME}')", f"nvl(away_full, '{UNKNOWN_AWAY}')"
     events = named_plays.withColumns(
         {
@@ -78,18 +84,18 @@ def _events(named_plays: DataFrame) -> DataFrame:
             "ingestion_time": F.current_timestamp(),
         }
     )
-    return events.select(EVENTS.names)
+    return events.select(schema.names)
 
 
 def to_messages(events: DataFrame) -> DataFrame:
     """Each event as a JSON message, null fields included, keyed by game to keep its order."""
-    payload = F.to_json(F.struct(*EVENTS.names), LOSSLESS).alias("payload")
+    payload = F.to_json(F.struct(*events.columns), LOSSLESS).alias("payload")
     return events.select("seq", F.col("game_id").alias("message_key"), payload, "arrived_at")
 
 
-def from_messages(messages: DataFrame) -> DataFrame:
+def from_messages(messages: DataFrame, schema: Schema = EVENTS) -> DataFrame:
     """The events in published messages, stored or streaming."""
-    return messages.select(F.inline(F.array(F.from_json("payload", EVENTS.ddl, LOSSLESS))))
+    return messages.select(F.inline(F.array(F.from_json("payload", schema.ddl, LOSSLESS))))
 
 
 def archive_messages(run: StreamRun, messages: DataFrame) -> StreamingQuery:
@@ -110,13 +116,16 @@ def publish_events(
 ) -> StreamingQuery:
     """Send raw messages, enriched, to the topic that the broadcast jobs read.
 
-    Each batch looks its own games up afresh, so names count from the moment that they land.
+    Each batch looks its own games up afresh, so names count from the moment that they land. If
+    they come with ``named_at``, a message that arrived before that does not get them, so a replay
+    publishes what was published live. The events are then :data:`TIMED_EVENTS`.
     """
 
     def publish(plays: DataFrame, batch_id: int) -> None:
         plays = materialize(plays)
         games = KeySet(plays.select("game_id").dropna())
-        names = games.select(load_team_names()).select(_NAMES)
+        names = games.select(load_team_names())
+        names = names.select(*_NAMES, *{"named_at"} & set(names.columns))
         events = _events(lookup_join(plays, names, ["game_id"], "left"))
         topic.publish(to_messages(events), f"{short_name(run.checkpoints)}-{batch_id:010d}")
 

@@ -406,6 +406,6 @@ def test_a_rebuild_puts_no_older_document_over_a_newer(spark, tmp_path):
     load_games(lake, documents, documents.select("game_id", "season").distinct())
     apply_documents(lake, frame(spark, GAME_DOCUMENTS, [download("followed", "09", 2)]))
     outcomes = [("failed", "kept_newer"), ("followed", "kept_newer"), ("plain", "rebuilt")]
-    assert values(rebuild_from_archive(lake)) == outcomes
+    assert values(rebuild_from_archive(lake), "game_id", "outcome") == outcomes
     points = values(lake.box_scores.read(), "game_id", "pts")
     assert points == [("failed", 6), ("followed", 4), ("plain", 2)]
