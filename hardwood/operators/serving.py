@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hardwood.functions.text import fill_template, printed, strip
-from hardwood.operators.ranking import first_per_group, number_rows
+from hardwood.operators.ranking import first_per_group, number_rows, top_per_group
 from hardwood.operators.sequences import Sequences, running_count
 from hardwood.operators.skew import lookup_join
 from hardwood.session import materialize
