@@ -28,7 +28,6 @@ from hardwood.llm.buckets import (
 from hardwood.llm.rows import (
     DOCUMENT_KEY,
     document_key,
-    look_up,
     named,
     per_row,
     spare_name,
@@ -121,12 +120,13 @@ def drop_near_duplicates(
     If that document is repeated, the row whose other columns come first as text stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where("kept").select(DOCUMENT_KEY).distinct()
-    others = spare_name(docs)
-    rows = docs.withColumn(others, F.struct("*").dropFields("text").cast("string"))
-    rows, key = look_up(rows, document_key(), kept, "inner")
-    place = spare_name(rows)
-    return top_per_group(rows, [key], [others], 1, place).drop(others, key, place)
+    key = spare_name(docs)
+    kept = groups.where("kept").select(F.struct(*DOCUMENT_KEY).alias(key)).distinct()
+    rows = docs.withColumn(key, F.struct(*named(document_key())))
+    # Repeats are cut before the texts' only shuffle, whose layout the join then reuses.
+    others, place = F.struct("*").dropFields("text").cast("string"), spare_name(rows)
+    single = top_per_group(rows, [key], [others], 1, place)
+    return single.join(kept, key, "left_semi").drop(key, place)
 
 
 def _chain_keys(nodes: DataFrame, ring: Ring) -> DataFrame:
