@@ -119,16 +119,18 @@ def _cliques(
     homes = shared.selectExpr("node", "filters[0].bucket AS home", "filters[0].size AS size")
     crowds = nodes.join(homes.where(F.col("size") > part_rows), "node")
     crowds = store(crowds.withColumn("length", F.sqrt(_dot("embedding", "embedding"))))
+    # A vector whose squares would overflow or lose digits is left to the tiles, which scale first.
+    crowds = crowds.where(F.col("length").between(1e-100, 1e100))
     centres = (
         crowds.selectExpr("home", "space", "length", "posexplode(embedding) AS (axis, value)")
         .groupBy("home", "space", "axis")
-        .agg(F.expr("sum(try_divide(value, length)) AS value"))
+        .agg(F.expr("sum(value / length) AS value"))
         .groupBy("home", "space")
         .agg(F.expr("sort_array(collect_list((axis, value))).value AS centre"))
     )
     scale = F.col("length") * F.sqrt(_dot("centre", "centre"))
     half_angle = ((1 + min_cosine) / 2) ** 0.5 + _ROUNDING_MARGIN
-    is_near = F.nanvl(F.try_divide(_dot("embedding", "centre"), scale), F.lit(0.0)) >= half_angle
+    is_near = F.try_divide(_dot("embedding", "centre"), scale) >= half_angle
     near = lookup_join(crowds, centres, ["home", "space"]).where(is_near)
     near = store(near.select("home", "space", "node", "copies"))
     wholes = near.groupBy("home", "space").agg(
