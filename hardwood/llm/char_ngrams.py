@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hardwood.llm.rows import Store, text_bytes
 from hardwood.operators.ranking import top_per_group
-from hardwood.session import default_settings
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 2**18
@@ -92,9 +91,12 @@ def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, store: Stor
     ``labels`` has ``text_hash`` and ``label``. The choice is made on these alone and is then
     broadcast, so the caller must know that there are few distinct labels.
     """
-    first = top_per_group(labels.distinct(), ["label"], ["text_hash"], per_label, "place")
-    cut_early = {"spark.sql.optimizer.windowGroupLimitThreshold": per_label}
-    with default_settings(docs.sparkSession, cut_early):
-        chosen = store(first.drop("place"))
+    labels = store(labels.distinct())
+    sized = labels.join(F.broadcast(labels.groupBy("label").count()), "label")
+    # Hashes are uniform, so the smallest lie in a known corner, and only that needs ranking.
+    expected_place = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count")
+    corner = sized.where(expected_place <= 2 * per_label + 100)
+    first = top_per_group(corner, ["label"], ["text_hash"], per_label, "place")
+    chosen = first.select("text_hash", "label")
     texts = docs.select(text_hash(), "text").join(F.broadcast(chosen), "text_hash")
     return store(texts.distinct())
