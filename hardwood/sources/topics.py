@@ -77,7 +77,10 @@ class FolderTopic:
         draft = ScratchFolder(messages.sparkSession, f"{topic.path}/_drafts")
         try:
             messages.select(MESSAGES.names).write.parquet(f"{draft.path}/messages")
-            draft.hand_over("messages", topic.subfolder(batch_name))
+            # A lone file goes without its folder, which every reader would have to list.
+            files = draft.names("messages/part-*")
+            whole = f"messages/{files[0]}" if len(files) == 1 else "messages"
+            draft.hand_over(whole, topic.subfolder(batch_name))
         finally:
             draft.remove()
 

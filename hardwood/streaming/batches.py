@@ -69,9 +69,13 @@ class Batch:
 
     def log(self, live: LiveTable, lookback_seconds: int) -> DataFrame:
         """Add the rows to a log. Returns them, and their games' others from a little before on."""
-        logged = self.stored(live, self.first_arrival - lookback_seconds * MICROS_PER_SECOND)
+        is_first = not self.run.table(live).root.exists()
+        # A write may end in a compaction, so the log's files are listed only after it.
         self.append(live, self.rows.withColumn("day", utc_date("arrived_at")))
-        return self.rows.unionByName(logged)
+        if is_first:
+            return self.rows
+        since = self.first_arrival - lookback_seconds * MICROS_PER_SECOND
+        return self.rows.unionByName(self.stored(live, since))
 
 
 def _instant(micros: int) -> dt.datetime:

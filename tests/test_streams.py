@@ -281,6 +281,16 @@ def test_a_busy_game_is_compacted_as_it_goes(spark, run, monkeypatch):
     assert values(run.read(ledger.LEDGER, "002")) == []
 
 
+def test_a_batch_survives_the_compaction_that_it_sets_off(spark, run, team_names, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_SPARE_FILES", 1)
+    run = dataclasses.replace(run, compact_every=2)
+    for batch_id, seq in enumerate([1, 61]):
+        events = enrichment.enrich_live_events(shots(spark, (seq, seq, 7)), team_names)
+        broadcast.digest_batch(run, events, batch_id)
+    assert len(run.table(broadcast.DIGESTED_EVENTS).read().inputFiles()) == 1
+    assert values(run.read(broadcast.DIGESTS), "first_seq", "last_seq") == [(1, 61)]
+
+
 def test_a_running_job_learns_the_teams_of_new_games(spark, run, tmp_path):
     source, published = FolderTopic(str(tmp_path / "topic")), FolderTopic(str(tmp_path / "events"))
     known = ["another game"]
