@@ -15,6 +15,7 @@ import numpy as np
 # meet then depends on their angle alone, whatever their dimension and their distribution.
 _DIMENSIONS = 96
 _FILTERS_PASSED = 4
+_RIVALS_PER_FILTER = 0.002
 _MAX_BOOK_WORDS = 512
 _TRIAL_PAIRS = 1000
 
@@ -42,7 +43,7 @@ class CapFilters:
         There are enough codes for a pair at exactly ``min_cosine`` to share a filter with
         probability ``recall``, as measured on random pairs. Closer pairs are likelier to.
         """
-        share = 0.05 / max(rivals, 100)
+        share = _RIVALS_PER_FILTER / max(rivals, 100)
         directions = _FILTERS_PASSED / share
         books = next(n for n in (2, 3, 4, 6, 8) if directions <= _MAX_BOOK_WORDS**n)
         one = cls(1, books, math.ceil(directions ** (1 / books)), _cap_height(share), seed)
