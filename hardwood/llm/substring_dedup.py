@@ -3,7 +3,8 @@
 A gear hash rolls over the bytes of a text, and a chunk begins at each word whose hash is the
 smallest nearby. A cut depends only on the few dozen bytes around it, so a passage falls into the
 same chunks wherever it stands, and an insertion disturbs only the chunks next to it. Chunks are
-then compared by digest, and only the first of each digest is new.
+then compared by digest, and only the first of each digest is new. A passage seldom begins or ends
+at a cut, so each repeated run is at last compared with the bytes around its original, and widened.
 """
 
 from functools import partial
@@ -24,44 +25,111 @@ from hardwood.llm.rows import (
     text_bytes,
     with_fields,
 )
+from hardwood.operators.skew import lookup_join
 from hardwood.session import materialize
 
 GEAR = np.array([xxhash.xxh64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
 
 _NO_CUT = np.iinfo(np.uint16).max
 _LONGEST_WORD = 32
+_BLANK = ord(" ")
 
+_CHUNKS = "digests array<long>, edges array<int>"
 _RESULT = (
     "text binary, n_chunks int, removed_bytes long,"
     " removed_spans array<struct<start: long, end: long>>"
 )
 
 
-def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, radius: int = 20, min_bytes: int = 100, reach: int = 160
+) -> DataFrame:
     """Cut from each ``text`` the passages that occur earlier in it, or in an earlier document.
 
     Chunks have about ``2 * radius`` bytes. A run of chunks that were all seen before is removed
     if it has ``min_bytes`` or more. That spares stock phrases, and makes a chance collision of
-    two digests harmless. Adds ``n_chunks``, ``removed_bytes`` and ``removed_spans``, which are
-    half-open offsets into the UTF-8 bytes of the original text.
+    two digests harmless. The whole words within ``reach`` bytes of either end go with it, as far
+    as they also stand beside that end's chunk where it first occurs. Adds ``n_chunks``,
+    ``removed_bytes`` and ``removed_spans``, which are half-open offsets into the UTF-8 bytes of
+    the original text.
 
     Documents are ordered by ``doc_id``, null last, and then by a hash of the text. Every row is
     returned. Rows with the same id and text are one document, and get the same result. Null and
     empty texts stay as they are.
     """
-    digests = per_row(partial(_digests, radius=radius), "array<long>", text_bytes())
-    chunks = docs.select(*named(document_key()), digests.alias("digests")).select(
-        *DOCUMENT_KEY, F.posexplode("digests").alias("chunk", "digest")
-    )
+    texts = docs.select(*named(document_key()), text_bytes().alias("text"))
+    with staging(docs.sparkSession) as store:
+        chunks = per_row(partial(_chunks, radius=radius), _CHUNKS, F.col("text"))
+        chunked = store(with_fields(texts, chunks).drop("text"))
+        marked = lookup_join(chunked, store(_first_occurrences(chunked)), DOCUMENT_KEY, "left")
+        runs = store(_repeated_runs(marked, min_bytes))
+        beside = store(_surroundings(texts, marked, runs, reach))
+        for end, side in (("head", "before"), ("tail", "after")):
+            runs = lookup_join(runs, beside.selectExpr(f"digest AS {end}", side), [end], "left")
+        run = F.struct("start", "end", "before", "after")
+        runs = runs.groupBy(DOCUMENT_KEY).agg(F.collect_list(run).alias("runs"))
+        sizes = chunked.selectExpr(*DOCUMENT_KEY, "size(digests) AS n_chunks").distinct()
+        by_document = sizes.join(runs, DOCUMENT_KEY, "left")
+        joined, found = look_up(docs, document_key(), materialize(by_document))
+
+    cut = per_row(_cut_runs, _RESULT, text_bytes(), F.col(found)["n_chunks"], F.col(found)["runs"])
+    return with_fields(joined, cut).drop(found).withColumn("text", F.col("text").cast("string"))
+
+
+def _first_occurrences(chunked: DataFrame) -> DataFrame:
+    """The numbers of each document's ``new`` chunks, and of those that are ``copied`` later."""
+    chunks = chunked.select(*DOCUMENT_KEY, F.posexplode("digests").alias("chunk", "digest"))
     # A minimum combines before the shuffle, so a passage in every document costs a row per task.
-    firsts = chunks.groupBy("digest").agg(F.min(F.struct(*DOCUMENT_KEY, "chunk")).alias("first"))
-    new = firsts.select("first.*").groupBy(DOCUMENT_KEY).agg(F.collect_list("chunk").alias("new"))
-    with staging(docs.sparkSession):
-        joined, found = look_up(docs, document_key(), materialize(new))
+    firsts = chunks.groupBy("digest").agg(
+        F.min(F.struct(*DOCUMENT_KEY, "chunk")).alias("first"), F.expr("count(*) > 1 AS recurs")
+    )
+    return (
+        firsts.select("first.*", "recurs")
+        .groupBy(DOCUMENT_KEY)
+        .agg(
+            F.expr("sort_array(collect_list(chunk)) AS new"),
+            F.expr("collect_list(chunk) FILTER (WHERE recurs) AS copied"),
+        )
+    )
+
 
-    cut = partial(_cut_repeats, radius=radius, min_bytes=min_bytes)
-    result = with_fields(joined, per_row(cut, _RESULT, text_bytes(), F.col(found)["new"]))
-    return result.drop(found).withColumn("text", F.col("text").cast("string"))
+def _repeated_runs(marked: DataFrame, min_bytes: int) -> DataFrame:
+    """The long runs between new chunks, with the digests of their ``head`` and ``tail`` chunks."""
+    fences = "concat(array(-1), nvl(new, array()), array(size(digests))) AS fences"
+    first, following = "fences[gap - 1] + 1", "fences[gap]"
+    long_gaps = f"""filter(
+        sequence(1, size(fences) - 1),
+        gap -> edges[{following}] - edges[{first}] >= {max(min_bytes, 1)}
+    )"""
+    run = f"""struct(
+        edges[{first}] AS start, edges[{following}] AS end,
+        digests[{first}] AS head, digests[{following} - 1] AS tail
+    )"""
+    runs = f"inline(transform({long_gaps}, gap -> {run}))"
+    return marked.selectExpr("*", fences).selectExpr(*DOCUMENT_KEY, runs).distinct()
+
+
+def _surroundings(texts: DataFrame, marked: DataFrame, runs: DataFrame, reach: int) -> DataFrame:
+    """For each ``digest`` at an end of a run, the bytes ``before`` and ``after`` its first chunk.
+
+    They are fetched once, however many copies the passage has.
+    """
+    ends = runs.selectExpr("explode(array(head, tail)) AS digest").distinct()
+    place = "n -> struct(digests[n] AS digest, edges[n] AS start, edges[n + 1] AS end)"
+    originals = (
+        marked.selectExpr(*DOCUMENT_KEY, f"inline(transform(copied, {place}))")
+        .join(ends, "digest", "left_semi")
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("digest", "start", "end")).alias("wanted"))
+    )
+    width = f"least(chunk.start, {reach})"
+    beside = f"""chunk -> struct(
+        chunk.digest AS digest,
+        substring(text, chunk.start + 1 - {width}, {width}) AS before,
+        substring(text, chunk.end + 1, {reach}) AS after
+    )"""
+    found = lookup_join(texts, originals, DOCUMENT_KEY)
+    return found.selectExpr(f"inline(transform(wanted, {beside}))").distinct()
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -80,7 +148,7 @@ def chunk_bounds(text: bytes, radius: int) -> list[int]:
     those after it. Text that repeats within that radius is left in one piece.
     """
     data = np.frombuffer(text, np.uint8)
-    solid = data > ord(" ")
+    solid = data > _BLANK
     in_long_word = _trailing_min(solid, _LONGEST_WORD)[:-1] & (data[1:] & 0xC0 != 0x80)
     in_long_word[:_LONGEST_WORD] = False
     may_cut = solid[1:] & (~solid[:-1] | in_long_word)
@@ -101,20 +169,38 @@ def _trailing_min(values: np.ndarray, width: int) -> np.ndarray:
     return lowest
 
 
-def _digests(text: bytes | None, radius: int) -> np.ndarray:
-    spans = pairwise(chunk_bounds(text, radius)) if text else ()
-    digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in spans]
-    return np.array(digests, np.uint64).view(np.int64)
+def _chunks(text: bytes | None, radius: int) -> tuple[np.ndarray, list[int]]:
+    edges = chunk_bounds(text, radius) if text else [0]
+    digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in pairwise(edges)]
+    return np.array(digests, np.uint64).view(np.int64), edges
+
+
+def _shared_bytes(one: bytes, other: bytes) -> int:
+    differences = (place for place, (a, b) in enumerate(zip(one, other)) if a != b)
+    return next(differences, min(len(one), len(other)))
+
+
+def _widen(text: bytes, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
+    """Move a run's bounds outwards, over the whole words that agree with its original's."""
+    first = start - _shared_bytes(before[::-1], text[max(start - len(before), 0) : start][::-1])
+    last = end + _shared_bytes(after, text[end : end + len(after)])
+    while 0 < first < start and not text[first - 1] <= _BLANK < text[first]:
+        first += 1
+    while end < last < len(text) and min(text[last - 1], text[last]) > _BLANK:
+        last -= 1
+    return first, last
 
 
-def _cut_repeats(text: bytes | None, new: list[int] | None, radius: int, min_bytes: int) -> tuple:
-    """Remove the long runs between the chunks that are new."""
-    if not text:
-        return text, 0, 0, []
-    edges = chunk_bounds(text, radius)
-    between = pairwise([-1, *sorted(new or ()), len(edges) - 1])
-    runs = ((edges[before + 1], edges[after]) for before, after in between if after > before + 1)
-    spans = [(start, end) for start, end in runs if end - start >= min_bytes]
+def _cut_runs(text: bytes | None, n_chunks: int, runs: list[dict] | None) -> tuple:
+    """Remove the widened runs. Those that have come to touch are one span."""
+    if not runs:
+        return text, n_chunks, 0, []
+    spans = []
+    for start, end in sorted(_widen(text, **run) for run in runs):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
+        else:
+            spans.append((start, end))
     gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
     kept = b"".join(text[end:start] for (_, end), (start, _) in gaps)
-    return kept, len(edges) - 1, len(text) - len(kept), spans
+    return kept, n_chunks, len(text) - len(kept), spans

@@ -3,12 +3,13 @@
 from itertools import groupby, pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hardwood.llm.substring_dedup import GEAR, chunk_bounds, gear_hashes, remove_repeated_passages
 from tests.llm.corpus import documents, prose
-from tests.support import records
+from tests.support import records, values
 
 
 def chunks(text: str) -> list[bytes]:
@@ -38,24 +39,38 @@ def test_an_insertion_changes_only_the_chunks_next_to_it():
         assert len(before) > 200 and len(set(before) - set(after)) <= 5
 
 
-def test_later_copies_go_as_in_a_scan_of_all_chunks(spark, as_if_huge):
+def scan_all_chunks(texts: dict, reach: int) -> dict:
+    """What stays of each text when all are read in order, trying every way to widen a run."""
+    seen, kept = {}, {}
+    for doc_id, text in texts.items():
+        data, marked, gone = (text or "").encode(), [], set()
+        for start, end in pairwise(chunk_bounds(data, 20)) if data else []:
+            marked.append((start, end, seen.get(data[start:end])))
+            beside = data[max(start - reach, 0) : start], data[end : end + reach]
+            seen.setdefault(data[start:end], beside)
+        for run in (list(run) for old, run in groupby(marked, lambda m: bool(m[2])) if old):
+            (start, _, (before, _)), (_, end, (_, after)) = run[0], run[-1]
+            firsts = range(max(start - reach, 0), start)
+            firsts = (at for at in firsts if at == 0 or data[at - 1 : at] == b" ")
+            lasts = range(end, min(end + reach, len(data)) + 1)
+            lasts = (at for at in lasts if at == len(data) or b" " in data[at - 1 : at + 1])
+            first = min((at for at in firsts if before.endswith(data[at:start])), default=start)
+            last = max((at for at in lasts if after.startswith(data[end:at])), default=end)
+            gone.update(range(first, last) if end - start >= 100 else ())
+        kept[doc_id] = text and bytes(b for at, b in enumerate(data) if at not in gone).decode()
+    return kept
+
+
+@pytest.mark.parametrize("reach", [0, 160])
+def test_later_copies_go_as_in_a_scan_of_all_chunks(spark, as_if_huge, reach):
     passage, own, phrase = prose("shared", 60), prose("own", 70), prose("phrase", 8)
     texts = [f"{prose(n, 30 + n)} {passage} {prose(-n - 1, 25)}" for n in range(30)]
     texts += [f"{prose(n, 40)} {phrase} {prose(-n - 1, 40)}" for n in range(30, 40)]
     texts += [texts[35], f"{own} and then {own}", prose("long", 50_000) * 2, "a" * 9000, "", None]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[36])]
 
-    seen, expected = set(), {}
-    for doc_id, text in dict(rows).items():
-        marked = []
-        for chunk in chunks(text) if text else []:
-            marked.append((chunk in seen, chunk))
-            seen.add(chunk)
-        runs = [(old, b"".join(c for _, c in run)) for old, run in groupby(marked, lambda m: m[0])]
-        kept = b"".join(run for old, run in runs if not old or len(run) < 100)
-        expected[doc_id] = text and kept.decode()
-
-    found = records(remove_repeated_passages(documents(spark, rows)))
+    expected = scan_all_chunks(dict(rows), reach)
+    found = records(remove_repeated_passages(documents(spark, rows), reach=reach))
     assert len(found) == len(rows)
     for row in found:
         assert row["text"] == expected[row["doc_id"]] and row["doc_order"] == "extra"
@@ -67,5 +82,30 @@ def test_later_copies_go_as_in_a_scan_of_all_chunks(spark, as_if_huge):
     assert changed == {*range(1, 30), 40, 41, 42, None} and expected[40] == expected[None] == ""
 
 
+def test_a_copied_passage_goes_from_its_first_word_to_its_last(spark, as_if_huge):
+    rows, expected = [], {}
+    for n in range(60):
+        passage = prose(f"passage {n}", 55, ("aa", "bb", "cc")[n % 3])
+        # The words next to the copy end and begin like those next to the original, and must stay.
+        before, after = f"{prose(f'before {n}', n % 7)} é{n}x ", f" x{n}é {prose(f'after {n}', 9)}"
+        original = f"{prose(n, 20)} è{n}x {passage} x{n}è" if n % 2 else passage
+        rows += [(n, original), (100 + n, before + passage + after), (200 + n, passage)]
+        expected |= {n: original, 100 + n: before + after, 200 + n: ""}
+    rows += [*rows[:3], (300, None), (301, "")]
+
+    found = records(remove_repeated_passages(documents(spark, rows)))
+    assert len(found) == len(rows)
+    for row in found:
+        assert (row["text"] or "").split() == expected.get(row["doc_id"], "").split()
+        assert row["n_chunks"] == (len(chunks(text)) if (text := dict(rows)[row["doc_id"]]) else 0)
+
+
+def test_only_the_changed_word_of_a_near_copy_stays(spark):
+    head, tail = prose("head", 80), prose("tail", 80)
+    rows = [(1, f"{head} old {tail}"), (2, f"{head} new {tail}"), (3, f"{prose(3, 60)} " * 3)]
+    found = values(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert found == [rows[0], (2, "new "), (3, f"{prose(3, 60)} ")]
+
+
 def test_an_empty_table(spark):
     assert records(remove_repeated_passages(documents(spark, []))) == []
