@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hardwood.operators import serving
 from hardwood.operators.games import current_schedule, extract_team_names
-from hardwood.plans import bronze, dimension_loads, game_loads
+from hardwood.plans import bronze, dimension_loads, feed_loads, game_loads
 from hardwood.plans.schema_check import check_layers
 from hardwood.queries.catalog import all_queries
 from hardwood.schemas import GAME_DOCUMENTS
@@ -33,6 +33,7 @@ _TOPIC = "a folder of Parquet files, or kafka://host:port/name"
 _OPTIONS = {
     "landing": {"help": "the folder of landed tables"},
     "lake": {"help": "the root folder of the lake"},
+    "archive": {"help": "the folder raw_archive in the output of live-enrich"},
     "run_date": {"type": dt.date.fromisoformat, "help": "the UTC date of the run, as YYYY-MM-DD"},
     "seasons": {"nargs": "+", "help": "seasons, such as 2024-25"},
     "strict": {"action": "store_true", "help": "fail if there is any violation"},
@@ -75,6 +76,11 @@ def import_actions(spark, landing, lake):
     game_loads.import_box_scores(Lake(spark, lake), actions)
 
 
+def load_live_games(spark, archive, lake, run_date):
+    """Load the games that finished on the live feed and have not been downloaded yet."""
+    feed_loads.load_finished_games(Lake(spark, lake), archive, run_date)
+
+
 def rebuild(spark, lake, save_to=None):
     """Derive silver and gold again from the archive, and list what became of each game."""
     _deliver(game_loads.rebuild_from_archive(Lake(spark, lake)), save_to)
@@ -203,7 +209,7 @@ def follow_documents(spark, landing, lake, checkpoints, interval=None, batch_siz
 
 
 _COMMANDS: list[Callable] = [
-    *(daily_refresh, backfill_games, import_actions, rebuild),
+    *(daily_refresh, backfill_games, import_actions, load_live_games, rebuild),
     *(refresh_players, backfill_players, refresh_teams, backfill_teams, refresh_schedule),
     *(quarantine, check_schemas, schedule, query),
     *(season_list, game_list, leaderboard, summary, compare),

@@ -93,6 +93,15 @@ def silver_actions(documents: DataFrame, zone: str = LEAGUE_ZONE) -> DataFrame:
     return conform_schema(localize_event_time(actions, zone), STORED_ACTIONS)
 
 
+def feed_actions(plays: DataFrame, zone: str = LEAGUE_ZONE) -> DataFrame:
+    """Live plays (``game_id``, ``season``, ``payload``), typed as by :func:`silver_actions`.
+
+    They come from no document, so ``action_pos`` and ``loaded_at`` are null.
+    """
+    typed = _parse_leniently(plays.select("game_id", "season", "payload"), F.col("payload"))
+    return conform_schema(localize_event_time(typed, zone), STORED_ACTIONS)
+
+
 def newest_actions(downloads: DataFrame) -> DataFrame:
     """The typed actions of each game's newest usable download, not yet validated."""
     return silver_actions(newest_usable(downloads, PLAY_BY_PLAY))

@@ -1,6 +1,7 @@
 """The lake: which tables it has, where they lie, and by what key their rows are replaced."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hardwood import schemas
 from hardwood.schemas import Schema
@@ -8,6 +9,9 @@ from hardwood.session import new_workspace
 from hardwood.sources.partitioned import PartitionedFiles
 from hardwood.sources.table import Table
 
+# Where a game's rows came from. Only those from the feed are stored with their ``source``.
+BATCH, LIVE = "batch", "live"
+
 _BY_DAY = ("year", "month", "day")
 
 
@@ -41,7 +45,11 @@ class Lake:
     def actions(self) -> Table:
         """Typed actions, filed under the local date on which they happened."""
         return self._table(
-            "silver/actions", schemas.STORED_ACTIONS, key=("game_id",), partition_by=_BY_DAY
+            "silver/actions",
+            schemas.STORED_ACTIONS,
+            key=("game_id",),
+            partition_by=_BY_DAY,
+            lasting=("source",),
         )
 
     @property
@@ -67,6 +75,12 @@ class Lake:
             partition_by=("season",),
         )
 
+    @property
+    def feed_days(self) -> Table:
+        """The days of the message archive on which each live game has plays."""
+        schema = Schema.of("game_id string, day date")
+        return self._table("silver/feed_days", schema, key=("day",), partition_by=("day",))
+
     @property
     def box_scores(self) -> Table:
         """Player box scores. Columns that a load adds are merged into the schema."""
@@ -86,6 +100,7 @@ class Lake:
             schemas.STORED_ACTIONS.plus("reason string"),
             key=("game_id", "loaded_at", "season"),
             partition_by=("season",),
+            lasting=("source",),
         )
 
     @property
@@ -114,6 +129,19 @@ class Lake:
         return self._table(name, schema.plus("reason string"), key=load, partition_by=load)
 
 
+def with_source(rows: DataFrame) -> DataFrame:
+    """Stored actions or box scores, each with its ``source`` filled in."""
+    if "source" in rows.columns:
+        return rows.fillna({"source": BATCH})
+    return rows.withColumn("source", F.lit(BATCH))
+
+
+def games_from(source: str, table: Table, games: DataFrame) -> DataFrame:
+    """Those of ``games`` that have rows from this source. Only their partitions are opened."""
+    stored = with_source(table.matching(games.select("game_id")))
+    return stored.where(F.col("source") == source).select("game_id").distinct()
+
+
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in the session's shared folder."""
     return Lake(spark, new_workspace(spark, "lake"))

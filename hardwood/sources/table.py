@@ -25,7 +25,8 @@ class Table(PartitionedFiles):
     row of nulls, marked ``_placeholder``. :meth:`read` hides it.
 
     When incoming columns differ from the stored ones, the incoming schema wins. With
-    ``merge_schema``, stored columns that the incoming rows lack are kept as well.
+    ``merge_schema``, stored columns that the incoming rows lack are kept as well; without it, only
+    the ``lasting`` ones are.
     """
 
     def __init__(
@@ -36,9 +37,10 @@ class Table(PartitionedFiles):
         key: Sequence[str],
         partition_by: Sequence[str],
         merge_schema: bool = False,
+        lasting: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema, key, partition_by)
-        self._merge_schema = merge_schema
+        self._merge_schema, self._lasting = merge_schema, lasting
         self._locations = None
         if not set(partition_by) <= set(key):
             columns = schema.only(*key).plus("_folder string, part int")
@@ -80,7 +82,8 @@ class Table(PartitionedFiles):
             raise ValueError(f"Rows for {self.path} lack the columns {missing}")
         self.recover()
         before = self.schema().types
-        schema = Schema({**before, **incoming} if self._merge_schema else incoming)
+        kept = (name for name in before if self._merge_schema or name in self._lasting)
+        schema = Schema({name: before[name] for name in kept} | incoming)
         whole_partitions = set(self.key) == set(self.partition_by) and also_delete is None
         if not self.exists():
             self._create(rows, schema, stored)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -102,13 +102,21 @@ def archive_messages(run: StreamRun, messages: DataFrame) -> StreamingQuery:
     """Append every message, readable or not, as a JSON line under its UTC day of arrival."""
     dated = messages.withColumns(date_parts(utc_date("arrived_at")))
     sink = dated.writeStream.format("json").partitionBy("year", "month", "day")
-    return run.start(_ARCHIVE, sink.options(path=f"{run.output}/{_ARCHIVE}", **LOSSLESS))
+    return run.start(_ARCHIVE, sink.options(path=archive_folder(run), **LOSSLESS))
+
+
+def archive_folder(run: StreamRun) -> str:
+    return f"{run.output}/{_ARCHIVE}"
+
+
+def open_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages archived in a folder, exactly as they arrived."""
+    return spark.read.schema(ARCHIVED_MESSAGES.ddl).options(**LOSSLESS).json(folder)
 
 
 def read_archive(run: StreamRun) -> DataFrame:
-    """The archived messages, exactly as they arrived."""
-    reader = run.spark.read.schema(ARCHIVED_MESSAGES.ddl).options(**LOSSLESS)
-    return reader.json(f"{run.output}/{_ARCHIVE}")
+    """The messages that a run has archived."""
+    return open_archive(run.spark, archive_folder(run))
 
 
 def publish_events(
