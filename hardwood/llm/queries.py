@@ -80,6 +80,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+),
+-- The words per unit of weight if all sources that fill up sooner than this one are full.
+levels AS (
+    SELECT (3 * sum(source_size) OVER unfilled - 2 * sum(source_size) OVER ())
+           / sum(weight) OVER unfilled AS level
+    FROM sources
+    WINDOW unfilled AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size,
+       least(weight * (SELECT max(level) FROM levels), 3 * source_size)::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and group, among those of its label, at a cosine of 0.93 or more."""
     return embedding_groups(read_table(spark, folder, "embeddings"), min_cosine=0.93)
@@ -116,6 +139,26 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.selectExpr("doc_id", "NOT training AS held_out", "* EXCEPT (doc_id, training)")
 
 
+UNIGRAM_SCORES_SQL = r"""
+WITH lowered AS (
+    SELECT doc_id, id_crc32 % 10 = 0 AS held_out,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+tokens AS (
+    SELECT doc_id, held_out,
+           unnest(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') || ['']) AS token
+    FROM lowered
+),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.1) / (train_tokens + 0.1 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, train_tokens
+"""
+
+
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group at two bits or fewer."""
     groups = near_duplicate_groups(_documents(spark, folder), shingle_words=3, max_distance=2)
