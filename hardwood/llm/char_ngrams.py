@@ -25,6 +25,7 @@ class CharNgrams:
 
     def __init__(self, shortest: int, longest: int, bits: int, categories: str):
         self.shortest, self.longest, self.bits = shortest, longest, bits
+        self.categories = categories
         kinds = map(unicodedata.category, map(chr, range(_LAST_CODE_POINT + 1)))
         self._in_word = np.array([kind[0] in categories for kind in kinds])
 
