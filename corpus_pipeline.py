@@ -31,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of runs of lines, and drop the documents that this leaves without words."""
-    cut = remove_repeated_lines(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS row"))
+    texts = docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS row")
+    cut = remove_repeated_lines(texts, min_bytes=0)
     kept = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select([changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])

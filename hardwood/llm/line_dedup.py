@@ -88,6 +88,10 @@ def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _all_blank(lines: list[bytes], start: int, end: int) -> bool:
+    return not any(line.strip() for line in lines[start:end])
+
+
 def _cut_runs(
     text: bytes | None,
     numbers: list[int] | None,
@@ -104,7 +108,8 @@ def _cut_runs(
     for first, length in enumerate(lengths):
         end = first + length
         if length >= min_lines and bytes_before[end] - bytes_before[first] >= min_bytes:
-            if stretches and first <= stretches[-1][1]:
+            # Neighbours among the repeated lines may have unique lines between them, which stay.
+            if stretches and _all_blank(lines, numbers[stretches[-1][1] - 1] + 1, numbers[first]):
                 stretches[-1][1] = max(stretches[-1][1], end)
             else:
                 stretches.append([first, end])

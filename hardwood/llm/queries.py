@@ -51,7 +51,7 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the runs of lines that came earlier, and the runs removed."""
-    return remove_repeated_lines(_documents(spark, folder))
+    return remove_repeated_lines(_documents(spark, folder), min_bytes=0)
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,12 @@ import random
 from os.path import commonprefix
 
 from hardwood.llm.line_dedup import remove_repeated_lines
+from hardwood.llm.queries import texts_without_repeated_lines
 from hardwood.llm.rows import staging
 from hardwood.llm.suffix_array import longest_earlier_matches, rank_suffixes
 from hardwood.schemas import Schema
-from tests.llm.corpus import documents, prose
-from tests.support import frame, records, values
+from tests.llm.corpus import DOCUMENTS, documents, prose
+from tests.support import frame, records, values, write_rows
 
 
 def laid_out(spark, sequences: list[list[int]]):
@@ -67,5 +68,24 @@ def test_a_run_must_have_enough_lines(spark):
     assert values(found, "doc_id", "text") == [(0, "a\nb\nc\nd"), (1, "a\nb\nx")]
 
 
+def test_the_query_cuts_short_lines_however_often_they_recur(spark, tmp_path):
+    # The notice is made up for the test.
+    shared = ["All rights reserved."] * 30 + ["x"] * 2
+    texts = [f"{prose(n, 9)}\n{line}\n{prose(-n - 1, 9)}" for n, line in enumerate(shared)]
+    rows = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    expected = {n: f"{prose(n, 9)}\n{prose(-n - 1, 9)}" for n in range(32)}
+    expected |= {n: texts[n] for n in (0, 30)}
+    found = texts_without_repeated_lines(spark, str(tmp_path))
+    assert values(found, "doc_id", "text") == list(expected.items())
+
+
+def test_unique_lines_between_two_repeated_runs_stay(spark):
+    head, foot = prose("head", 14), prose("foot", 14)
+    texts = [f"{head}\nfirst\n{foot}", f"{head}\nsecond\n\nthird\n{foot}", f"{foot}\n\n{head}\nend"]
+    found = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert values(found, "doc_id", "text") == [(0, texts[0]), (1, "second\n\nthird"), (2, "end")]
+
+
 def test_an_empty_table(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []

@@ -3,7 +3,7 @@
 import corpus_pipeline
 from hardwood.session import materialize_as_table
 from tests.llm.corpus import DOCUMENTS, prose, table
-from tests.support import records, write_rows
+from tests.support import records, values, write_rows
 
 SCHEMA = DOCUMENTS.plus("n_chars bigint")
 
@@ -31,6 +31,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert encoded == mixed and all(row["round_trip"] and row["n_tokens"] for row in kept[4])
 
 
+def test_a_short_line_stays_only_in_its_first_document(spark, tmp_path):
+    # The notice is made up for the test.
+    texts = [f"{prose(n, 9)}\nAll rights reserved.\n{prose(-n - 1, 9)}" for n in range(30)]
+    docs = table(spark, SCHEMA, enumerate([*texts, "All rights reserved."]))
+    left = [texts[0], *(f"{prose(n, 9)}\n{prose(-n - 1, 9)}" for n in range(1, 30))]
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, str(tmp_path))
+    assert values(cut, "doc_id", "text") == list(enumerate(left))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", SCHEMA, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
