@@ -46,10 +46,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from each ``text`` the passages that occur earlier in it, or in an earlier document.
 
-    Chunks have about ``2 * radius`` bytes. A run of chunks that were all seen before is removed
-    if it has ``min_bytes`` or more. That spares stock phrases, and makes a chance collision of
-    two digests harmless. The whole words within ``reach`` bytes of either end go with it, as far
-    as they also stand beside that end's chunk where it first occurs. Adds ``n_chunks``,
+    Chunks have about ``2 * radius`` bytes. Every run of chunks that were all seen before is widened
+    by the whole words within ``reach`` bytes of either end, as far as they also stand beside that
+    end's chunk where it first occurs. It is removed if it then has ``min_bytes`` or more. That
+    spares stock phrases, and makes a chance collision of two digests harmless. Adds ``n_chunks``,
     ``removed_bytes`` and ``removed_spans``, which are half-open offsets into the UTF-8 bytes of
     the original text.
 
@@ -62,7 +62,7 @@ def remove_repeated_passages(
         chunks = per_row(partial(_chunks, radius=radius), _CHUNKS, F.col("text"))
         chunked = store(with_fields(texts, chunks).drop("text"))
         marked = lookup_join(chunked, store(_first_occurrences(chunked)), DOCUMENT_KEY, "left")
-        runs = store(_repeated_runs(marked, min_bytes))
+        runs = store(_repeated_runs(marked))
         beside = store(_surroundings(texts, marked, runs, reach))
         for end, side in (("head", "before"), ("tail", "after")):
             runs = lookup_join(runs, beside.selectExpr(f"digest AS {end}", side), [end], "left")
@@ -72,8 +72,9 @@ def remove_repeated_passages(
         by_document = sizes.join(runs, DOCUMENT_KEY, "left")
         joined, found = look_up(docs, document_key(), materialize(by_document))
 
-    cut = per_row(_cut_runs, _RESULT, text_bytes(), F.col(found)["n_chunks"], F.col(found)["runs"])
-    return with_fields(joined, cut).drop(found).withColumn("text", F.col("text").cast("string"))
+    cut = partial(_cut_runs, min_bytes=min_bytes)
+    result = per_row(cut, _RESULT, text_bytes(), F.col(found)["n_chunks"], F.col(found)["runs"])
+    return with_fields(joined, result).drop(found).withColumn("text", F.col("text").cast("string"))
 
 
 def _first_occurrences(chunked: DataFrame) -> DataFrame:
@@ -93,19 +94,16 @@ def _first_occurrences(chunked: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_runs(marked: DataFrame, min_bytes: int) -> DataFrame:
-    """The long runs between new chunks, with the digests of their ``head`` and ``tail`` chunks."""
+def _repeated_runs(marked: DataFrame) -> DataFrame:
+    """The runs between new chunks, with the digests of their ``head`` and ``tail`` chunks."""
     fences = "concat(array(-1), nvl(new, array()), array(size(digests))) AS fences"
     first, following = "fences[gap - 1] + 1", "fences[gap]"
-    long_gaps = f"""filter(
-        sequence(1, size(fences) - 1),
-        gap -> edges[{following}] - edges[{first}] >= {max(min_bytes, 1)}
-    )"""
+    gaps = f"filter(sequence(1, size(fences) - 1), gap -> {first} < {following})"
     run = f"""struct(
         edges[{first}] AS start, edges[{following}] AS end,
         digests[{first}] AS head, digests[{following} - 1] AS tail
     )"""
-    runs = f"inline(transform({long_gaps}, gap -> {run}))"
+    runs = f"inline(transform({gaps}, gap -> {run}))"
     return marked.selectExpr("*", fences).selectExpr(*DOCUMENT_KEY, runs).distinct()
 
 
@@ -191,12 +189,14 @@ def _widen(text: bytes, start: int, end: int, before: bytes, after: bytes) -> tu
     return first, last
 
 
-def _cut_runs(text: bytes | None, n_chunks: int, runs: list[dict] | None) -> tuple:
-    """Remove the widened runs. Those that have come to touch are one span."""
+def _cut_runs(text: bytes | None, n_chunks: int, runs: list[dict] | None, min_bytes: int) -> tuple:
+    """Remove the runs that are long enough once widened. Those that touch are one span."""
     if not runs:
         return text, n_chunks, 0, []
     spans = []
     for start, end in sorted(_widen(text, **run) for run in runs):
+        if end - start < min_bytes:
+            continue
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(spans[-1][1], end)
         else:

@@ -56,7 +56,7 @@ def scan_all_chunks(texts: dict, reach: int) -> dict:
             lasts = (at for at in lasts if at == len(data) or b" " in data[at - 1 : at + 1])
             first = min((at for at in firsts if before.endswith(data[at:start])), default=start)
             last = max((at for at in lasts if after.startswith(data[end:at])), default=end)
-            gone.update(range(first, last) if end - start >= 100 else ())
+            gone.update(range(first, last) if last - first >= 100 else ())
         kept[doc_id] = text and bytes(b for at, b in enumerate(data) if at not in gone).decode()
     return kept
 
@@ -100,6 +100,22 @@ def test_a_copied_passage_goes_from_its_first_word_to_its_last(spark, as_if_huge
         assert row["n_chunks"] == (len(chunks(text)) if (text := dict(rows)[row["doc_id"]]) else 0)
 
 
+def test_the_least_size_counts_the_whole_passage_and_not_its_chunks(spark):
+    rows, expected = [], {}
+    for n in range(80):
+        size = (90, 110)[n % 2]
+        passage = prose(f"passage {n}", 40)[: size - 1] + "."
+        before, after = f"{prose(f'before {n}', 9)} é{n}x ", f" x{n}é {prose(f'after {n}', 9)}"
+        original, copy = f"{prose(n, 9)} è{n}x {passage} x{n}è", before + passage + after
+        if 0 < sum(map(len, set(chunks(original)) & set(chunks(copy)))) < 100:
+            rows += [(n, original), (100 + n, copy)]
+            expected |= {n: original, 100 + n: before + after if size >= 100 else copy}
+    assert sum(expected[n] != text for n, text in rows) >= 15
+
+    found = values(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert {n: text.split() for n, text in found} == {n: t.split() for n, t in expected.items()}
+
+
 def test_only_the_changed_word_of_a_near_copy_stays(spark):
     head, tail = prose("head", 80), prose("tail", 80)
     rows = [(1, f"{head} old {tail}"), (2, f"{head} new {tail}"), (3, f"{prose(3, 60)} " * 3)]
