@@ -143,7 +143,8 @@ def chunk_bounds(text: bytes, radius: int) -> list[int]:
 
     A cut may follow white space, or any character in a script that has none. It is made where
     the hash is below that of all such places in the ``radius`` bytes before it, and not above
-    those after it. Text that repeats within that radius is left in one piece.
+    those after it. Text that repeats within that radius has no such minimum, so chunks of more
+    than ``3 * radius`` bytes are cut again.
     """
     data = np.frombuffer(text, np.uint8)
     solid = data > _BLANK
@@ -154,7 +155,21 @@ def chunk_bounds(text: bytes, radius: int) -> list[int]:
     np.copyto(hashes[1 : len(data)], gear_hashes(data)[:-1], where=may_cut)
     lowest, own = _trailing_min(hashes, radius), hashes[1 : len(data)]
     cuts = np.flatnonzero((own < lowest[: len(own)]) & (own <= lowest[radius + 1 :])) + 1
-    return [0, *cuts.tolist(), len(text)]
+    bounds = [0]
+    for end in [*cuts.tolist(), len(text)]:
+        start = bounds[-1]
+        # Cutting at the lowest hash, not at a fixed length, gives periodic text the same chunks
+        # whichever of its words it begins with.
+        while end - start > 3 * radius:
+            first = start + radius + 1
+            cut = first + int(hashes[first : first + radius].argmin())
+            if may_cut[cut - 1]:
+                bounds.append(cut)
+                start = cut
+            else:
+                start += radius
+        bounds.append(end)
+    return bounds
 
 
 def _trailing_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -79,7 +79,7 @@ def test_later_copies_go_as_in_a_scan_of_all_chunks(spark, as_if_huge, reach):
             del left[span["start"] : span["end"]]
         assert left.decode() == (row["text"] or "")
     changed = {row["doc_id"] for row in found if row["removed_bytes"]}
-    assert changed == {*range(1, 30), 40, 41, 42, None} and expected[40] == expected[None] == ""
+    assert changed == {*range(1, 30), 40, 41, 42, 43, None} and expected[40] == expected[None] == ""
 
 
 def test_a_copied_passage_goes_from_its_first_word_to_its_last(spark, as_if_huge):
@@ -116,6 +116,25 @@ def test_the_least_size_counts_the_whole_passage_and_not_its_chunks(spark):
     assert {n: text.split() for n, text in found} == {n: t.split() for n, t in expected.items()}
 
 
+def test_periodic_text_goes_whichever_word_its_copy_begins_with(spark):
+    # The junk is made up for the test.
+    units = ["spam ", "buy now ", "one two three four ", "哈", "=-"]
+    rows, expected = [], {}
+    for n, unit in enumerate(units):
+        junk = (unit * 120).strip()
+        before, after = f"{prose(f'before {n}', 9)} é{n}x ", f" x{n}é {prose(f'after {n}', 9)}"
+        copy = before + junk.split(" ", 1)[-1] + after
+        rows += [(n, f"{prose(n, 9)} è{n}x {junk} x{n}è"), (100 + n, copy)]
+        expected[100 + n] = before, after, unit
+        assert max(map(len, chunks(copy))) <= 80
+
+    found = dict(values(remove_repeated_passages(documents(spark, rows)), "doc_id", "text"))
+    for doc_id, (before, after, unit) in expected.items():
+        assert found[doc_id].startswith(before) and found[doc_id].endswith(after.lstrip())
+        assert len(found[doc_id].encode()) <= len((before + after).encode()) + 60
+        assert unit in found[doc_id - 100]
+
+
 def test_only_the_changed_word_of_a_near_copy_stays(spark):
     head, tail = prose("head", 80), prose("tail", 80)
     rows = [(1, f"{head} old {tail}"), (2, f"{head} new {tail}"), (3, f"{prose(3, 60)} " * 3)]
