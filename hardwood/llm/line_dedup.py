@@ -49,7 +49,7 @@ def remove_repeated_lines(
         matches = longest_earlier_matches(lines.select("at", "last", "symbol"), store, block_rows)
         match = F.struct("line_no", F.coalesce("length", F.lit(0)).alias("length"))
         by_document = (
-            lines.join(matches, "at", "left")
+            lines.join(matches.hint("merge"), "at", "left")
             .groupBy(DOCUMENT_KEY)
             .agg(F.sort_array(F.collect_list(match)).alias("matches"))
         )
@@ -80,7 +80,7 @@ def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
     # Places and positions rise together until a line that occurs only once interrupts them.
     stretch = Window.partitionBy(*DOCUMENT_KEY, F.col("at") - F.col("place"))
     return store(
-        lines.join(symbols, "digest")
+        lines.join(symbols.hint("merge"), "digest")
         .repartitionByRange(*DOCUMENT_KEY)
         .sortWithinPartitions(*DOCUMENT_KEY, "place")
         .withColumn("at", F.monotonically_increasing_id())

@@ -3,6 +3,9 @@
 The input has a row for each element: its ``symbol``, its position ``at``, and ``last``, the
 position at which its sequence ends. Positions are consecutive within a sequence, and their order
 says which of two occurrences is the earlier.
+
+Every join here sorts and merges. The tables of ranks grow with the input, but compress so well
+that Spark would take them for small by their files, and unpack them in memory to broadcast them.
 """
 
 import numpy as np
@@ -28,7 +31,8 @@ def longest_earlier_matches(elements: DataFrame, store: Store, block_rows: int)
     suffixes, levels = rank_suffixes(elements, store)
     entries = number_rows(suffixes.groupBy("rank").agg(F.min("at").alias("at")), ["rank"], "slot")
     # Equal suffixes share one entry of the array. All but the first repeat it to their end.
-    copies = lookup_join(suffixes, entries.selectExpr("rank", "at AS first"), ["rank"])
+    firsts = entries.selectExpr("rank", "at AS first")
+    copies = lookup_join(suffixes, firsts.hint("merge"), ["rank"])
     copies = copies.where("at > first").selectExpr("at", "last - at + 1 AS length")
 
     found, open_entries = [copies], with_common_prefixes(entries, levels)
@@ -63,7 +67,7 @@ def rank_suffixes(elements: DataFrame, store: Store) -> tuple[DataFrame, list[Da
         if classes in (0, before):
             return pairs.selectExpr("at", "last", "head AS rank"), levels
         levels.append(level)
-        ranked = pairs.join(level, ["head", "tail"])
+        ranked = pairs.join(level.hint("merge"), ["head", "tail"])
 
 
 def with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -74,10 +78,11 @@ def with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFra
     """
     before = entries.selectExpr("slot + 1 AS slot", "rank AS other")
     pairs = entries.selectExpr("slot", "at", "rank AS own", "0L AS common")
-    pairs = pairs.join(before, "slot", "left")
+    pairs = pairs.join(before.hint("merge"), "slot", "left")
     for number, level in reversed(list(enumerate(levels))):
         for side in ("own", "other"):
-            pairs = pairs.join(level.toDF(f"{side}_head", f"{side}_tail", side), side, "left")
+            halves = level.toDF(f"{side}_head", f"{side}_tail", side)
+            pairs = pairs.join(halves.hint("merge"), side, "left")
         pairs = pairs.selectExpr(
             "slot",
             "at",

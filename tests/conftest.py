@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from hardwood.session import build_session, default_settings
+from hardwood.sources import storage
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_HUGE, land
 
@@ -56,3 +57,17 @@ def either_dir(request) -> str:
 def as_if_huge(spark):
     with default_settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def staged_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of every scratch table that the test goes on to write."""
+    plans, write = [], storage.materialize_as_table
+
+    def note_and_write(rows, path):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write(rows, path)
+
+    monkeypatch.setattr(storage, "materialize_as_table", note_and_write)
+    return plans

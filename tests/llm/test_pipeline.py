@@ -43,3 +43,11 @@ def test_a_short_line_stays_only_in_its_first_document(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", SCHEMA, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_cutting_lines_broadcasts_no_table_of_lines_or_ranks(spark, tmp_path, staged_plans):
+    docs = table(spark, SCHEMA, enumerate(["a\nb\na", "a\nb\nown"]))
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, str(tmp_path))
+    assert values(cut, "doc_id", "text") == [(0, "a\nb"), (1, "own")]
+    assert any("Join" in plan for plan in staged_plans)
+    assert not any("Broadcast" in plan for plan in staged_plans)
