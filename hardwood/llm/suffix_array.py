@@ -35,7 +35,7 @@ def longest_earlier_matches(elements: DataFrame, store: Store, block_rows: int)
     copies = lookup_join(suffixes, firsts.hint("merge"), ["rank"])
     copies = copies.where("at > first").selectExpr("at", "last - at + 1 AS length")
 
-    found, open_entries = [copies], with_common_prefixes(entries, levels)
+    found, open_entries = [copies], with_common_prefixes(entries, levels, store)
     open_entries, size = open_entries.selectExpr("*", "0L AS length"), entries.count()
     while True:
         blocks = open_entries.withColumn("block", F.expr(f"slot DIV {block_rows}")).groupBy("block")
@@ -70,11 +70,11 @@ def rank_suffixes(elements: DataFrame, store: Store) -> tuple[DataFrame, list[Da
         ranked = pairs.join(level.hint("merge"), ["head", "tail"])
 
 
-def with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def with_common_prefixes(entries: DataFrame, levels: list[DataFrame], store: Store) -> DataFrame:
     """Each entry's ``slot``, ``at`` and ``common`` prefix length with the entry before it.
 
     Two different ranks are taken apart level by level: if their heads agree, that half counts
-    and the difference lies in the tails.
+    and the difference lies in the tails. Each level's result is stored, so no plan holds them all.
     """
     before = entries.selectExpr("slot + 1 AS slot", "rank AS other")
     pairs = entries.selectExpr("slot", "at", "rank AS own", "0L AS common")
@@ -90,6 +90,7 @@ def with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFra
             "if(own_head = other_head, other_tail, other_head) AS other",
             f"common + if(own_head = other_head, {2**number}, 0) AS common",
         )
+        pairs = store(pairs)
     return pairs.select("slot", "at", "common")
 
 

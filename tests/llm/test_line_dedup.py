@@ -89,3 +89,11 @@ def test_unique_lines_between_two_repeated_runs_stay(spark):
 
 def test_an_empty_table(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []
+
+
+def test_no_plan_grows_with_the_length_of_the_repeats(spark, staged_plans):
+    elements, _ = laid_out(spark, [[0] * 9])
+    with staging(spark) as store:
+        found = values(longest_earlier_matches(elements, store, block_rows=100))
+    assert found == [(at, 9 - at) for at in range(1, 9)]
+    assert max(plan.count("Join") for plan in staged_plans) == 3
