@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.functions.dates import MICROS_PER_SECOND, utc_date
+from hardwood.operators.key_set import KeySet
 from hardwood.operators.reshape import no_rows
 from hardwood.streaming.runs import LiveTable, StreamRun, game_folders
 
@@ -21,7 +22,11 @@ class Batch:
     rows: DataFrame
 
     @cached_property
-    def _games(self) -> list[str]:
+    def _games(self) -> KeySet:
+        return KeySet(self.rows.select("game_id"))
+
+    @cached_property
+    def _folders(self) -> list[str]:
         return game_folders(self.rows)
 
     @cached_property
@@ -39,17 +44,18 @@ class Batch:
         if not table.root.exists():
             return no_rows(self.run.spark, live.schema)
         table.recover()
-        folders = self._games
+        folders = self._folders
         if "day" in live.partition_by:
             start = dt.datetime.min if since is None else _instant(since)
             folders = [
-                f"{game}/{day}"
-                for game in folders
-                for day in table.root.names(f"{game}/day=*")
+                f"{bucket}/{day}"
+                for bucket in folders
+                for day in table.root.names(f"{bucket}/day=*")
                 if day >= f"day={start.date()}"
             ]
         table.compact(table.crowded(folders), live.without_old_versions)
-        rows = live.current(table.read(folders).where(F.col("batch_id") < self.number + own))
+        versions = self._games.select(table.read(folders))
+        rows = live.current(versions.where(F.col("batch_id") < self.number + own))
         return rows if since is None else rows.where(f"arrived_at >= timestamp_micros({since})")
 
     def append(self, live: LiveTable, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,9 +25,13 @@ _STREAM_SETTINGS = {
 }
 
 # A table that batches only add to is filed by day. One that they also read is filed by game.
-BY_DAY, BY_GAME, BY_GAME_AND_DAY = ("day",), ("game_key",), ("game_key", "day")
+BY_DAY, BY_GAME, BY_GAME_AND_DAY = ("day",), ("game_bucket",), ("game_bucket", "day")
 
-_BOOKKEEPING = Schema.of("batch_id bigint, withdrawn boolean, game_key bigint, day date")
+# Games share this many folders, so the files of a batch do not grow in number with its games.
+# Stored tables depend on it: under another number, a game would be sought in the wrong folder.
+GAME_BUCKETS = 64
+
+_BOOKKEEPING = Schema.of("batch_id bigint, withdrawn boolean, game_bucket bigint, day date")
 _IDLE_AFTER = dt.timedelta(hours=1)
 
 
@@ -56,10 +60,14 @@ class LiveTable:
         return stored.withColumn("_age", age).where("_age <= 2").drop("_age").distinct()
 
 
+def _game_bucket() -> Column:
+    return F.pmod(F.xxhash64("game_id"), GAME_BUCKETS)
+
+
 def game_folders(rows: DataFrame) -> list[str]:
-    """The folders of the games in ``rows``: the same list that writing them reports back."""
-    keys = rows.select(F.xxhash64("game_id")).distinct().collect()
-    return [f"game_key={key}" for (key,) in keys]
+    """The folders that hold the games in ``rows``, among others."""
+    buckets = rows.select(_game_bucket()).distinct().collect()
+    return [f"game_bucket={bucket}" for (bucket,) in buckets]
 
 
 @dataclass(frozen=True)
@@ -82,7 +90,13 @@ class StreamRun:
     def table(self, live: LiveTable) -> PartitionedFiles:
         more = _BOOKKEEPING.only("batch_id", "withdrawn", *live.partition_by)
         schema, path = Schema({**live.schema.types, **more.types}), f"{self.output}/{live.name}"
-        return PartitionedFiles(self.spark, path, schema, live.key, live.partition_by)
+        table = PartitionedFiles(self.spark, path, schema, live.key, live.partition_by)
+        if live.partition_by != BY_DAY and table.root.has("game_key=*"):
+            raise ValueError(
+                f"{path} has a folder for each game, a layout that is no longer read. "
+                "Replay the topic with a new output and new checkpoints."
+            )
+        return table
 
     def read(self, live: LiveTable, game_id: str | None = None) -> DataFrame:
         """The current rows of a table, or those of one game."""
@@ -94,8 +108,8 @@ class StreamRun:
 
     def write(self, live: LiveTable, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current ones of their keys. Repeating a call does no harm."""
-        if "game_key" in live.partition_by:
-            rows = rows.withColumn("game_key", F.xxhash64("game_id"))
+        if "game_bucket" in live.partition_by:
+            rows = rows.withColumn("game_bucket", _game_bucket())
         self.table(live).append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(live)

@@ -419,3 +419,34 @@ def test_a_rebuild_puts_no_older_document_over_a_newer(spark, tmp_path):
     assert values(rebuild_from_archive(lake), "game_id", "outcome") == outcomes
     points = values(lake.box_scores.read(), "game_id", "pts")
     assert points == [("failed", 6), ("followed", 4), ("plain", 2)]
+
+
+GAMES = [f"{number:03d}" for number in range(100)]
+
+
+def shots_of_games(spark, games: list[str], number: int):
+    """One made-up shot for each of the games, all with this action number and in this minute."""
+    shot = records(shots(spark, (number, number, 7)))[0]
+    rows = [shot | {"seq": number * 1000 + int(game), "message_key": game} for game in games]
+    return frame(spark, MESSAGES, rows)
+
+
+def folders_of(run: StreamRun, live) -> set[Path]:
+    return {path.parent for path in Path(run.output, live.name).rglob("*.parquet")}
+
+
+def test_many_games_share_few_folders(spark, run):
+    view = game_views.FEED_HEALTH
+    for batch_id, (games, number) in enumerate([(GAMES, 1), (GAMES[:9], 3)]):
+        parsed = parse_messages(shots_of_games(spark, games, number))
+        ledger.record_batch(run, parsed, batch_id, [view])
+    expected = [(game, 2, 1) if game in GAMES[:9] else (game, 1, 0) for game in GAMES]
+    assert values(run.read(view.table), "game_id", "messages", "missing") == expected
+    assert values(run.read(view.table, "005"), "game_id", "messages") == [("005", 2)]
+    assert all(len(folders_of(run, table)) <= 64 for table in (ledger.LEDGER, view.table))
+
+
+def test_a_table_with_a_folder_for_each_game_is_not_taken_for_empty(spark, run):
+    Path(run.output, ledger.LEDGER.name, "game_key=17").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new output and new checkpoints"):
+        run.read(ledger.LEDGER)
