@@ -450,3 +450,15 @@ def test_a_table_with_a_folder_for_each_game_is_not_taken_for_empty(spark, run):
     Path(run.output, ledger.LEDGER.name, "game_key=17").mkdir(parents=True)
     with pytest.raises(ValueError, match="new output and new checkpoints"):
         run.read(ledger.LEDGER)
+
+
+def test_box_scores_of_games_that_share_a_folder_are_left_alone(spark, run, as_if_huge):
+    view = game_views.BOX_SCORES
+    for batch_id, games in enumerate([GAMES, GAMES[:9]]):
+        parsed = parse_messages(shots_of_games(spark, games, batch_id + 1))
+        ledger.record_batch(run, parsed, batch_id, [view])
+    expected = [(game, 4 if game in GAMES[:9] else 2) for game in GAMES]
+    assert values(run.read(view.table), "game_id", "pts") == expected
+    changed = run.table(view.table).read().where("batch_id = 1").select("game_id").distinct()
+    assert values(changed) == [(game,) for game in GAMES[:9]]
+    assert len(folders_of(run, view.table)) <= 64
