@@ -1,5 +1,7 @@
 """Picking the rows of some keys out of a much larger table."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from hardwood.operators.skew import lookup_join
 MAX_LISTED_KEYS = "spark.hardwood.maxListedKeys"
 _DEFAULT_LISTED_KEYS = 2_000
 
+# Another: up to this many joined keys are sent to every task, so that the table is not shuffled.
+MAX_BROADCAST_KEYS = "spark.hardwood.maxBroadcastKeys"
+_DEFAULT_BROADCAST_KEYS = 250_000
+
 
 class KeySet:
     """The distinct rows of ``keys``, as a test on other tables. Null matches null.
@@ -43,7 +49,17 @@ class KeySet:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, self._keys, self.columns, how)
+        return lookup_join(rows, self._join_side, self.columns, how)
+
+    @cached_property
+    def _join_side(self) -> DataFrame:
+        """The keys, with the kind of join chosen by counting them.
+
+        Left to itself, Spark finds that they are few only after it has shuffled the table. It then
+        reads that shuffle back in the uneven pieces in which it was written, however large.
+        """
+        most = self._keys.sparkSession.conf.get(MAX_BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))
+        return self._keys.hint("broadcast" if self._keys.count() <= int(most) else "merge")
 
 
 def _listed(ids: DataFrame) -> list[str] | None:

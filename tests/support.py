@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hardwood.operators.key_set import MAX_LISTED_KEYS
+from hardwood.operators.key_set import MAX_BROADCAST_KEYS, MAX_LISTED_KEYS
 from hardwood.operators.skew import MAX_GROUP_ROWS
 from hardwood.queries.statements import expand
 from hardwood.schemas import Schema
@@ -23,6 +23,7 @@ from hardwood.sources.landing import TABLES
 AS_IF_HUGE = {
     MAX_GROUP_ROWS: 1,
     MAX_LISTED_KEYS: 0,
+    MAX_BROADCAST_KEYS: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

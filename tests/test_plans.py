@@ -83,3 +83,13 @@ def test_serving_skips_other_seasons_and_days(spark, tmp_path, plan):
     text = plan(filter_box_scores(gold.read(), "2025-26", DAY))
     (pruning,) = re.findall("PartitionFilters:.*", text)
     assert "2025-26" in pruning and str(DAY) in pruning
+
+
+@pytest.mark.parametrize("most, join", [(2500, "BroadcastHashJoin"), (2499, "SortMergeJoin")])
+def test_keys_are_counted_to_choose_their_join(spark, plan, most, join):
+    table = spark.range(3000).selectExpr("string(id) AS game_id")
+    keys = spark.range(1_000_000).selectExpr("string(id % 2500) AS game_id")
+    with default_settings(spark, {"spark.hardwood.maxBroadcastKeys": most}):
+        kept = KeySet(keys).exclude(table)
+    assert sorted(int(game) for (game,) in kept.collect()) == list(range(2500, 3000))
+    assert set(re.findall(r"\w+Join\b", plan(kept))) == {join}
