@@ -32,6 +32,12 @@ def stream_parquet(
     With ``nested``, subfolders are searched too, and their names mean nothing.
     """
     present = spark.read.schema(schema.ddl).parquet(path, recursiveFileLookup=nested)
+    return spread(_watch_files(spark, path, schema, files_per_batch, nested), sized_like=present)
+
+
+def _watch_files(
+    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None, nested: bool
+) -> DataFrame:
     if Folder(spark, path).is_file():
         # A file source watches a folder or a pattern, so a lone file becomes a pattern.
         parent, separator, name = path.rpartition("/")
@@ -39,7 +45,7 @@ def stream_parquet(
     reader = spark.readStream.schema(schema.ddl).option("recursiveFileLookup", nested)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return spread(reader.parquet(path), sized_like=present)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -50,9 +56,14 @@ class FolderTopic:
     batch_size: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """A stream from the earliest message. The topic need not have been written to yet."""
+        """A stream from the earliest message. The topic need not have been written to yet.
+
+        A row group cannot be split, and may hold minutes of parsing. So each batch is dealt out
+        by its own size: a backlog over many short tasks, and a few messages to one.
+        """
         Folder(spark, self.path).create()
-        return stream_parquet(spark, self.path, MESSAGES, self.batch_size, nested=True)
+        messages = _watch_files(spark, self.path, MESSAGES, self.batch_size, nested=True)
+        return messages.hint("rebalance")
 
     def subscribe(self, spark: SparkSession, start: str, checkpoints: str) -> DataFrame:
         """A stream from where it first began with these checkpoints, or else from ``start``."""

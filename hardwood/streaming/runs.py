@@ -17,6 +17,8 @@ from hardwood.sources.topics import EARLIEST, LATEST, Topic
 
 _STREAM_SETTINGS = {
     **JOB_SETTINGS,
+    # Shuffled messages are small for the work of parsing them: this is about 70,000 to a task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # State has a row for every game ever seen, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

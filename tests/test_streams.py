@@ -17,7 +17,7 @@ from hardwood.plans.game_loads import load_games, rebuild_from_archive
 from hardwood.queries import live
 from hardwood.queries.statements import statement
 from hardwood.schemas import GAME_DOCUMENTS, MESSAGES
-from hardwood.session import run_together, ship_with_tasks
+from hardwood.session import default_settings, run_together, ship_with_tasks
 from hardwood.sources import partitioned
 from hardwood.sources.lake import Lake
 from hardwood.sources.landing import Landing
@@ -462,3 +462,19 @@ def test_box_scores_of_games_that_share_a_folder_are_left_alone(spark, run, as_i
     changed = run.table(view.table).read().where("batch_id = 1").select("game_id").distinct()
     assert values(changed) == [(game,) for game in GAMES[:9]]
     assert len(folders_of(run, view.table)) <= 64
+
+
+def test_a_backlog_in_few_row_groups_is_dealt_over_short_tasks(spark, run, tmp_path):
+    files, per_file, sizes = spark.sparkContext.defaultParallelism + 3, 2000, []
+    for number in range(files):
+        rows = [{"seq": number * per_file + seq} for seq in range(per_file)]
+        write_rows(tmp_path / "topic" / f"{number}.parquet", MESSAGES, rows)
+
+    def note_sizes(batch, _):
+        tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+
+    messages = FolderTopic(str(tmp_path / "topic")).read(spark)
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        wait_for(run.for_each_batch("sizes", messages, note_sizes))
+    assert sum(sizes) == files * per_file and max(sizes) <= per_file / 2
