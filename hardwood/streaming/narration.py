@@ -120,6 +120,8 @@ def narrate(digests: DataFrame, narrator: Narrator, said: DataFrame | None = Non
     if said is not None:
         rows = rows.union(conform_schema(said, _ENTRY))
     layout = to_arrow_schema(rows.schema.toNullable())
+    # Times only pass through Python, which is far quicker with microseconds than with datetimes.
+    rows = rows.withColumn("window_start", F.unix_micros("window_start"))
 
     def narrate_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_order = (row for batch in batches for row in batch.to_pylist())

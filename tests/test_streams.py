@@ -478,3 +478,19 @@ def test_a_backlog_in_few_row_groups_is_dealt_over_short_tasks(spark, run, tmp_p
     with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         wait_for(run.for_each_batch("sizes", messages, note_sizes))
     assert sum(sizes) == files * per_file and max(sizes) <= per_file / 2
+
+
+def test_games_that_share_a_folder_keep_their_own_history(spark, run, team_names):
+    def count_history(history, digest):
+        return f"after {len(history)}"
+
+    expected = []
+    for batch_id, games in enumerate([GAMES, GAMES[:9]]):
+        events = enrichment.enrich_live_events(shots_of_games(spark, games, batch_id), team_names)
+        narration.narrate_batch(run, events, batch_id, count_history)
+        start = utc(f"2026-03-08T01:0{batch_id}")
+        expected += [(game, start, f"after {batch_id}") for game in games]
+    found = values(narration.read_feed(run), "game_id", "window_start", "narration")
+    assert found == sorted(expected)
+    tables = (narration.NARRATED_EVENTS, narration.FEED, narration.LAST_ENTRIES)
+    assert all(len(folders_of(run, table)) <= 64 for table in tables)
