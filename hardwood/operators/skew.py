@@ -1,12 +1,13 @@
 """Keeping work even across tasks when keys or files are not."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hardwood.session import materialize
+from hardwood.session import default_settings, materialize
 
 # A session setting: groups with more rows than this are split. When it is unset, the limit is
 # two even shares of the rows, but never less than a task gets through in a moment.
@@ -81,3 +82,14 @@ def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
     return scan.repartition(cores) if splits < cores else scan
+
+
+def shuffles_sized_like(stored: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, shuffle into at least as many partitions as ``stored`` has.
+
+    More rows then make more tasks rather than longer ones. Spark merges those that turn out small.
+    """
+    spark = stored.sparkSession
+    count = max(stored.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": count}
+    return default_settings(spark, settings)

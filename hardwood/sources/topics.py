@@ -59,11 +59,12 @@ class FolderTopic:
         """A stream from the earliest message. The topic need not have been written to yet.
 
         A row group cannot be split, and may hold minutes of parsing. So each batch is dealt out
-        by its own size: a backlog over many short tasks, and a few messages to one.
+        by its own size: a backlog over many short tasks, and a few messages to one. Messages are
+        dealt by ``seq``, because dealing them in turn makes each task first sort all it has read.
         """
         Folder(spark, self.path).create()
         messages = _watch_files(spark, self.path, MESSAGES, self.batch_size, nested=True)
-        return messages.hint("rebalance")
+        return messages.hint("rebalance", "seq")
 
     def subscribe(self, spark: SparkSession, start: str, checkpoints: str) -> DataFrame:
         """A stream from where it first began with these checkpoints, or else from ``start``."""

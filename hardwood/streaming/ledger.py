@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hardwood.functions.dates import utc_date
 from hardwood.operators.reshape import union_batches
+from hardwood.operators.skew import shuffles_sized_like
 from hardwood.schemas import MESSAGES, Schema
 from hardwood.session import materialize, run_together
 from hardwood.streaming.batches import Batch
@@ -83,9 +84,12 @@ def record_batch(
     parsed = materialize(parsed.withColumn("payload", only_rejected_text))
     rejected = parsed.where("reason IS NOT NULL").withColumn("day", utc_date("arrived_at"))
     batch = Batch(run, batch_id, only_plays(parsed))
-    run_together(
-        run.spark, lambda: batch.append(SET_ASIDE, rejected), lambda: _record_plays(batch, views)
-    )
+    with shuffles_sized_like(parsed):
+        run_together(
+            run.spark,
+            lambda: batch.append(SET_ASIDE, rejected),
+            lambda: _record_plays(batch, views),
+        )
 
 
 def keep_ledger(

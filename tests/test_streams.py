@@ -494,3 +494,36 @@ def test_games_that_share_a_folder_keep_their_own_history(spark, run, team_names
     assert found == sorted(expected)
     tables = (narration.NARRATED_EVENTS, narration.FEED, narration.LAST_ENTRIES)
     assert all(len(folders_of(run, table)) <= 64 for table in tables)
+
+
+def test_a_backlog_is_dealt_out_without_being_sorted(spark, run, tmp_path, as_if_huge):
+    sent, tasks = list(range(2000, 0, -1)), defaultdict(list)
+    write_rows(tmp_path / "topic" / "0.parquet", MESSAGES, [{"seq": seq} for seq in sent])
+
+    def note_order(batch, _):
+        for task, seq in batch.selectExpr("spark_partition_id()", "seq").collect():
+            tasks[task].append(seq)
+
+    messages = FolderTopic(str(tmp_path / "topic")).read(spark)
+    wait_for(run.for_each_batch("order", messages, note_order))
+    assert len(tasks) > 1 and sorted(sum(tasks.values(), []), reverse=True) == sent
+    assert all(dealt == sorted(dealt, reverse=True) for dealt in tasks.values())
+
+
+def test_a_larger_backlog_makes_more_ledger_tasks_rather_than_longer_ones(spark, run):
+    games, per_game, sizes = GAMES[:32], 500, []
+
+    def note_sizes(actions):
+        tasks = actions.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+        return game_views.running_box_scores(actions)
+
+    game = records(shots(spark, *((number, number, 7) for number in range(per_game))))
+    sent = enumerate(itertools.product(games, game))
+    rows = [shot | {"seq": seq, "message_key": key} for seq, (key, shot) in sent]
+    parsed = parse_messages(frame(spark, MESSAGES, rows).repartition(len(games)))
+    view = ledger.GameView(game_views.BOX_SCORES.table, note_sizes)
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        ledger.record_batch(run, parsed, 0, [view])
+    assert sum(sizes) == len(rows) and max(sizes) <= 2 * per_game
+    assert values(run.read(view.table), "game_id", "pts") == [(key, 2 * per_game) for key in games]
